@@ -24,7 +24,10 @@ from meterline.functions.expressions import (
     year_month,
 )
 
-CARD = F.col("payment_type") == F.lit(CARD_PAYMENT_CODE)
+
+def _card():
+    """Card payments."""
+    return F.col("payment_type") == F.lit(CARD_PAYMENT_CODE)
 
 
 def _trips():
@@ -43,7 +46,7 @@ def monthly_demand(trips: DataFrame) -> DataFrame:
             round_half_away(exact_avg("trip_distance"), 2).alias("avg_distance_mi"),
             round_half_away(share_pct(count_where(F.col("is_airport_trip")), n), 1)
             .alias("pct_airport_trips"),
-            round_half_away(share_pct(count_where(CARD), n), 1).alias("pct_paid_by_card"),
+            round_half_away(share_pct(count_where(_card()), n), 1).alias("pct_paid_by_card"),
         )
         .orderBy("month")
     )
@@ -328,7 +331,7 @@ def tip_by_distance_band(trips: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     band_order = F.array_position(F.array(*[F.lit(b[0]) for b in TIP_DISTANCE_BANDS]), F.col("band"))
     return (
-        trips.where(CARD)
+        trips.where(_card())
         .withColumn("band", distance_band(F.col("trip_distance")))
         .where(F.col("band").isNotNull())
         .groupBy("band")
@@ -350,7 +353,7 @@ def tip_fare_correlation(trips: DataFrame) -> DataFrame:
     Built from Spark's distributed moment aggregates (``corr``,
     ``regr_slope``, ``regr_intercept``); NULL when fares do not vary.
     """
-    card = trips.where(CARD)
+    card = trips.where(_card())
     return card.agg(
         F.count(F.lit(1)).alias("card_trips"),
         F.corr("tip_amount", "fare_amount").alias("corr"),

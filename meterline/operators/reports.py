@@ -22,7 +22,10 @@ from meterline.functions.expressions import (
     share_pct,
 )
 
-CARD = F.col("payment_type") == F.lit(CARD_PAYMENT_CODE)
+
+def _card():
+    """Card payments."""
+    return F.col("payment_type") == F.lit(CARD_PAYMENT_CODE)
 
 
 def _trips():
@@ -57,7 +60,7 @@ def by_borough(trips: DataFrame) -> DataFrame:
     The tip percentage is a mean of per-trip ratios over card trips, not a
     ratio of sums; a zero fare gives a NULL ratio that the mean skips.
     """
-    tip_pct = F.when(CARD, F.try_divide(F.col("tip_amount"), F.col("fare_amount")) * F.lit(100.0))
+    tip_pct = F.when(_card(), F.try_divide(F.col("tip_amount"), F.col("fare_amount")) * F.lit(100.0))
     return (
         trips.groupBy("pickup_borough")
         .agg(
@@ -108,7 +111,7 @@ def airport_vs_city(trips: DataFrame) -> DataFrame:
         round_half_away(exact_avg("duration_min"), 1).alias("avg_duration_min"),
         round_half_away(exact_avg("fare_amount"), 2).alias("avg_fare"),
         round_half_away(exact_avg("total_amount"), 2).alias("avg_total"),
-        round_half_away(exact_avg(F.when(CARD, F.col("tip_amount"))), 2).alias("avg_tip_card"),
+        round_half_away(exact_avg(F.when(_card(), F.col("tip_amount"))), 2).alias("avg_tip_card"),
     ).select(
         F.when(F.col("is_airport_trip"), F.lit("Airport trip"))
         .otherwise(F.lit("City trip"))
@@ -175,7 +178,7 @@ def kpi_summary(trips: DataFrame) -> DataFrame:
         round_half_away(exact_avg("mph"), 1).alias("avg_mph"),
         round_half_away(share_pct(count_where(F.col("is_airport_trip")), n), 1)
         .alias("pct_airport_trips"),
-        round_half_away(share_pct(count_where(CARD), n), 1).alias("pct_paid_by_card"),
+        round_half_away(share_pct(count_where(_card()), n), 1).alias("pct_paid_by_card"),
     )
 
 

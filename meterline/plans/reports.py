@@ -247,3 +247,10 @@ def tip_fare_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.fare_quantiles_by_borough(TripInputs(spark, data_dir).trips())
+
+
+def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted effects of the card tip percentage model, with held-out quality."""
+    from meterline.operators.tip_model import tip_rate_model as fit
+
+    return fit(TripInputs(spark, data_dir).trips())

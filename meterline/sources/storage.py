@@ -12,6 +12,7 @@ shared folder the cluster names in ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,19 @@ from meterline.sources.schemas import PARTITION_COLUMN, TRIP_FACT_NAMES
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: jobs must not fall back to a
-    machine-local folder.
+    On a cluster the setting is required: jobs must not fall back to a
+    machine-local folder.  Only a ``local`` master, whose one machine is the
+    whole cluster, gets a fresh scratch folder when the setting is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
