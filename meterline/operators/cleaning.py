@@ -1,8 +1,11 @@
 """The five cleaning rules and the reports built on them.
 
-A rule is a named boolean ``Column``.  A NULL tested value fails a rule, so
-every rule is wrapped in ``coalesce(..., false)``: ``keep`` is then never
-NULL and ``removed = raw - kept`` holds row for row.  Rules test the
+A rule is a named boolean ``Column``.  A NULL tested value fails a rule.
+Filters use the bare predicates: ``WHERE`` drops a NULL result anyway, and
+bare range tests on stored columns are pushed into the Parquet reader, where
+they skip row groups.  Counts and labels use ``passes``, the predicate
+wrapped in ``coalesce(..., false)``, which is never NULL, so
+``removed = raw - kept`` holds row for row.  Rules test the
 unrounded duration and speed of :func:`with_motion`; rounding happens only
 when the fact is built.
 
@@ -28,16 +31,17 @@ class Rule:
     description: str
     test: Column
 
+    @property
+    def passes(self) -> Column:
+        """The rule as a never-NULL boolean: NULL counts as failing."""
+        return F.coalesce(self.test, F.lit(False))
+
 
 def _ntz(value) -> Column:
     """A zone-less timestamp literal, independent of the session time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def _strict(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
-
-
 def rules(rules: TripRules = DEFAULT_RULES) -> list[Rule]:
     """The five rules F1..F5 over raw trips carrying the motion columns."""
     pickup = F.col("tpep_pickup_datetime")
@@ -48,27 +52,27 @@ def rules(rules: TripRules = DEFAULT_RULES) -> list[Rule]:
         Rule(
             "F1",
             f"pickup in [{rules.period_start:%Y-%m-%d %H:%M:%S}, {rules.period_end:%Y-%m-%d %H:%M:%S})",
-            _strict((pickup >= _ntz(rules.period_start)) & (pickup < _ntz(rules.period_end))),
+            (pickup >= _ntz(rules.period_start)) & (pickup < _ntz(rules.period_end)),
         ),
         Rule(
             "F2",
             f"0 < trip_distance < {rules.max_miles:g} miles",
-            _strict((dist > F.lit(0.0)) & (dist < F.lit(rules.max_miles))),
+            (dist > F.lit(0.0)) & (dist < F.lit(rules.max_miles)),
         ),
         Rule(
             "F3",
             "fare_amount > 0 and total_amount > 0",
-            _strict((F.col("fare_amount") > F.lit(0.0)) & (F.col("total_amount") > F.lit(0.0))),
+            (F.col("fare_amount") > F.lit(0.0)) & (F.col("total_amount") > F.lit(0.0)),
         ),
         Rule(
             "F4",
             f"{rules.min_minutes:g} <= duration_min <= {rules.max_minutes:g}",
-            _strict((minutes >= F.lit(rules.min_minutes)) & (minutes <= F.lit(rules.max_minutes))),
+            (minutes >= F.lit(rules.min_minutes)) & (minutes <= F.lit(rules.max_minutes)),
         ),
         Rule(
             "F5",
             f"0 < mph <= {rules.max_mph:g}",
-            _strict((mph > F.lit(0.0)) & (mph <= F.lit(rules.max_mph))),
+            (mph > F.lit(0.0)) & (mph <= F.lit(rules.max_mph)),
         ),
     ]
 
@@ -80,11 +84,16 @@ def rule_by_code(code: str, trip_rules: TripRules = DEFAULT_RULES) -> Rule:
     raise KeyError(code)
 
 
-def keep_condition(trip_rules: TripRules = DEFAULT_RULES) -> Column:
-    """AND of all five rules; never NULL."""
+def keep_condition(trip_rules: TripRules = DEFAULT_RULES, strict: bool = True) -> Column:
+    """AND of all five rules.
+
+    ``strict`` gives a never-NULL result for counting; filters pass
+    ``strict=False`` so the bare predicates can be pushed down.
+    """
     out = None
     for r in rules(trip_rules):
-        out = r.test if out is None else (out & r.test)
+        c = r.passes if strict else r.test
+        out = c if out is None else (out & c)
     return out
 
 
@@ -120,7 +129,7 @@ def filter_speed(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES) -> Da
 
 def clean_trips(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Rows passing all five rules at once, repeats kept."""
-    return moving.where(keep_condition(trip_rules))
+    return moving.where(keep_condition(trip_rules, strict=False))
 
 
 def retention_report(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -147,7 +156,7 @@ def rejections_per_rule(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES
     into one row per rule with ``stack``.
     """
     rs = rules(trip_rules)
-    failed = [~r.test for r in rs]
+    failed = [~r.passes for r in rs]
     n_failed = sum((f.cast("int") for f in failed), F.lit(0))
     aggs = []
     for r, f in zip(rs, failed):
@@ -164,7 +173,7 @@ def rejections_per_rule(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES
 
 def failed_rules(trip_rules: TripRules = DEFAULT_RULES) -> Column:
     """Ascending array of the codes of the rules a row fails."""
-    codes = [F.when(~r.test, F.lit(r.code)) for r in rules(trip_rules)]
+    codes = [F.when(~r.passes, F.lit(r.code)) for r in rules(trip_rules)]
     return F.filter(F.array(*codes), lambda x: x.isNotNull())
 
 
