@@ -122,12 +122,11 @@ SCHEMA_DRIFT_DDL = (
 )
 
 
-def unmatched_zone_ids(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Zone ids used by fact trips with no lookup row, with trips per end.
+def _trips_per_zone_end(trips: DataFrame) -> DataFrame:
+    """Trips per zone id at each end, from one pass over the fact.
 
-    Each trip contributes one row per end; ids are pre-aggregated per end and
-    then anti-joined to the lookup, which is broadcast.  NULL ids are kept as
-    one group with ``location_id`` NULL.
+    Each trip is emitted once per end and aggregated per id; partial
+    aggregation collapses a hot zone inside each task before the shuffle.
     """
     ends = trips.select(
         F.explode(
@@ -137,10 +136,19 @@ def unmatched_zone_ids(trips: DataFrame, lookup: DataFrame) -> DataFrame:
             )
         ).alias("e")
     ).select("e.*")
-    per_id = ends.groupBy("id").agg(
+    return ends.groupBy("id").agg(
         F.sum("pu").cast("long").alias("pickup_trips"),
         F.sum("do").cast("long").alias("dropoff_trips"),
     )
+
+
+def unmatched_zone_ids(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Zone ids used by fact trips with no lookup row, with trips per end.
+
+    Ids are aggregated first and then anti-joined to the lookup.  NULL ids
+    are kept as one group with ``location_id`` NULL.
+    """
+    per_id = _trips_per_zone_end(trips)
     ids = lookup.select(F.col("LocationID").alias("_lid"))
     unmatched = per_id.join(ids, per_id["id"] == ids["_lid"], "left_anti")
     return unmatched.select(
@@ -151,19 +159,13 @@ def unmatched_zone_ids(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 def zone_activity(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Every lookup zone with its pickup and dropoff trip counts, zeros kept.
 
-    Counts are aggregated per id first, so the join is between the small
-    dimension and at most one row per id and end.
+    Counts come from one pass over the fact, aggregated per id, so the join
+    is between the dimension and at most one row per id.
     """
-    pu = trips.groupBy(F.col("pickup_location_id").alias("LocationID")).agg(
-        F.count(F.lit(1)).alias("pickup_trips")
-    )
-    do = trips.groupBy(F.col("dropoff_location_id").alias("LocationID")).agg(
-        F.count(F.lit(1)).alias("dropoff_trips")
-    )
+    per_id = _trips_per_zone_end(trips).withColumnRenamed("id", "LocationID")
     return (
         dim_zone.select("LocationID", "Borough", "zone_name")
-        .join(pu, "LocationID", "left")
-        .join(do, "LocationID", "left")
+        .join(per_id, "LocationID", "left")
         .select(
             "LocationID",
             "Borough",

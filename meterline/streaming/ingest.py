@@ -63,7 +63,7 @@ def ingest_new_files(
     layouts: Sequence[LandingLayout],
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> None:
     """Append every not-yet-loaded landed file to the raw trip table.
 
@@ -99,7 +99,7 @@ def streaming_daily_trend(
     table_path: str,
     checkpoint_path: str,
     trip_rules: TripRules = DEFAULT_RULES,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> None:
     """Keep a daily trend table current while trip files land.
 
