@@ -9,9 +9,11 @@ Exactness
 Reports round sums and means of money, distances and stored minutes.  A sum
 of doubles depends on the order of addition, which on a cluster depends on
 partitioning, so a mean that lands on a rounding tie could flip between runs.
-``exact_sum`` and ``exact_avg`` therefore add the stored double values as
-decimals (each double is read as its shortest decimal form), which is exact
-and order-independent, and convert back to double only at the end.
+``exact_sum`` and ``exact_avg`` therefore add the stored double values
+exactly (each double read as its shortest decimal form), which is
+order-independent, and convert back to double only at the end.  Whole-cent
+values, nearly all money and distances, are added as long cent counts at
+close to the speed of a double sum; other values go through a wide decimal.
 """
 
 from __future__ import annotations
@@ -19,9 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used for exact sums: 10 integer digits and 8 fractional digits
-# per value; a sum widens to 38 digits, which holds 10^20 such values.
-EXACT_DECIMAL = "decimal(18,8)"
+# Decimal type of the exact sum of values that are not whole cents: 20
+# integer and 18 fractional digits, wide enough that no finite stored amount
+# below 10^20 overflows.
+EXACT_DECIMAL = "decimal(38,18)"
+
+# Values below this magnitude are checked for being whole cents; their cent
+# counts stay exact in a long.
+_CENT_LIMIT = 1e13
 
 
 def _col(c: Column | str) -> Column:
@@ -44,14 +51,43 @@ def round_half_away(c: Column | str, places: int = 0) -> Column:
     return F.round(c.cast("double") * F.lit(factor), 0) / F.lit(factor)
 
 
+def _cent_parts(c: Column) -> tuple[Column, Column]:
+    """Split a double into (whole cents as long, other value as decimal).
+
+    A stored double ``x`` is a whole number of cents exactly when
+    ``rint(x * 100) / 100 == x``: division is correctly rounded, so this
+    holds for the double nearest to every ``k / 100`` and for nothing else.
+    Such values are summed as longs, which is exact and as fast as a double
+    sum; the rest go through a wide decimal.
+    """
+    cents = F.rint(c * F.lit(100.0))
+    whole = (cents / F.lit(100.0) == c) & (F.abs(c) < F.lit(_CENT_LIMIT))
+    return (
+        F.when(whole, cents.cast("long")),
+        F.when(~whole, c.cast(EXACT_DECIMAL)),
+    )
+
+
+def exact_decimal_sum(c: Column) -> Column:
+    """Exact sum of doubles as a decimal; NULL when all values are NULL."""
+    cents, rest = _cent_parts(c)
+    cent_sum = F.sum(cents)
+    rest_sum = F.sum(rest)
+    total = F.coalesce(cent_sum.cast("decimal(38,0)") / F.lit(100), F.lit(0)).cast(EXACT_DECIMAL) + F.coalesce(
+        rest_sum, F.lit(0).cast(EXACT_DECIMAL)
+    )
+    return F.when(cent_sum.isNull() & rest_sum.isNull(), F.lit(None)).otherwise(total)
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of doubles, returned as a double."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL)).cast("double")
+    """Order-independent exact sum of doubles, returned as a double."""
+    return exact_decimal_sum(_col(c)).cast("double")
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Order-independent mean of the non-NULL doubles; NULL when there are none."""
-    return F.avg(_col(c).cast(EXACT_DECIMAL)).cast("double")
+    """Order-independent exact mean of the non-NULL doubles; NULL when there are none."""
+    c = _col(c)
+    return F.try_divide(exact_decimal_sum(c), F.count(c)).cast("double")
 
 
 def share_pct(part: Column, whole: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_RULES, TripRules
-from meterline.functions.expressions import EXACT_DECIMAL, round_half_away
+from meterline.functions.expressions import exact_decimal_sum, round_half_away
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.features import with_motion
 from meterline.sources.schemas import RAW_TRIP_COLUMNS
@@ -120,8 +120,8 @@ def streaming_daily_trend(
         .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("total_amount").cast(EXACT_DECIMAL)).alias("revenue_sum"),
-            F.sum(F.col("fare_amount").cast(EXACT_DECIMAL)).alias("fare_sum"),
+            exact_decimal_sum(F.col("total_amount")).alias("revenue_sum"),
+            exact_decimal_sum(F.col("fare_amount")).alias("fare_sum"),
             F.count("fare_amount").alias("fare_n"),
         )
     )
