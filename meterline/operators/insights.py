@@ -385,3 +385,62 @@ def fare_quantiles_by_borough(trips: DataFrame, accuracy: int = 10_000) -> DataF
         )
         .orderBy(F.desc("trips"), F.asc_nulls_last("pickup_borough"))
     )
+
+
+def payment_mix_by_month(trips: DataFrame) -> DataFrame:
+    """Trips, share of the month's trips, mean fare and mean tip per pickup month and label.
+
+    Shares divide by the month's total, taken from a second aggregate of one
+    row per month joined back; both sides are tiny after aggregation.
+    """
+    month = year_month("pickup_ts").alias("month")
+    per_label = trips.groupBy(month, "payment_label").agg(
+        _trips(),
+        exact_avg("fare_amount").alias("_fare"),
+        exact_avg("tip_amount").alias("_tip"),
+    )
+    per_month = per_label.groupBy("month").agg(F.sum("trips").alias("_month_trips"))
+    return (
+        per_label.join(per_month, "month")
+        .select(
+            "month",
+            "payment_label",
+            "trips",
+            round_half_away(share_pct(F.col("trips"), F.col("_month_trips")), 1).alias("pct_of_month"),
+            round_half_away("_fare", 2).alias("avg_fare"),
+            round_half_away("_tip", 2).alias("avg_tip"),
+        )
+        .orderBy("month", F.desc("trips"), "payment_label")
+    )
+
+
+def weekday_weekend_hourly(trips: DataFrame) -> DataFrame:
+    """Per day type (weekday: ISO 1-5, weekend: 6-7) and pickup hour: trips per day,
+    mean fare, speed and card tip percentage.
+
+    ``trips_per_day`` divides by the number of distinct calendar dates of that
+    day type present in the fact, so weekdays and weekends compare per day.
+    """
+    day_type = F.when(F.col("pickup_dow_num") >= 6, F.lit("weekend")).otherwise(F.lit("weekday"))
+    tip_pct = F.when(_card(), F.try_divide(F.col("tip_amount"), F.col("fare_amount")) * F.lit(100.0))
+    typed = trips.withColumn("day_type", day_type)
+    days = typed.groupBy("day_type").agg(F.countDistinct("pickup_date").alias("_days"))
+    hourly = typed.groupBy("day_type", "pickup_hour").agg(
+        _trips(),
+        exact_avg("fare_amount").alias("_fare"),
+        exact_avg("mph").alias("_mph"),
+        F.avg(tip_pct).alias("_tip_pct"),
+    )
+    return (
+        hourly.join(days, "day_type")
+        .select(
+            "day_type",
+            "pickup_hour",
+            "trips",
+            round_half_away(F.col("trips") / F.col("_days").cast("double"), 1).alias("trips_per_day"),
+            round_half_away("_fare", 2).alias("avg_fare"),
+            round_half_away("_mph", 1).alias("avg_mph"),
+            round_half_away("_tip_pct", 1).alias("avg_tip_pct_card"),
+        )
+        .orderBy("day_type", "pickup_hour")
+    )

@@ -471,3 +471,23 @@ SELECT z.service_zone, CAST(COUNT(*) AS BIGINT) AS trips,
        ROUND(SUM(CAST(t.total_amount AS DECIMAL(18, 2))), 0) AS revenue
 FROM fact t LEFT JOIN taxi_zones z ON t.pickup_location_id = z.LocationID
 GROUP BY z.service_zone ORDER BY trips DESC, z.service_zone"""
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""WITH {_CTES},
+g AS (SELECT strftime(pickup_ts, '%Y-%m') AS month, payment_label, COUNT(*) AS trips,
+             {_xavg('fare_amount')} AS fare, {_xavg('tip_amount')} AS tip
+      FROM fact GROUP BY 1, 2)
+SELECT month, payment_label, CAST(trips AS BIGINT) AS trips,
+       {_rnd(_pct('trips', 'SUM(trips) OVER (PARTITION BY month)'), 1)} AS pct_of_month,
+       {_rnd('fare', 2)} AS avg_fare, {_rnd('tip', 2)} AS avg_tip
+FROM g ORDER BY month, trips DESC, payment_label"""
+
+WEEKDAY_WEEKEND_HOURLY_SQL = f"""WITH {_CTES},
+t AS (SELECT *, CASE WHEN pickup_dow_num >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type FROM fact),
+d AS (SELECT day_type, COUNT(DISTINCT pickup_date) AS days FROM t GROUP BY 1)
+SELECT t.day_type, pickup_hour, CAST(COUNT(*) AS BIGINT) AS trips,
+       {_rnd('COUNT(*) / CAST(ANY_VALUE(d.days) AS DOUBLE)', 1)} AS trips_per_day,
+       {_rnd(_xavg('fare_amount'), 2)} AS avg_fare,
+       {_rnd(_xavg('mph'), 1)} AS avg_mph,
+       {_rnd("AVG(CASE WHEN payment_type = 1 THEN tip_amount / NULLIF(fare_amount, 0) * 100.0::DOUBLE END)", 1)}
+         AS avg_tip_pct_card
+FROM t JOIN d USING (day_type) GROUP BY 1, 2 ORDER BY 1, 2"""

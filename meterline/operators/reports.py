@@ -202,6 +202,11 @@ def sample_trips(trips: DataFrame, n: int = 5) -> DataFrame:
     return trips.select(*SAMPLE_COLUMNS).limit(n)
 
 
+def top_rows(report: DataFrame, n: int, *order) -> DataFrame:
+    """The first ``n`` rows of a report in the given order (a bounded top-k)."""
+    return report.orderBy(*order).limit(n)
+
+
 # The eight reports of the dashboard, in publishing order.
 DASHBOARD_REPORTS = {
     "demand_by_hour_dow": demand_by_hour_dow,

@@ -249,6 +249,14 @@ def fare_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.fare_quantiles_by_borough(TripInputs(spark, data_dir).trips())
 
 
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.payment_mix_by_month(TripInputs(spark, data_dir).trips())
+
+
+def weekday_weekend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.weekday_weekend_hourly(TripInputs(spark, data_dir).trips())
+
+
 def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted effects of the card tip percentage model, with held-out quality."""
     from meterline.operators.tip_model import tip_rate_model as fit

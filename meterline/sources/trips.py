@@ -38,12 +38,17 @@ def conform_trips(df: DataFrame, origin: str = "input") -> DataFrame:
 
     Keeps the required columns in declared order, casts each to its declared
     type (all casts widen without loss) and fails early, before any job
-    runs, when a required column is missing.
+    runs, when a required column is missing.  Files that do not store
+    ``source_file`` get it from the name of the file each row was read from
+    (Spark's hidden ``_metadata`` column of file sources).
     """
     cols = []
     missing = []
     for name, dtype in RAW_TRIP_COLUMNS:
         stored = _resolve(df, name)
+        if stored is None and name == "source_file":
+            cols.append(F.col("_metadata.file_name").alias(name))
+            continue
         if stored is None:
             missing.append(name)
             continue
@@ -89,6 +94,16 @@ def scan_months(raw: DataFrame, year: int, months: Iterable[int]) -> DataFrame:
     return raw.where(F.col("source_file").isin(monthly_file_names(year, months)))
 
 
+def scan_month_files(spark: SparkSession, folder: str, year: int, months: Iterable[int]) -> DataFrame:
+    """Raw trips of the chosen monthly files in a folder of monthly files.
+
+    Only the named files are listed and read, so other months cost nothing.
+    Each file is conformed on its own, so months of different layouts mix.
+    """
+    base = folder.rstrip("/")
+    return scan_trips(spark, [f"{base}/{name}" for name in monthly_file_names(year, months)])
+
+
 def scan_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup from Parquet or a CSV file with a header row."""
     if path.lower().endswith(".csv"):

@@ -204,3 +204,28 @@ def test_both_layouts_land_in_one_schema(spark, edge_dir):
     assert drift[("trip_records_v2", "airport_fee")]["stored_name"] == "Airport_fee"
     assert drift[("trip_records_v2", "PULocationID")]["needs_cast"] is True
     assert drift[("trip_records", "PULocationID")]["needs_cast"] is False
+
+
+def test_monthly_files_without_source_column_get_their_file_name(spark):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from meterline.sources.storage import run_folder
+    from meterline.sources.trips import scan_month_files
+
+    folder = run_folder(spark, "monthly")
+    os.makedirs(folder, exist_ok=True)
+    id_type = {3: pa.int64(), 4: pa.int64(), 11: pa.int32()}
+    for month, tag in ((3, 1), (4, 2), (11, 3)):
+        row = trip(tag, pickup=dt.datetime(2023, month, 5, 9, 0, 0))
+        names = [f.name for f in RAW_TRIP_SCHEMA.fields][:-1]
+        types = [pa.timestamp("us"), pa.timestamp("us"), pa.float64(), pa.float64(),
+                 id_type[month], id_type[month], pa.int64()] + [pa.float64()] * 5
+        table = pa.table({n: pa.array([v], type=t) for n, v, t in zip(names, row[:-1], types)})
+        pq.write_table(table, f"{folder}/yellow_tripdata_2023-{month:02d}.parquet")
+    raw = scan_month_files(spark, folder, 2023, [3, 11])
+    rows = sorted((int(r["tolls_amount"]), r["source_file"]) for r in raw.collect())
+    assert rows == [(1, "yellow_tripdata_2023-03.parquet"), (3, "yellow_tripdata_2023-11.parquet")]
+    assert dict(raw.dtypes)["PULocationID"] == "bigint"
