@@ -350,20 +350,31 @@ def tip_by_distance_band(trips: DataFrame) -> DataFrame:
 def tip_fare_correlation(trips: DataFrame) -> DataFrame:
     """Correlation and least-squares line of tip on fare over card trips.
 
-    Built from Spark's distributed moment aggregates (``corr``,
-    ``regr_slope``, ``regr_intercept``); NULL when fares do not vary.
+    Built from Spark's distributed, numerically stable moment aggregates
+    (``covar_pop``, ``var_pop``, ``avg``).  ``corr`` and ``regr_slope`` would
+    raise a division by zero under ANSI mode when a variance is zero, so the
+    ratios are taken with ``try_divide``: all three results are NULL with
+    fewer than two trips or when fares do not vary, and ``corr`` is also NULL
+    when tips do not vary.
     """
     card = trips.where(_card())
-    return card.agg(
+    m = card.agg(
         F.count(F.lit(1)).alias("card_trips"),
-        F.corr("tip_amount", "fare_amount").alias("corr"),
-        F.regr_slope("tip_amount", "fare_amount").alias("slope"),
-        F.regr_intercept("tip_amount", "fare_amount").alias("intercept"),
-    ).select(
+        F.covar_pop("tip_amount", "fare_amount").alias("_cov"),
+        F.var_pop("fare_amount").alias("_var_fare"),
+        F.var_pop("tip_amount").alias("_var_tip"),
+        F.avg("fare_amount").alias("_mean_fare"),
+        F.avg("tip_amount").alias("_mean_tip"),
+    )
+    enough = F.col("card_trips") >= 2
+    var_fare = F.when(F.col("_var_fare") > 0, F.col("_var_fare"))
+    var_tip = F.when(F.col("_var_tip") > 0, F.col("_var_tip"))
+    slope = F.try_divide(F.col("_cov"), var_fare)
+    return m.select(
         "card_trips",
-        F.when(F.col("card_trips") >= 2, F.col("corr")).alias("corr"),
-        F.when(F.col("card_trips") >= 2, F.col("slope")).alias("slope"),
-        F.when(F.col("card_trips") >= 2, F.col("intercept")).alias("intercept"),
+        F.when(enough, F.try_divide(F.col("_cov"), F.sqrt(var_fare * var_tip))).alias("corr"),
+        F.when(enough, slope).alias("slope"),
+        F.when(enough, F.col("_mean_tip") - slope * F.col("_mean_fare")).alias("intercept"),
     )
 
 

@@ -70,28 +70,37 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
 def late_row_report(raw: DataFrame, year: int = 2023) -> DataFrame:
     """Per source file: rows picked up in, before or after the file's month.
 
-    The month of a file is the ``YYYY-MM`` in its name.  Pickups are compared
-    as ``year * 12 + month`` numbers, so no date parsing happens per row
-    beyond reading the pickup's calendar parts.
+    The month of a file is the ``YYYY-MM`` in its name.  Rows are first
+    counted per file and pickup month (``year * 12 + month``), which map-side
+    aggregation shrinks to a handful of rows per file; the file name is
+    parsed and the months classified only on those counts.
     """
     ts = F.col("tpep_pickup_datetime")
+    per_month = raw.groupBy(
+        "source_file",
+        (F.year(ts) * F.lit(12) + F.month(ts)).alias("pick_idx"),
+        F.year(ts).alias("pick_year"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     file_ym = F.regexp_extract(F.col("source_file"), r"(\d{4})-(\d{2})", 0)
     file_idx = (
         F.substring(file_ym, 1, 4).cast("int") * F.lit(12) + F.substring(file_ym, 6, 2).cast("int")
     )
-    pick_idx = F.year(ts) * F.lit(12) + F.month(ts)
-    in_year = F.year(ts) == F.lit(year)
+    pick = F.col("pick_idx")
+    in_year = F.col("pick_year") == F.lit(year)
+    same = F.coalesce(pick == file_idx, F.lit(False))
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
     return (
-        raw.groupBy("source_file")
+        per_month.groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(ts.isNotNull() & (pick_idx == file_idx)).alias("in_month_rows"),
-            F.count_if(in_year & (pick_idx < file_idx)).alias("earlier_2023_rows"),
-            F.count_if(in_year & (pick_idx > file_idx)).alias("later_2023_rows"),
-            F.count_if(
-                ts.isNotNull() & ~in_year & ~F.coalesce(pick_idx == file_idx, F.lit(False))
-            ).alias("other_year_rows"),
-            F.count_if(ts.isNull()).alias("null_pickup_rows"),
+            F.sum("n").cast("long").alias("rows"),
+            total(same).alias("in_month_rows"),
+            total(in_year & (pick < file_idx)).alias("earlier_2023_rows"),
+            total(in_year & (pick > file_idx)).alias("later_2023_rows"),
+            total(pick.isNotNull() & ~in_year & ~same).alias("other_year_rows"),
+            total(pick.isNull()).alias("null_pickup_rows"),
         )
         .orderBy("source_file")
     )

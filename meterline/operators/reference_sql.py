@@ -434,9 +434,11 @@ ORDER BY list_position(['0-1', '1-2', '2-5', '5-10', '10-20', '20+'], band)"""
 
 TIP_FARE_CORRELATION_SQL = f"""WITH {_CTES}
 SELECT CAST(COUNT(*) AS BIGINT) AS card_trips,
-       CASE WHEN COUNT(*) >= 2 THEN corr(tip_amount, fare_amount) END AS corr,
-       CASE WHEN COUNT(*) >= 2 THEN regr_slope(tip_amount, fare_amount) END AS slope,
-       CASE WHEN COUNT(*) >= 2 THEN regr_intercept(tip_amount, fare_amount) END AS intercept
+       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0 AND var_pop(tip_amount) > 0
+            THEN corr(tip_amount, fare_amount) END AS corr,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0 THEN regr_slope(tip_amount, fare_amount) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0
+            THEN regr_intercept(tip_amount, fare_amount) END AS intercept
 FROM fact WHERE payment_type = 1"""
 
 BUILD_TRIP_MODEL_SQL = f"""WITH {_CTES},

@@ -27,9 +27,14 @@ MODEL_OUTPUT_DDL = "term string, kind string, value double"
 
 
 def tip_training_rows(trips: DataFrame) -> DataFrame:
-    """Card trips with the label and raw features; fares are positive in the fact."""
-    return trips.where(F.col("payment_type") == F.lit(CARD_PAYMENT_CODE)).select(
-        (F.col("tip_amount") / F.col("fare_amount") * F.lit(100.0)).alias("tip_pct"),
+    """Card trips with the label and raw features.
+
+    Trips whose tip percentage is undefined (zero fare, possible only under
+    relaxed rules) have no label and are left out of training.
+    """
+    card = trips.where(F.col("payment_type") == F.lit(CARD_PAYMENT_CODE))
+    return card.select(
+        (F.try_divide(F.col("tip_amount"), F.col("fare_amount")) * F.lit(100.0)).alias("tip_pct"),
         F.col("pickup_hour").cast("string").alias("pickup_hour"),
         F.col("pickup_dow_num").cast("string").alias("pickup_dow_num"),
         F.coalesce("pickup_borough", F.lit("(unmatched)")).alias("pickup_borough"),
@@ -37,7 +42,7 @@ def tip_training_rows(trips: DataFrame) -> DataFrame:
         "trip_distance",
         "duration_min",
         F.coalesce(F.col("is_airport_trip").cast("double"), F.lit(0.0)).alias("airport"),
-    )
+    ).where(F.col("tip_pct").isNotNull())
 
 
 def tip_rate_model(trips: DataFrame, test_fraction: float = 0.2, seed: int = 7,

@@ -229,3 +229,17 @@ def test_monthly_files_without_source_column_get_their_file_name(spark):
     rows = sorted((int(r["tolls_amount"]), r["source_file"]) for r in raw.collect())
     assert rows == [(1, "yellow_tripdata_2023-03.parquet"), (3, "yellow_tripdata_2023-11.parquet")]
     assert dict(raw.dtypes)["PULocationID"] == "bigint"
+
+
+def test_tip_correlation_is_null_when_tips_or_fares_do_not_vary(spark):
+    from meterline.sources.storage import run_folder
+
+    same_tip = [trip(40 + i, fare=10.0 + i, tip=2.0, total=15.0 + i) for i in range(4)]
+    folder = _write_folder(spark, run_folder(spark, "flat-tips"), same_tip)
+    r = reports.tip_fare_correlation(spark, folder).first()
+    assert r["card_trips"] == 4 and r["corr"] is None
+    assert r["slope"] == 0.0 and r["intercept"] == 2.0
+    same_fare = [trip(50 + i, fare=10.0, tip=1.0 + i, total=15.0 + i) for i in range(4)]
+    folder = _write_folder(spark, run_folder(spark, "flat-fares"), same_fare)
+    r = reports.tip_fare_correlation(spark, folder).first()
+    assert r["corr"] is None and r["slope"] is None and r["intercept"] is None
