@@ -355,18 +355,23 @@ def tip_fare_correlation(trips: DataFrame) -> DataFrame:
     raise a division by zero under ANSI mode when a variance is zero, so the
     ratios are taken with ``try_divide``: all three results are NULL with
     fewer than two trips or when fares do not vary, and ``corr`` is also NULL
-    when tips do not vary.
+    when tips do not vary.  Moments use the trips where both tip and fare
+    are present.
     """
     card = trips.where(_card())
+    pair = F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull()
+    tip = F.when(pair, F.col("tip_amount"))
+    fare = F.when(pair, F.col("fare_amount"))
     m = card.agg(
         F.count(F.lit(1)).alias("card_trips"),
-        F.covar_pop("tip_amount", "fare_amount").alias("_cov"),
-        F.var_pop("fare_amount").alias("_var_fare"),
-        F.var_pop("tip_amount").alias("_var_tip"),
-        F.avg("fare_amount").alias("_mean_fare"),
-        F.avg("tip_amount").alias("_mean_tip"),
+        F.count_if(pair).alias("_pairs"),
+        F.covar_pop(tip, fare).alias("_cov"),
+        F.var_pop(fare).alias("_var_fare"),
+        F.var_pop(tip).alias("_var_tip"),
+        F.avg(fare).alias("_mean_fare"),
+        F.avg(tip).alias("_mean_tip"),
     )
-    enough = F.col("card_trips") >= 2
+    enough = F.col("_pairs") >= 2
     var_fare = F.when(F.col("_var_fare") > 0, F.col("_var_fare"))
     var_tip = F.when(F.col("_var_tip") > 0, F.col("_var_tip"))
     slope = F.try_divide(F.col("_cov"), var_fare)

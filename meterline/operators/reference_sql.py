@@ -432,14 +432,15 @@ SELECT band, CAST(COUNT(*) AS BIGINT) AS trips,
 FROM b WHERE band IS NOT NULL GROUP BY band
 ORDER BY list_position(['0-1', '1-2', '2-5', '5-10', '10-20', '20+'], band)"""
 
-TIP_FARE_CORRELATION_SQL = f"""WITH {_CTES}
-SELECT CAST(COUNT(*) AS BIGINT) AS card_trips,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0 AND var_pop(tip_amount) > 0
-            THEN corr(tip_amount, fare_amount) END AS corr,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0 THEN regr_slope(tip_amount, fare_amount) END AS slope,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(fare_amount) > 0
-            THEN regr_intercept(tip_amount, fare_amount) END AS intercept
-FROM fact WHERE payment_type = 1"""
+TIP_FARE_CORRELATION_SQL = f"""WITH {_CTES},
+c AS (SELECT * FROM fact WHERE payment_type = 1),
+p AS (SELECT COUNT(*) AS n, var_pop(fare_amount) AS vf, var_pop(tip_amount) AS vt
+      FROM c WHERE tip_amount IS NOT NULL AND fare_amount IS NOT NULL)
+SELECT CAST((SELECT COUNT(*) FROM c) AS BIGINT) AS card_trips,
+       CASE WHEN n >= 2 AND vf > 0 AND vt > 0 THEN (SELECT corr(tip_amount, fare_amount) FROM c) END AS corr,
+       CASE WHEN n >= 2 AND vf > 0 THEN (SELECT regr_slope(tip_amount, fare_amount) FROM c) END AS slope,
+       CASE WHEN n >= 2 AND vf > 0 THEN (SELECT regr_intercept(tip_amount, fare_amount) FROM c) END AS intercept
+FROM p"""
 
 BUILD_TRIP_MODEL_SQL = f"""WITH {_CTES},
 c AS (SELECT (SELECT COUNT(*) FROM raw) AS raw_rows, (SELECT COUNT(*) FROM taxi_zones) AS zone_rows,

@@ -18,6 +18,7 @@ from meterline.plans import jobs, reports, streams
 from meterline.plans.tables import TripInputs
 from meterline.sources import storage
 from tests.oracle import compare, duckdb_rows
+from tests.test_reference_sql import CASES
 from meterline.operators import reference_sql as sql
 
 
@@ -117,14 +118,19 @@ def test_ingest_rerun_adds_nothing(spark, tiny_dir):
     assert first == reports.scan_trips(spark, tiny_dir).count()
 
 
-@pytest.mark.parametrize("name", ["build_trips", "by_borough", "by_zone", "kpi_summary",
-                                  "airport_vs_city", "late_row_report", "duplicate_trip_report",
-                                  "unmatched_zone_ids", "payment_mix", "fare_by_distance"])
+_WRITING = {
+    "quarantine_rejected_trips", "zone_lookup_dimension", "build_trip_model", "store_trips",
+    "replace_month_partition", "export_report_csv", "publish_reports", "query_stored_tables",
+    "ingest_new_files", "streaming_daily_trend", "refresh_after_new_month",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - _WRITING))
 def test_odd_tables_match_reference_sql(spark, name):
+    """Tables with NULLs, repeated rows and repeated keys, against the same SQL."""
     from tests.conftest import data_root
 
     odd = os.path.join(data_root(), "odd")
-    query = getattr(reports, name)
-    reference = getattr(sql, f"{name.upper()}_SQL")
-    problems = compare(query(spark, odd), odd, reference, 0)
+    query, reference, ordered = CASES[name]
+    problems = compare(query(spark, odd), odd, reference, ordered)
     assert not problems, problems
