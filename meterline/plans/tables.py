@@ -9,6 +9,7 @@ table, the validated zone dimension and the trip fact, which every query in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,17 @@ class TripInputs:
     def lookup(self) -> DataFrame:
         return scan_zones(self.spark, self.zone_path)
 
+    @cached_property
+    def _validated_zone_rows(self) -> int:
+        return require_valid_lookup(self.lookup())
+
     def dim_zone(self) -> DataFrame:
-        """The validated zone dimension, broadcast-hinted after its size is checked."""
-        lookup = self.lookup()
-        rows = require_valid_lookup(lookup)
-        return sized_broadcast(zone_dimension(lookup), known_rows=rows)
+        """The validated zone dimension, broadcast-hinted after its size is checked.
+
+        The lookup is validated once per ``TripInputs``; a repeated or NULL
+        LocationID raises before any trip is read.
+        """
+        return sized_broadcast(zone_dimension(self.lookup()), known_rows=self._validated_zone_rows)
 
     def trips(self) -> DataFrame:
         """The 25-column trip fact, built on the fly from the raw tables."""
