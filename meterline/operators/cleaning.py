@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_RULES, TripRules
-from meterline.functions.expressions import round_half_away, share_pct
+from meterline.functions.expressions import round_half_away, seconds_between, share_pct
 
 
 @dataclass(frozen=True)
@@ -187,3 +187,76 @@ def quarantine_rows(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES) ->
     return moving.where(~keep_condition(trip_rules)).select(
         *raw_cols, failed_rules(trip_rules).alias("failed_rules")
     )
+
+
+def _tested_values(trip_rules: TripRules) -> list[tuple[str, str, Column]]:
+    """(rule, tested column, value as double) for every value a rule tests.
+
+    F1's value is the pickup's offset in days (whole seconds / 86400) from
+    ``period_start``: negative before the period, at least the period's length after it.  F3 tests two
+    columns and yields two entries.
+    """
+    pickup_days = seconds_between(_ntz(trip_rules.period_start), "tpep_pickup_datetime") / F.lit(
+        86_400.0
+    )
+    return [
+        ("F1", "pickup_days_from_period_start", pickup_days),
+        ("F2", "trip_distance", F.col("trip_distance").cast("double")),
+        ("F3", "fare_amount", F.col("fare_amount").cast("double")),
+        ("F3", "total_amount", F.col("total_amount").cast("double")),
+        ("F4", "duration_min", F.col("duration_min").cast("double")),
+        ("F5", "mph", F.col("mph").cast("double")),
+    ]
+
+
+def rejected_value_ranges(moving: DataFrame, trip_rules: TripRules = DEFAULT_RULES,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Per rule and tested column: how far the rows failing the rule stray.
+
+    Gives rows failing the rule, how many of them have a NULL tested value,
+    and min, 5th percentile, median, 95th percentile and max of the non-NULL
+    values.  Each raw row is expanded only into the (rule, value) pairs of the
+    rules it fails, so the expansion is as large as the rejections, and the
+    six groups are aggregated map-side: ``percentile_approx`` merges
+    fixed-size sketches, so no group's values are ever gathered in one task.
+    Rank error of the percentiles is at most ``1 / accuracy`` of the group.
+    """
+    by_code = {r.code: r for r in rules(trip_rules)}
+    entries = [
+        F.when(~by_code[code].passes,
+               F.struct(F.lit(code).alias("rule"), F.lit(name).alias("tested_column"),
+                        value.alias("value")))
+        for code, name, value in _tested_values(trip_rules)
+    ]
+    failing = moving.select(
+        F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
+    ).select("e.*")
+    qs = F.percentile_approx("value", [0.05, 0.5, 0.95], accuracy)
+    summary = failing.groupBy("rule", "tested_column").agg(
+        F.count(F.lit(1)).alias("failed_rows"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("value").alias("min_value"),
+        qs.alias("_q"),
+        F.max("value").alias("max_value"),
+    )
+    # Every (rule, column) pair is listed, with zero counts when no row fails.
+    spark = moving.sparkSession
+    pairs = spark.createDataFrame(
+        [(code, name) for code, name, _ in _tested_values(trip_rules)],
+        "rule string, tested_column string",
+    )
+    return (
+        pairs.join(summary, ["rule", "tested_column"], "left")
+        .select(
+            "rule",
+            "tested_column",
+            F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"),
+            F.coalesce("null_values", F.lit(0)).cast("long").alias("null_values"),
+            "min_value",
+            F.col("_q")[0].alias("p05"),
+            F.col("_q")[1].alias("median"),
+            F.col("_q")[2].alias("p95"),
+            "max_value",
+        )
+        .orderBy("rule", "tested_column")
+    )

@@ -262,3 +262,8 @@ def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterline.operators.tip_model import tip_rate_model as fit
 
     return fit(TripInputs(spark, data_dir).trips())
+
+
+def rejected_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaning rule, the spread of the tested values among rejected rows."""
+    return cleaning.rejected_value_ranges(TripInputs(spark, data_dir).moving())

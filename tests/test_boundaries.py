@@ -243,3 +243,21 @@ def test_tip_correlation_is_null_when_tips_or_fares_do_not_vary(spark):
     folder = _write_folder(spark, run_folder(spark, "flat-fares"), same_fare)
     r = reports.tip_fare_correlation(spark, folder).first()
     assert r["corr"] is None and r["slope"] is None and r["intercept"] is None
+
+
+def test_rejected_value_ranges_agree_with_rule_counts(spark, edge_dir):
+    per_rule = {r["rule"]: r["failed_rows"] for r in reports.rejections_per_rule(spark, edge_dir).collect()}
+    ranges = {(r["rule"], r["tested_column"]): r
+              for r in reports.rejected_value_ranges(spark, edge_dir).collect()}
+    for (code, _), r in ranges.items():
+        assert r["failed_rows"] == per_rule[code]
+    # Row 16 has no fare; rows 14 and 15 have a zero fare or total.
+    fare = ranges[("F3", "fare_amount")]
+    assert fare["null_values"] == 1 and fare["min_value"] == 0.0 and fare["max_value"] == 10.0
+    # Row 12 is the only distance at or above the limit; row 11 is zero.
+    dist = ranges[("F2", "trip_distance")]
+    assert dist["min_value"] == 0.0 and dist["max_value"] == 100.0
+    # Row 3 is one second before the period; row 2 is on its end.
+    period = ranges[("F1", "pickup_days_from_period_start")]
+    assert period["min_value"] == pytest.approx(-1 / 86400)
+    assert period["max_value"] == pytest.approx(365.0)

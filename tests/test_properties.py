@@ -133,3 +133,55 @@ def test_odd_tables_match_reference_sql(spark, name):
     query, reference, ordered = CASES[name]
     problems = compare(query(spark, odd), odd, reference, ordered)
     assert not problems, problems
+
+
+# Tested value of each rule, as plain SQL over the motion columns.
+_TESTED_VALUES = (
+    ("F1", "pickup_days_from_period_start",
+     "date_diff('second', TIMESTAMP '2023-01-01 00:00:00', date_trunc('second', tpep_pickup_datetime))"
+     " / 86400.0"),
+    ("F2", "trip_distance", "trip_distance"),
+    ("F3", "fare_amount", "fare_amount"),
+    ("F3", "total_amount", "total_amount"),
+    ("F4", "duration_min", "duration_min"),
+    ("F5", "mph", "mph"),
+)
+
+
+def _rejected_values_by_brute_force(data_dir):
+    rules = {code: rule for code, _, rule in sql._RULE_ROWS}
+    out = {}
+    for code, column, value in _TESTED_VALUES:
+        _, rows = duckdb_rows(
+            data_dir, f"WITH {sql._CTES} SELECT {value} FROM motion WHERE NOT {rules[code]}"
+        )
+        out[(code, column)] = [r[0] for r in rows]
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejected_value_ranges_match_brute_force(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    got = {(r["rule"], r["tested_column"]): r
+           for r in reports.rejected_value_ranges(spark, data_dir).collect()}
+    expected = _rejected_values_by_brute_force(data_dir)
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        r = got[key]
+        present = sorted(v for v in values if v is not None)
+        assert r["failed_rows"] == len(values), key
+        assert r["null_values"] == len(values) - len(present), key
+        if not present:
+            assert r["min_value"] is None and r["median"] is None and r["max_value"] is None
+            continue
+        assert r["min_value"] == pytest.approx(present[0], abs=1e-9), key
+        assert r["max_value"] == pytest.approx(present[-1], abs=1e-9), key
+        n = len(present)
+        for name, q in (("p05", 0.05), ("median", 0.5), ("p95", 0.95)):
+            v = r[name]
+            lo = sum(1 for x in present if x < v - 1e-9)
+            hi = sum(1 for x in present if x <= v + 1e-9)
+            # Some rank of v lies within 1 / 10000 of q * n (plus one for rounding).
+            assert lo - 0.0001 * n - 1 <= q * n <= hi + 0.0001 * n + 1, (key, name, v, lo, hi, n)
