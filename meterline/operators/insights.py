@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.config import AIRPORT_ZONE_IDS, CARD_PAYMENT_CODE
@@ -460,3 +460,36 @@ def weekday_weekend_hourly(trips: DataFrame) -> DataFrame:
         )
         .orderBy("day_type", "pickup_hour")
     )
+
+
+def zone_revenue_upside(trips: DataFrame) -> DataFrame:
+    """Per pickup zone and weekday-hour slot: revenue against the zone's best slot.
+
+    A zone's weak slots next to its best one show when cabs waiting there
+    earn least.  Trips are first aggregated per zone id and slot, which is
+    combined map-side and leaves at most zones x 168 rows; the best slot per
+    zone is then a window over those few rows per zone, never over trips.
+    Trips with a NULL pickup id are left out.
+    """
+    per_slot = (
+        trips.where(F.col("pickup_location_id").isNotNull())
+        .groupBy("pickup_location_id", "pickup_zone", "pickup_borough", "pickup_dow_num", "pickup_hour")
+        .agg(_trips(), exact_sum("total_amount").alias("_revenue"))
+    )
+    best = F.max("_revenue").over(Window.partitionBy("pickup_location_id"))
+    return (
+        per_slot.withColumn("_best", best)
+        .select(
+            "pickup_location_id",
+            "pickup_zone",
+            "pickup_borough",
+            "pickup_dow_num",
+            "pickup_hour",
+            "trips",
+            round_half_away(F.col("_revenue"), 0).alias("revenue"),
+            round_half_away(F.col("_best"), 0).alias("best_slot_revenue"),
+            round_half_away(share_pct(F.col("_revenue"), F.col("_best")), 1).alias("pct_of_best"),
+            round_half_away(F.col("_best") - F.col("_revenue"), 0).alias("revenue_gap"),
+        )
+        .orderBy("pickup_location_id", "pickup_dow_num", "pickup_hour")
+    )

@@ -494,3 +494,14 @@ SELECT t.day_type, pickup_hour, CAST(COUNT(*) AS BIGINT) AS trips,
        {_rnd("AVG(CASE WHEN payment_type = 1 THEN tip_amount / NULLIF(fare_amount, 0) * 100.0::DOUBLE END)", 1)}
          AS avg_tip_pct_card
 FROM t JOIN d USING (day_type) GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ZONE_REVENUE_UPSIDE_SQL = f"""WITH {_CTES},
+z AS (SELECT pickup_location_id, pickup_zone, pickup_borough, pickup_dow_num, pickup_hour,
+             COUNT(*) AS trips, {_xsum('total_amount')} AS revenue
+      FROM fact WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+b AS (SELECT *, MAX(revenue) OVER (PARTITION BY pickup_location_id) AS best FROM z)
+SELECT pickup_location_id, pickup_zone, pickup_borough, pickup_dow_num, pickup_hour,
+       CAST(trips AS BIGINT) AS trips, {_rnd('revenue', 0)} AS revenue,
+       {_rnd('best', 0)} AS best_slot_revenue, {_rnd(_pct('revenue', 'best'), 1)} AS pct_of_best,
+       {_rnd('best - revenue', 0)} AS revenue_gap
+FROM b ORDER BY 1, 4, 5"""
