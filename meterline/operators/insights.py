@@ -493,3 +493,31 @@ def zone_revenue_upside(trips: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_location_id", "pickup_dow_num", "pickup_hour")
     )
+
+
+def airport_fee_audit(trips: DataFrame, airport_ids: tuple[int, ...] = AIRPORT_ZONE_IDS) -> DataFrame:
+    """Per airport pickup zone and pickup month: how the airport fee was billed.
+
+    Counts trips charged a positive fee, a zero fee, a negative fee (a
+    refund or correction) and no recorded fee, with the share charged and
+    the fees collected.  A falling share in one month points at a meter
+    or feed problem.  The filter on the pickup id is pushed into the scan.
+    """
+    fee = F.col("airport_fee")
+    return (
+        trips.where(F.col("pickup_location_id").isin(list(airport_ids)))
+        .groupBy("pickup_location_id", "pickup_zone", year_month("pickup_ts").alias("month"))
+        .agg(
+            _trips(),
+            count_where(fee > F.lit(0.0)).alias("charged_trips"),
+            count_where(fee == F.lit(0.0)).alias("zero_fee_trips"),
+            count_where(fee < F.lit(0.0)).alias("negative_fee_trips"),
+            F.count_if(fee.isNull()).alias("missing_fee_trips"),
+            F.coalesce(round_half_away(exact_sum("airport_fee"), 2), F.lit(0.0)).alias("fee_total"),
+        )
+        .withColumn(
+            "pct_charged",
+            round_half_away(share_pct(F.col("charged_trips"), F.col("trips")), 1),
+        )
+        .orderBy("pickup_location_id", "month")
+    )

@@ -505,3 +505,15 @@ SELECT pickup_location_id, pickup_zone, pickup_borough, pickup_dow_num, pickup_h
        {_rnd('best', 0)} AS best_slot_revenue, {_rnd(_pct('revenue', 'best'), 1)} AS pct_of_best,
        {_rnd('best - revenue', 0)} AS revenue_gap
 FROM b ORDER BY 1, 4, 5"""
+
+AIRPORT_FEE_AUDIT_SQL = f"""WITH {_CTES}
+SELECT pickup_location_id, pickup_zone, strftime(pickup_ts, '%Y-%m') AS month,
+       CAST(COUNT(*) AS BIGINT) AS trips,
+       CAST(COUNT(*) FILTER (WHERE airport_fee > 0) AS BIGINT) AS charged_trips,
+       CAST(COUNT(*) FILTER (WHERE airport_fee = 0) AS BIGINT) AS zero_fee_trips,
+       CAST(COUNT(*) FILTER (WHERE airport_fee < 0) AS BIGINT) AS negative_fee_trips,
+       CAST(COUNT(*) FILTER (WHERE airport_fee IS NULL) AS BIGINT) AS missing_fee_trips,
+       coalesce({_rnd(_xsum('airport_fee'), 2)}, 0.0) AS fee_total,
+       {_rnd(_pct('COUNT(*) FILTER (WHERE airport_fee > 0)', 'COUNT(*)'), 1)} AS pct_charged
+FROM fact WHERE pickup_location_id IN (1, 132, 138)
+GROUP BY 1, 2, 3 ORDER BY 1, 3"""

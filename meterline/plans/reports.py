@@ -261,6 +261,10 @@ def zone_revenue_upside(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.zone_revenue_upside(TripInputs(spark, data_dir).trips())
 
 
+def airport_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.airport_fee_audit(TripInputs(spark, data_dir).trips())
+
+
 def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted effects of the card tip percentage model, with held-out quality."""
     from meterline.operators.tip_model import tip_rate_model as fit
