@@ -13,6 +13,7 @@ return the stored result read back.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,22 +109,30 @@ def build_model(
     return spark.createDataFrame([row], MODEL_REPORT_DDL)
 
 
-def publish_reports(spark: SparkSession, model_dir: str, out_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, model_dir: str, out_dir: str,
+                    parallel_reports: int = 4) -> DataFrame:
     """Export the eight dashboard reports of the stored fact as CSV.
 
     Each report is computed from the stored fact (column pruning limits
     each scan to the columns it needs), written as one CSV file in its own
     folder under ``out_dir`` replacing any earlier export, and counted from
     the written file.  Returns one row per report with its row count.
+
+    The reports are independent Spark jobs, so up to ``parallel_reports`` of
+    them are submitted at once from separate threads and share the
+    executors instead of queuing; each write still commits on its own.
     """
     fact = storage.read_trips(spark, f"{model_dir}/trips")
-    counts = []
-    for name, report in rep.DASHBOARD_REPORTS.items():
+
+    def publish(name: str) -> int:
         path = f"{out_dir}/{name}"
-        storage.export_csv(report(fact), path)
-        written = storage.read_csv_report(spark, path, REPORT_SCHEMAS[name]).count()
-        counts.append((name, written))
-    return spark.createDataFrame(counts, "report string, rows bigint")
+        storage.export_csv(rep.DASHBOARD_REPORTS[name](fact), path)
+        return storage.read_csv_report(spark, path, REPORT_SCHEMAS[name]).count()
+
+    names = list(rep.DASHBOARD_REPORTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        written = list(pool.map(publish, names))
+    return spark.createDataFrame(list(zip(names, written)), "report string, rows bigint")
 
 
 # Jobs over a data folder ------------------------------------------------------
