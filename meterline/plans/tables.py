@@ -50,9 +50,14 @@ class TripInputs:
         """Raw trips with duration and speed."""
         return with_motion(self.raw())
 
-    def lookup(self) -> DataFrame:
+    @cached_property
+    def _lookup(self) -> DataFrame:
         return scan_zones(self.spark, self.zone_path)
 
+    def lookup(self) -> DataFrame:
+        """The zone lookup; one scan handle is shared by validation and joins."""
+        return self._lookup
+
     @cached_property
     def _validated_zone_rows(self) -> int:
         return require_valid_lookup(self.lookup())
