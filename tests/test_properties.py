@@ -185,3 +185,17 @@ def test_rejected_value_ranges_match_brute_force(spark, folder):
             hi = sum(1 for x in present if x <= v + 1e-9)
             # Some rank of v lies within 1 / 10000 of q * n (plus one for rounding).
             assert lo - 0.0001 * n - 1 <= q * n <= hi + 0.0001 * n + 1, (key, name, v, lo, hi, n)
+
+
+def test_concurrent_publishing_writes_the_same_files_as_one_at_a_time(spark, small_dir, scratch):
+    inputs = TripInputs(spark, small_dir)
+    jobs.build_model(spark, inputs.raw(), inputs.lookup(), f"{scratch}/model")
+    one = jobs.publish_reports(spark, f"{scratch}/model", f"{scratch}/one", parallel_reports=1)
+    many = jobs.publish_reports(spark, f"{scratch}/model", f"{scratch}/many", parallel_reports=8)
+    assert one.collect() == many.collect()
+    for name in rep.DASHBOARD_REPORTS:
+        texts = []
+        for folder in ("one", "many"):
+            (csv_file,) = glob.glob(os.path.join(scratch, folder, name, "*.csv"))
+            texts.append(open(csv_file).read())
+        assert texts[0] == texts[1], name
