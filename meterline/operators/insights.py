@@ -521,3 +521,68 @@ def airport_fee_audit(trips: DataFrame, airport_ids: tuple[int, ...] = AIRPORT_Z
         )
         .orderBy("pickup_location_id", "month")
     )
+
+
+def dropoff_zone_demand(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, mean fare and distance per dropoff zone name and borough.
+
+    The dropoff-end mirror of the pickup zone report: where trips end is
+    where cabs come free.  Grouping by names merges ids sharing a name and
+    borough; unmatched dropoffs form one NULL group.
+    """
+    return (
+        trips.groupBy("dropoff_zone", "dropoff_borough")
+        .agg(
+            _trips(),
+            round_half_away(exact_sum("total_amount"), 0).alias("revenue"),
+            round_half_away(exact_avg("fare_amount"), 2).alias("avg_fare"),
+            round_half_away(exact_avg("trip_distance"), 2).alias("avg_distance_mi"),
+        )
+        .orderBy(
+            F.desc("trips"), F.asc_nulls_last("dropoff_zone"), F.asc_nulls_last("dropoff_borough")
+        )
+    )
+
+
+# Trip length classes of the borough mix: short hops, mid-range and long hauls,
+# each from its lower bound (inclusive) to the next class's bound (exclusive).
+TRIP_LENGTH_CLASSES: tuple[tuple[str, float, float | None], ...] = (
+    ("0-2", 0.0, 2.0),
+    ("2-10", 2.0, 10.0),
+    ("10+", 10.0, None),
+)
+
+
+def trip_length_mix_by_borough(trips: DataFrame) -> DataFrame:
+    """Per pickup borough and trip length class: trips, share of the borough, fares.
+
+    Trips are aggregated per borough and class first (at most three rows per
+    borough), and the borough total is a window over those few rows.
+    NULL boroughs form their own group.
+    """
+    labels = [c[0] for c in TRIP_LENGTH_CLASSES]
+    length_class = None
+    for label, lo, hi in TRIP_LENGTH_CLASSES:
+        cond = F.col("trip_distance") >= F.lit(lo)
+        if hi is not None:
+            cond = cond & (F.col("trip_distance") < F.lit(hi))
+        length_class = (F.when if length_class is None else length_class.when)(cond, F.lit(label))
+    grouped = (
+        trips.withColumn("length_class", length_class)
+        .groupBy("pickup_borough", "length_class")
+        .agg(
+            _trips(),
+            exact_avg("fare_amount").alias("_fare"),
+            exact_avg("total_amount").alias("_total"),
+        )
+    )
+    borough_trips = F.sum("trips").over(Window.partitionBy("pickup_borough"))
+    class_order = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("length_class"))
+    return grouped.select(
+        "pickup_borough",
+        "length_class",
+        "trips",
+        round_half_away(share_pct(F.col("trips"), borough_trips), 1).alias("pct_of_borough_trips"),
+        round_half_away("_fare", 2).alias("avg_fare"),
+        round_half_away("_total", 2).alias("avg_total"),
+    ).orderBy(F.asc_nulls_last("pickup_borough"), class_order)

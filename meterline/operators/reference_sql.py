@@ -517,3 +517,25 @@ SELECT pickup_location_id, pickup_zone, strftime(pickup_ts, '%Y-%m') AS month,
        {_rnd(_pct('COUNT(*) FILTER (WHERE airport_fee > 0)', 'COUNT(*)'), 1)} AS pct_charged
 FROM fact WHERE pickup_location_id IN (1, 132, 138)
 GROUP BY 1, 2, 3 ORDER BY 1, 3"""
+
+DROPOFF_ZONE_DEMAND_SQL = f"""WITH {_CTES}
+SELECT dropoff_zone, dropoff_borough, CAST(COUNT(*) AS BIGINT) AS trips,
+       {_rnd(_xsum('total_amount'), 0)} AS revenue,
+       {_rnd(_xavg('fare_amount'), 2)} AS avg_fare,
+       {_rnd(_xavg('trip_distance'), 2)} AS avg_distance_mi
+FROM fact GROUP BY 1, 2 ORDER BY trips DESC, 1 NULLS LAST, 2 NULLS LAST"""
+
+TRIP_LENGTH_MIX_BY_BOROUGH_SQL = f"""WITH {_CTES},
+c AS (SELECT *, CASE WHEN trip_distance >= 0 AND trip_distance < 2 THEN '0-2'
+                     WHEN trip_distance >= 2 AND trip_distance < 10 THEN '2-10'
+                     WHEN trip_distance >= 10 THEN '10+' END AS length_class
+      FROM fact),
+g AS (SELECT pickup_borough, length_class, COUNT(*) AS trips,
+             {_xavg('fare_amount')} AS fare, {_xavg('total_amount')} AS total
+      FROM c GROUP BY 1, 2)
+SELECT pickup_borough, length_class, CAST(trips AS BIGINT) AS trips,
+       {_rnd(_pct('trips', 'SUM(trips) OVER (PARTITION BY pickup_borough)'), 1)} AS pct_of_borough_trips,
+       {_rnd('fare', 2)} AS avg_fare, {_rnd('total', 2)} AS avg_total
+FROM g
+ORDER BY pickup_borough NULLS LAST,
+         CASE length_class WHEN '0-2' THEN 1 WHEN '2-10' THEN 2 WHEN '10+' THEN 3 END"""

@@ -265,6 +265,14 @@ def airport_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.airport_fee_audit(TripInputs(spark, data_dir).trips())
 
 
+def dropoff_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.dropoff_zone_demand(TripInputs(spark, data_dir).trips())
+
+
+def trip_length_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.trip_length_mix_by_borough(TripInputs(spark, data_dir).trips())
+
+
 def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted effects of the card tip percentage model, with held-out quality."""
     from meterline.operators.tip_model import tip_rate_model as fit

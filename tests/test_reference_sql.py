@@ -63,6 +63,8 @@ CASES = {
     "weekday_weekend_hourly": (reports.weekday_weekend_hourly, sql.WEEKDAY_WEEKEND_HOURLY_SQL, 2),
     "zone_revenue_upside": (reports.zone_revenue_upside, sql.ZONE_REVENUE_UPSIDE_SQL, 1),
     "airport_fee_audit": (reports.airport_fee_audit, sql.AIRPORT_FEE_AUDIT_SQL, 3),
+    "dropoff_zone_demand": (reports.dropoff_zone_demand, sql.DROPOFF_ZONE_DEMAND_SQL, 3),
+    "trip_length_mix_by_borough": (reports.trip_length_mix_by_borough, sql.TRIP_LENGTH_MIX_BY_BOROUGH_SQL, 2),
     "quarantine_rejected_trips": (jobs.quarantine_rejected_trips, sql.QUARANTINE_REJECTED_TRIPS_SQL, 0),
     "zone_lookup_dimension": (jobs.zone_lookup_dimension, sql.ZONE_LOOKUP_DIMENSION_SQL, 0),
     "build_trip_model": (jobs.build_trip_model, sql.BUILD_TRIP_MODEL_SQL, 0),
