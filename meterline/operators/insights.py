@@ -316,9 +316,10 @@ TIP_DISTANCE_BANDS: tuple[tuple[str, float, float | None], ...] = (
 )
 
 
-def distance_band(dist):
+def distance_band(dist, bands: tuple[tuple[str, float, float | None], ...] = TIP_DISTANCE_BANDS):
+    """Label of the band holding ``dist``: lower bound inclusive, upper exclusive."""
     expr = None
-    for label, lo, hi in TIP_DISTANCE_BANDS:
+    for label, lo, hi in bands:
         cond = dist >= F.lit(lo)
         if hi is not None:
             cond = cond & (dist < F.lit(hi))
@@ -561,14 +562,8 @@ def trip_length_mix_by_borough(trips: DataFrame) -> DataFrame:
     NULL boroughs form their own group.
     """
     labels = [c[0] for c in TRIP_LENGTH_CLASSES]
-    length_class = None
-    for label, lo, hi in TRIP_LENGTH_CLASSES:
-        cond = F.col("trip_distance") >= F.lit(lo)
-        if hi is not None:
-            cond = cond & (F.col("trip_distance") < F.lit(hi))
-        length_class = (F.when if length_class is None else length_class.when)(cond, F.lit(label))
     grouped = (
-        trips.withColumn("length_class", length_class)
+        trips.withColumn("length_class", distance_band(F.col("trip_distance"), TRIP_LENGTH_CLASSES))
         .groupBy("pickup_borough", "length_class")
         .agg(
             _trips(),
