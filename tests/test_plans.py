@@ -43,3 +43,22 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
 def test_report_aggregates_combine_before_the_shuffle(spark, small_dir):
     plan = _plan(reports.by_borough(spark, small_dir))
     assert "partial_" in plan
+
+
+def test_airport_fee_audit_filters_pickups_in_the_scan(spark, small_dir):
+    plan = _plan(reports.airport_fee_audit(spark, small_dir))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) >= 2
+    for line in pushed:
+        if "PULocationID" in line:
+            assert "In(PULocationID, [1,132,138])" in line
+
+
+def test_rejected_value_ranges_reads_only_tested_columns_and_combines_early(spark, small_dir):
+    plan = _plan(reports.rejected_value_ranges(spark, small_dir))
+    for line in plan.splitlines():
+        if line.startswith("ReadSchema") and "tpep_pickup_datetime" in line:
+            for unused in ("tip_amount", "payment_type", "PULocationID", "passenger_count"):
+                assert unused not in line
+    assert "partial_percentile_approx" in plan
+    assert "Window" not in plan and "SortAggregate" not in plan
