@@ -21,9 +21,13 @@ from tests.oracle import compare, duckdb_rows
 from tests.test_reference_sql import CASES
 
 
-def test_fare_quantiles_lie_within_one_percent_of_rank(spark, small_dir):
-    got = {r["pickup_borough"]: r for r in reports.fare_quantiles_by_borough(spark, small_dir).collect()}
-    _, fares = duckdb_rows(small_dir, f"WITH {sql._CTES} SELECT pickup_borough, fare_amount FROM fact")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fare_quantiles_lie_within_one_percent_of_rank(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    got = {r["pickup_borough"]: r for r in reports.fare_quantiles_by_borough(spark, data_dir).collect()}
+    _, fares = duckdb_rows(data_dir, f"WITH {sql._CTES} SELECT pickup_borough, fare_amount FROM fact")
     by_group: dict = {}
     for b, f in fares:
         by_group.setdefault(b, []).append(f)
