@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text import checkpointed, join_by_document, let, sized_broadcast, window_hashes, words
+from meterline.llm.text import checkpointed, join_by_document, joined_hashes, sized_broadcast, words
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.8
@@ -29,10 +29,14 @@ MIN_CONTAINED = 0.8
 PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 
-def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """The distinct hashes of a text's word shingles."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), PUNCTUATION, "")
-    return F.array_distinct(let(words(plain), lambda w: window_hashes(w, width)))
+def with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Add ``shingles``: the distinct hashes of the text's word shingles."""
+    plain = F.regexp_replace(F.lower(F.coalesce(F.col("text"), F.lit(""))), PUNCTUATION, "")
+    return (
+        texts.withColumn("_hashes", F.transform(words(plain), lambda w: F.xxhash64(w)))
+        .withColumn("shingles", F.array_distinct(joined_hashes(F.col("_hashes"), width)))
+        .drop("_hashes")
+    )
 
 
 def item_sketches(items: DataFrame, min_contained: float, width: int) -> DataFrame:
@@ -41,7 +45,8 @@ def item_sketches(items: DataFrame, min_contained: float, width: int) -> DataFra
     Partitions hold items of up to 1, 2, 4, 8, ... shingles.
     """
     sized = (
-        items.select("item_id", F.sort_array(shingles(F.col("text"), width)).alias("shingles"))
+        with_shingles(items.select("item_id", "text"), width)
+        .select("item_id", F.sort_array("shingles").alias("shingles"))
         .distinct()
         .withColumn("n_shingles", F.size("shingles"))
         .where("n_shingles > 0")
@@ -64,9 +69,12 @@ def find_items(
     sketch = sized_broadcast(checkpointed(known.select("item_id", F.explode("sketch").alias("hash"))))
     highest = known.agg(F.max(F.element_at("sketch", -1))).first()[0]
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    low = F.filter(shingles(F.col("text"), width), lambda h: h <= F.lit(highest).cast("long"))
+    # Outer explodes: for inner ones Spark infers a filter on the array's size
+    # and computes the shingles once more for it, for every word.
+    low = F.filter("shingles", lambda h: h <= F.lit(highest).cast("long"))
     candidates = checkpointed(
-        docs.select(*key, F.explode(low).alias("hash"))
+        with_shingles(docs.select(*key, "text"), width)
+        .select("doc_id", "text_hash", F.explode_outer(low).alias("hash"))
         .join(sketch, "hash")
         .select("doc_id", "text_hash", "item_id")
         .distinct()
@@ -75,7 +83,8 @@ def find_items(
     suspects = join_by_document(docs.select("doc_id", "text"), suspected, "left_semi").distinct()
     every = sized_broadcast(checkpointed(known.select("item_id", "n_shingles", F.explode("shingles").alias("hash"))))
     return (
-        suspects.select(*key, F.explode(shingles(F.col("text"), width)).alias("hash"))
+        with_shingles(suspects.select(*key, "text"), width)
+        .select("doc_id", "text_hash", F.explode_outer("shingles").alias("hash"))
         .join(every, "hash")
         .groupBy("doc_id", "text_hash", "item_id", "n_shingles")
         .agg(F.count(F.lit(1)).alias("n_shared"))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text import checkpointed, let, sized_broadcast, window_hashes, words
+from meterline.llm.text import checkpointed, join_by_document, joined_hashes, let, sized_broadcast, words
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -50,11 +50,11 @@ class QualityLimits:
 RATIOS = tuple(name for name, _ in QualityLimits().least_margin)
 
 
-def repeated_words(tokens: Column) -> Column:
-    """How many words lie in a 5-word window that occurs twice or more in ``tokens``.
+def covered_words(hashes: Column) -> Column:
+    """How many words lie in a 5-word window whose hash occurs twice or more in ``hashes``.
 
-    ``tokens`` must be a bound lambda argument.  The windows' hashes are
-    sorted, so equal ones become neighbours, whatever the text's length.
+    The windows' hashes are sorted, so equal ones become neighbours, whatever
+    the text's length.
     """
 
     def covered(order: Column) -> Column:
@@ -66,57 +66,49 @@ def repeated_words(tokens: Column) -> Column:
         starts = F.transform(F.filter(order, lambda _, i: same(i)), lambda w: w["at"])
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW - 1)))))
 
-    def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
-            let(F.sort_array(placed), covered)
-        )
+    placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(F.sort_array(placed), covered))
 
-    return let(window_hashes(tokens, WINDOW), count).cast("long")
 
+def measured(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """``docs`` with a struct ``quality``: base counts, ratios and whether a fixed minimum fails.
 
-def text_counts(text: Column) -> Column:
-    """A struct of the base counts of one text."""
-    text = F.coalesce(text, F.lit(""))
+    Each step is a column of its own: what several later columns use is then
+    computed once per row, in generated code.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\x0B\f\r]"))
-    return let(
-        words(text),
-        lambda w: let(
-            filled,
-            lambda lines: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-                repeated_words(w).alias("n_repeat_words"),
-                F.size(lines).cast("long").alias("n_lines"),
-                F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            ),
-        ),
+    steps = (
+        docs.withColumns({"_words": words(text), "_lines": filled})
+        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+        .withColumn("_windows", joined_hashes(F.col("_hashes"), WINDOW))
     )
-
-
-def with_counts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Add ``_q``: the base counts, the ratios and whether a fixed minimum fails."""
-    counted = docs.withColumn("_c", F.explode(F.array(text_counts(F.col("text")))))
+    counts = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": covered_words(F.col("_windows")),
+        "n_lines": F.size("_lines"),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+    }
+    counted = steps.withColumn("_c", F.struct(*[n.cast("long").alias(name) for name, n in counts.items()]))
     c = F.col("_c")
 
     def ratio(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(c[part].cast("double"), c[whole]), F.lit(0.0))
 
     failed = (c["n_words"] < limits.min_words) | (100 * c["n_repeat_words"] > limits.max_repeat_pct * c["n_words"])
-    return counted.withColumn(
-        "_q",
-        F.struct(
-            "_c.*",
-            failed.alias("base_failed"),
-            ratio("n_symbols", "word_chars").alias("symbols_per_char"),
-            ratio("n_capitals", "word_chars").alias("capitals_per_char"),
-            ratio("n_dup_lines", "n_lines").alias("repeated_lines_per_line"),
-            ratio("n_repeat_words", "n_words").alias("repeats_per_word"),
-            ratio("word_chars", "n_words").alias("chars_per_word"),
-        ),
-    ).drop("_c")
+    quality = F.struct(
+        "_c.*",
+        failed.alias("base_failed"),
+        ratio("n_symbols", "word_chars").alias("symbols_per_char"),
+        ratio("n_capitals", "word_chars").alias("capitals_per_char"),
+        ratio("n_dup_lines", "n_lines").alias("repeated_lines_per_line"),
+        ratio("n_repeat_words", "n_words").alias("repeats_per_word"),
+        ratio("word_chars", "n_words").alias("chars_per_word"),
+    )
+    return counted.select(*docs.columns, quality.alias("quality"))
 
 
 def adaptive_limits(counted: DataFrame, limits: QualityLimits) -> DataFrame:
@@ -157,21 +149,28 @@ def adaptive_limits(counted: DataFrame, limits: QualityLimits) -> DataFrame:
 def assess(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """``docs`` with a struct column ``quality``: counts, ratios, ``base_failed`` and ``kept``.
 
-    ``docs`` needs columns text, lang and source; all its columns and rows
-    stay, repeated rows included.  An existing column ``quality`` is replaced.
+    ``docs`` needs columns text, lang and source; all its rows stay, repeated
+    rows included, and all its columns but the text.  An existing column
+    ``quality`` is replaced.
     """
-    docs = docs.drop("quality")
-    counted = with_counts(docs, limits)
-    found = checkpointed(adaptive_limits(counted.select("lang", "source", "_q.*").select("lang", "source", *RATIOS), limits))
+    counted = checkpointed(measured(docs.drop("quality"), limits).drop("text"))
+    found = checkpointed(adaptive_limits(counted.select("lang", "source", "quality.*"), limits))
     bounds = found.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*found.columns[2:]).alias("_bounds")
     )
-    joined = counted.join(
-        sized_broadcast(bounds),
-        F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
-        "left",
-    )
-    kept = ~F.col("_q.base_failed")
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    kept = ~F.col("quality.base_failed")
     for name in RATIOS:
-        kept &= F.col("_q")[name].between(F.col("_bounds")[f"least_{name}"], F.col("_bounds")[f"most_{name}"])
-    return joined.withColumn("quality", F.struct("_q.*", kept.alias("kept"))).select(*docs.columns, "quality")
+        kept &= F.col("quality")[name].between(F.col("_bounds")[f"least_{name}"], F.col("_bounds")[f"most_{name}"])
+    return (
+        counted.join(sized_broadcast(bounds), same, "left")
+        .withColumn("quality", F.struct("quality.*", kept.alias("kept")))
+        .select(*counted.columns)
+    )
+
+
+def drop_rejected(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The documents that pass, unchanged.  Rejected ones are joined out by id and text."""
+    keyed = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_hash"))
+    rejected = assess(keyed, limits).where("NOT quality.kept").select("doc_id", "text_hash", "lang", "source").distinct()
+    return join_by_document(docs, rejected, "left_anti", "lang", "source")

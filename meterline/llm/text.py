@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.sources.storage import checkpoint_root
+from meterline.sources.storage import run_folder
 
 # Small tables are joined by broadcast up to this many rows, after a count.
 MAX_BROADCAST_ROWS = 100_000
@@ -36,27 +36,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def window_hashes(tokens: Column, width: int) -> Column:
-    """A 64-bit hash of each run of ``width`` words; empty when there are fewer.
+def joined_hashes(hashes: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` elements of ``hashes``; empty when there are fewer.
 
-    ``tokens`` must be a bound lambda argument or a stored column (see :func:`let`).
+    ``hashes`` must be a stored column or a bound lambda argument (see :func:`let`).
     """
-
-    def joined(hashes: Column) -> Column:
-        runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, width)]))
-        return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (width - 1), F.lit(0)))
-
-    return let(F.transform(tokens, lambda w: F.xxhash64(w)), joined)
+    runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, width)]))
+    return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (width - 1), F.lit(0)))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored in the cluster's shared checkpoint folder and read from there.
+    """``df`` written to the cluster's shared checkpoint folder and read from there.
 
     Lost executors then cost no recomputation, and later steps don't repeat
     the work behind ``df``.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = run_folder(df.sparkSession, "texts")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sized_broadcast(stored: DataFrame) -> DataFrame:
@@ -64,17 +61,20 @@ def sized_broadcast(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def join_by_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def join_by_document(docs: DataFrame, found: DataFrame, how: str, *more: str) -> DataFrame:
     """Join ``found`` to the documents it was found in.
 
-    ``found`` has the columns doc_id and text_hash (``xxhash64`` of the text).
-    Both make the key, so documents that share an id stay apart, repeated rows
-    get the same, and a NULL id is a value like any other.
+    ``found`` has the columns doc_id and text_hash (``xxhash64`` of the text),
+    and those named in ``more``.  Together they make the key, so documents
+    that share an id stay apart, repeated rows get the same, and a NULL is a
+    value like any other.
     """
-    found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
-    same = (F.xxhash64("text") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    joined = docs.join(found, same, how)
-    return joined.drop("_doc_id", "_text_hash")
+    keys = ("doc_id", *more)
+    found = found.withColumnsRenamed({name: f"_{name}" for name in ("text_hash", *keys)})
+    same = F.xxhash64("text") == F.col("_text_hash")
+    for name in keys:
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return docs.join(found, same, how).drop("_text_hash", *[f"_{name}" for name in keys])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
