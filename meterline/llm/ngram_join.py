@@ -11,7 +11,8 @@ fragments.  Every document's set is cut at the same places.
 
 Equal sets are joined before anything else.  Large groups of near copies are
 not compared pair by pair: first every set meets one pivot of each rare n-gram
-it has, and afterwards only sets that are not yet connected are compared.
+it has, the set with the fewest n-grams of its own; afterwards only sets that
+are not yet connected are compared.
 
 Letters A-Z are lower-cased.  A text with fewer words than an n-gram counts
 as one n-gram; texts without words (NULL included) are linked with nothing.
@@ -111,13 +112,13 @@ def _prefixes(signatures: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether two sets can still share enough after the places of a shared n-gram (columns of aliases x and y)."""
-    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    """Whether two sets can share enough, given what each can't share with the other (columns of aliases x and y)."""
+    most = F.least(F.col("x.n") - F.col("x.alone"), F.col("y.n") - F.col("y.alone"))
     return (100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sets of ``wanted`` (text_hash, set), cut into fragments: set, fragment and its n-grams."""
+    """The sets of ``wanted`` (text_hash, set), one array of n-grams per fragment: set and fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,26 +127,39 @@ def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 owner = np.repeat(np.arange(part.num_rows), np.diff(starts))
                 place = owner * FRAGMENTS + (grams >> np.uint64(62)).astype(np.int64)
                 at = np.searchsorted(place, np.arange(part.num_rows * FRAGMENTS + 1)).astype(np.int32)
-                keys = np.repeat(np.asarray(part.column("set")), FRAGMENTS)
-                fragment = np.tile(np.arange(FRAGMENTS, dtype=np.int32), part.num_rows)
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(grams.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(fragment), lists], names=["set", "fragment", "grams"])
+                every = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * FRAGMENTS)
+                columns = [part.column("set"), pa.ListArray.from_arrays(every, lists)]
+                yield pa.RecordBatch.from_arrays(columns, names=["set", "fragments"])
 
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized_broadcast(wanted), "text_hash")
-    found = texts.select("text", "set").mapInArrow(cut, "set long, fragment int, grams array<long>")
-    return found.dropDuplicates(["set", "fragment"])
+    found = texts.select("text", "set").mapInArrow(cut, "set long, fragments array<array<long>>")
+    return found.dropDuplicates(["set"])
+
+
+def _with_alone(rows: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Add ``alone``: how many n-grams of a set no partner can have; sets with too many go.
+
+    These are n-grams that only this set has, or those that stand before the
+    first shared one in its order.
+    """
+    owners = fragments.select("set", F.explode_outer(F.flatten("fragments")).alias("gram")).groupBy("gram")
+    single = owners.agg(F.count(F.lit(1)).alias("sets"), F.min("set").alias("set")).where("sets = 1")
+    counts = single.groupBy("set").agg(F.count(F.lit(1)).alias("own"))
+    alone = F.greatest("place", F.coalesce("own", F.lit(0)))
+    found = rows.join(counts, "set", "left").select("gram", "set", "n", alone.alias("alone"))
+    return found.where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, with sizes n_a and n_b) whose overlaps, summed over the fragments, are large enough."""
-    of_a = fragments.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    of_b = fragments.select(F.col("set").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    shared = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
+    of_a = fragments.select(F.col("set").alias("a"), F.col("fragments").alias("in_a"))
+    of_b = fragments.select(F.col("set").alias("b"), F.col("fragments").alias("in_b"))
+    shared = sum(F.size(F.array_intersect(F.get("in_a", F.lit(i)), F.get("in_b", F.lit(i)))) for i in range(FRAGMENTS))
     return (
         pairs.join(of_a, "a")
-        .join(of_b, ["b", "fragment"])
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(shared.alias("shared"))
+        .join(of_b, "b")
+        .select("a", "b", "n_a", "n_b", shared.alias("shared"))
         .where((100 + percent) * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b")))
         .select("a", "b", "shared")
     )
@@ -157,15 +171,16 @@ def linked_sets(docs: DataFrame, signatures: DataFrame, width: int, percent: int
     found = rows.select("set").distinct()
     wanted = signatures.join(found, "set").groupBy("set").agg(F.min("text_hash").alias("text_hash"))
     fragments = checkpointed(_fragments(docs, checkpointed(wanted), width))
+    rows = checkpointed(_with_alone(rows, fragments, percent))
     columns = [F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")]
 
-    pivots = rows.groupBy("gram").agg(F.min(F.struct("place", "set", "n")).alias("p")).select("gram", "p.*")
+    pivots = rows.groupBy("gram").agg(F.min(F.struct("alone", "set", "n")).alias("p")).select("gram", "p.*")
     near = rows.alias("x").join(pivots.alias("y"), "gram").where((F.col("x.set") != F.col("y.set")) & _may_link(percent))
     first = checkpointed(_links(near.select(*columns).distinct(), fragments, percent))
     known = checkpointed(components(first))
 
     own = F.coalesce("component", "set").alias("component")
-    placed = rows.join(known.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", "place", own)
+    placed = rows.join(known.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", "alone", own)
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = checkpointed(placed.join(open_grams.where("low <> high").select("gram"), "gram"))
     apart = (F.col("x.set") < F.col("y.set")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent)
