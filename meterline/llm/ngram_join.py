@@ -35,6 +35,10 @@ WORDS = 3
 MIN_PERCENT = 90
 # The order is cut by the two highest bits of an n-gram's hash.
 FRAGMENTS = 4
+# Every set has a bit vector of as many 64-bit words: a bit is set where an odd
+# number of n-grams fall on it.  Bits in which two sets differ stand for
+# n-grams that only one of them has.
+PARITY_WORDS = 8
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -113,12 +117,15 @@ def _prefixes(signatures: DataFrame, percent: int) -> DataFrame:
 
 def _may_link(percent: int) -> Column:
     """Whether two sets can share enough, given what each can't share with the other (columns of aliases x and y)."""
+    both = F.col("x.n") + F.col("y.n")
     most = F.least(F.col("x.n") - F.col("x.alone"), F.col("y.n") - F.col("y.alone"))
-    return (100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))
+    words = [(F.get("x.parity", F.lit(i)), F.get("y.parity", F.lit(i))) for i in range(PARITY_WORDS)]
+    differ = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words)
+    return ((100 + percent) * most >= percent * both) & ((100 + percent) * differ <= (100 - percent) * both)
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sets of ``wanted`` (text_hash, set), one array of n-grams per fragment: set and fragments."""
+    """The sets of ``wanted`` (text_hash, set), one array of n-grams per fragment: set, parity and fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,16 +136,21 @@ def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 at = np.searchsorted(place, np.arange(part.num_rows * FRAGMENTS + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(grams.view(np.int64)))
                 every = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * FRAGMENTS)
-                columns = [part.column("set"), pa.ListArray.from_arrays(every, lists)]
-                yield pa.RecordBatch.from_arrays(columns, names=["set", "fragments"])
+                size = PARITY_WORDS * 64
+                on_bit = np.bincount(owner * size + (grams % np.uint64(size)).astype(np.int64), minlength=part.num_rows * size)
+                parity = np.packbits((on_bit & 1).astype(bool), bitorder="little").view(np.int64)
+                words = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * PARITY_WORDS)
+                columns = [part.column("set"), pa.ListArray.from_arrays(words, pa.array(parity))]
+                columns.append(pa.ListArray.from_arrays(every, lists))
+                yield pa.RecordBatch.from_arrays(columns, names=["set", "parity", "fragments"])
 
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized_broadcast(wanted), "text_hash")
-    found = texts.select("text", "set").mapInArrow(cut, "set long, fragments array<array<long>>")
+    found = texts.select("text", "set").mapInArrow(cut, "set long, parity array<long>, fragments array<array<long>>")
     return found.dropDuplicates(["set"])
 
 
 def _with_alone(rows: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Add ``alone``: how many n-grams of a set no partner can have; sets with too many go.
+    """Add ``parity`` and ``alone``: how many n-grams of a set no partner can have; sets with too many go.
 
     These are n-grams that only this set has, or those that stand before the
     first shared one in its order.
@@ -148,7 +160,8 @@ def _with_alone(rows: DataFrame, fragments: DataFrame, percent: int) -> DataFram
     counts = single.groupBy("set").agg(F.count(F.lit(1)).alias("own"))
     alone = F.greatest("place", F.coalesce("own", F.lit(0)))
     found = rows.join(counts, "set", "left").select("gram", "set", "n", alone.alias("alone"))
-    return found.where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
+    found = found.where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
+    return found.join(fragments.select("set", "parity"), "set")
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -174,13 +187,13 @@ def linked_sets(docs: DataFrame, signatures: DataFrame, width: int, percent: int
     rows = checkpointed(_with_alone(rows, fragments, percent))
     columns = [F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")]
 
-    pivots = rows.groupBy("gram").agg(F.min(F.struct("alone", "set", "n")).alias("p")).select("gram", "p.*")
+    pivots = rows.groupBy("gram").agg(F.min(F.struct("alone", "set", "n", "parity")).alias("p")).select("gram", "p.*")
     near = rows.alias("x").join(pivots.alias("y"), "gram").where((F.col("x.set") != F.col("y.set")) & _may_link(percent))
     first = checkpointed(_links(near.select(*columns).distinct(), fragments, percent))
     known = checkpointed(components(first))
 
     own = F.coalesce("component", "set").alias("component")
-    placed = rows.join(known.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", "alone", own)
+    placed = rows.join(known.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", "alone", "parity", own)
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = checkpointed(placed.join(open_grams.where("low <> high").select("gram"), "gram"))
     apart = (F.col("x.set") < F.col("y.set")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent)
