@@ -5,8 +5,8 @@ mixture of good and bad.  The share of good ones is estimated first: where the
 scores of a first model are highest, unlabelled text is as dense as its good
 part, which bounds that share.  The final model then minimises the unbiased
 risk of the positive and the unlabelled documents.  Its part for bad documents
-can't truly be negative; when it would become so, learning stops, since more
-would only fit noise.
+can't truly be negative; a step that makes it so is shortened until it doesn't,
+and learning stops there, since more would only fit noise.
 
 The features are shares and counts of the text alone, from all of it.  Both
 models are linear in them and fitted by Newton steps; every step sums over all
@@ -56,7 +56,7 @@ class Fit:
 
     steps: int = 12
     ridge: float = 1e-3
-    least_tail: float = 0.2
+    least_tail: float = 0.5
 
 
 def _text_features(texts: pa.Array) -> np.ndarray:
@@ -129,6 +129,7 @@ def _fitted(rows: DataFrame, prior: float | None, fit: Fit) -> np.ndarray:
     weights = np.zeros(d)
     held = np.eye(d) * fit.ridge
     held[-1, -1] = fit.ridge / 100
+    before, shortened = weights, False
     for _ in range(fit.steps):
         sums = _sums(rows, weights)
         n, n_good, risk, risk_good = sums["counts"]
@@ -136,14 +137,17 @@ def _fitted(rows: DataFrame, prior: float | None, fit: Fit) -> np.ndarray:
             return weights
         share = 0.5 if prior is None else prior
         if prior is not None and risk / n < prior * risk_good / n_good:
-            return before  # the bad documents' risk would be negative
+            weights, shortened = (before + weights) / 2, True  # the bad documents' risk is negative
+            continue
+        if shortened:
+            return weights
         step = np.linalg.solve(
             sums["curve"] / n + held, share * sums["x_good"] / n_good - sums["p_all"] / n - held @ weights
         )
         before, weights = weights, weights + step * min(1, 4 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-3:
             break
-    return weights
+    return before if shortened else weights
 
 
 def _score(weights: np.ndarray) -> Column:
@@ -161,10 +165,10 @@ def good_share(rows: DataFrame, weights: np.ndarray, least_tail: float) -> float
     """
     bins = rows.select("good", F.floor(_score(weights) * 1000).alias("bin"))
     counts = bins.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).collect()
+    if not any(r.good for r in counts):
+        return 0.5
     table = np.array(sorted(((r.bin, r.n, r.good) for r in counts), reverse=True), float)
     n, good = np.cumsum(table[:, 1]), np.cumsum(table[:, 2])
-    if not good[-1]:
-        return 0.5
     tail = good / good[-1]
     bound = (n / n[-1] + 1 / np.sqrt(n[-1])) / np.maximum(tail, 1e-9)
     return float(np.clip(bound[tail >= least_tail].min(), 0.05, 0.99))

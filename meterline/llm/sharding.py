@@ -11,7 +11,7 @@ placed by one lookup.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +25,21 @@ def _is_prime(n: int) -> bool:
     return n > 1 and all(n % d for d in range(2, int(n**0.5) + 1))
 
 
+def _preferences(name: str, slots: int) -> Iterator[int]:
+    """All slots in the order in which the shard of this name prefers them."""
+    digest = hashlib.sha256(name.encode()).digest()
+    start = int.from_bytes(digest[:8], "big") % slots
+    step = int.from_bytes(digest[8:16], "big") % max(slots - 1, 1) + 1
+    return ((start + k * step) % slots for k in range(slots))
+
+
 def slot_owners(shards: Sequence[str], slots: int = TABLE_SLOTS) -> list[int]:
     """For each slot, the position in ``shards`` of the shard that claimed it."""
     if not shards or len(set(shards)) != len(shards):
         raise ValueError("shards must be distinct names, at least one")
     if not _is_prime(slots) or slots < len(shards):
         raise ValueError("slots must be a prime number no smaller than the number of shards")
-    orders = []
-    for name in shards:
-        digest = hashlib.sha256(name.encode()).digest()
-        start = int.from_bytes(digest[:8], "big") % slots
-        step = int.from_bytes(digest[8:16], "big") % (slots - 1) + 1
-        orders.append((start + k * step) % slots for k in range(slots))
+    orders = [_preferences(name, slots) for name in shards]
     owners = [-1] * slots
     free = slots
     while free:
