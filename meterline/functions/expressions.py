@@ -9,11 +9,9 @@ Exactness
 Reports round sums and means of money, distances and stored minutes.  A sum
 of doubles depends on the order of addition, which on a cluster depends on
 partitioning, so a mean that lands on a rounding tie could flip between runs.
-``exact_sum`` and ``exact_avg`` therefore add the stored double values
-exactly (each double read as its shortest decimal form), which is
-order-independent, and convert back to double only at the end.  Whole-cent
-values, nearly all money and distances, are added as long cent counts at
-close to the speed of a double sum; other values go through a wide decimal.
+``exact_sum`` and ``exact_avg`` therefore split every stored double into whole
+numbers of fixed size, which add up without error in any order, and round
+once at the end.
 """
 
 from __future__ import annotations
@@ -21,14 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of the exact sum of values that are not whole cents: 20
-# integer and 18 fractional digits, wide enough that no finite stored amount
-# below 10^20 overflows.
-EXACT_DECIMAL = "decimal(38,18)"
+# Doubles are cut into parts of so many bits: 2^40 rows can't overflow a long.
+PART_BITS = 22
+PART = 1 << PART_BITS
 
-# Values below this magnitude are checked for being whole cents; their cent
-# counts stay exact in a long.
-_CENT_LIMIT = 1e13
+# Larger values, infinities and NaN don't fit the parts and are added as doubles.
+LARGEST_SPLIT = 2.0**84
 
 
 def _col(c: Column | str) -> Column:
@@ -51,43 +47,40 @@ def round_half_away(c: Column | str, places: int = 0) -> Column:
     return F.round(c.cast("double") * F.lit(factor), 0) / F.lit(factor)
 
 
-def _cent_parts(c: Column) -> tuple[Column, Column]:
-    """Split a double into (whole cents as long, other value as decimal).
-
-    A stored double ``x`` is a whole number of cents exactly when
-    ``rint(x * 100) / 100 == x``: division is correctly rounded, so this
-    holds for the double nearest to every ``k / 100`` and for nothing else.
-    Such values are summed as longs, which is exact and as fast as a double
-    sum; the rest go through a wide decimal.
-    """
-    cents = F.rint(c * F.lit(100.0))
-    whole = (cents / F.lit(100.0) == c) & (F.abs(c) < F.lit(_CENT_LIMIT))
-    return (
-        F.when(whole, cents.cast("long")),
-        F.when(~whole, c.cast(EXACT_DECIMAL)),
-    )
-
-
-def exact_decimal_sum(c: Column) -> Column:
-    """Exact sum of doubles as a decimal; NULL when all values are NULL."""
-    cents, rest = _cent_parts(c)
-    cent_sum = F.sum(cents)
-    rest_sum = F.sum(rest)
-    total = F.coalesce(cent_sum.cast("decimal(38,0)") / F.lit(100), F.lit(0)).cast(EXACT_DECIMAL) + F.coalesce(
-        rest_sum, F.lit(0).cast(EXACT_DECIMAL)
-    )
-    return F.when(cent_sum.isNull() & rest_sum.isNull(), F.lit(None)).otherwise(total)
+def _exact_parts(c: Column) -> tuple[Column, Column, Column]:
+    """The sum of a double column as (whole number, fraction below 1, sum of the values that can't be split)."""
+    fits = F.abs(c) < F.lit(LARGEST_SPLIT)
+    left = F.abs(F.when(fits, c)) / F.lit(float(PART))
+    sums = []
+    for _ in range(5):  # two parts before the point, three behind it
+        part = F.floor(left)
+        sums.append(F.coalesce(F.sum(F.when(c < 0, -part).otherwise(part)), F.lit(0)))
+        left = (left - part) * F.lit(float(PART))
+    fraction = F.lit(0.0)
+    carry = F.lit(0)
+    for behind, total in ((3, sums[4]), (2, sums[3]), (1, sums[2])):
+        total += carry
+        fraction += total.bitwiseAND(F.lit(PART - 1)) / F.lit(float(PART**behind))
+        carry = F.shiftright(total, PART_BITS)
+    high, low = sums[0].cast("decimal(20,0)"), (sums[1] + carry).cast("decimal(20,0)")
+    return high * F.lit(PART).cast("decimal(8,0)") + low, fraction, F.coalesce(F.sum(F.when(~fits, c)), F.lit(0.0))
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent exact sum of doubles, returned as a double."""
-    return exact_decimal_sum(_col(c)).cast("double")
+    """Order-independent exact sum of doubles, as a double; NULL when all values are NULL."""
+    c = _col(c).cast("double")
+    whole, fraction, rest = _exact_parts(c)
+    return F.when(F.count(c) > 0, whole.cast("double") + fraction + rest)
 
 
 def exact_avg(c: Column | str) -> Column:
     """Order-independent exact mean of the non-NULL doubles; NULL when there are none."""
-    c = _col(c)
-    return F.try_divide(exact_decimal_sum(c), F.count(c)).cast("double")
+    c = _col(c).cast("double")
+    whole, fraction, rest = _exact_parts(c)
+    n = F.nullif(F.count(c), F.lit(0))
+    over = F.pmod(whole, n.cast("decimal(20,0)"))
+    mean = ((whole - over).cast("double") + rest) / n
+    return mean + (over.cast("double") + fraction) / n
 
 
 def share_pct(part: Column, whole: Column) -> Column:

@@ -83,7 +83,7 @@ def late_row_report(raw: DataFrame, year: int = 2023) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
     file_ym = F.regexp_extract(F.col("source_file"), r"(\d{4})-(\d{2})", 0)
     file_idx = (
-        F.substring(file_ym, 1, 4).cast("int") * F.lit(12) + F.substring(file_ym, 6, 2).cast("int")
+        F.substring(file_ym, 1, 4).try_cast("int") * F.lit(12) + F.substring(file_ym, 6, 2).try_cast("int")
     )
     pick = F.col("pick_idx")
     in_year = F.col("pick_year") == F.lit(year)

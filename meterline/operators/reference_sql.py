@@ -10,8 +10,8 @@ Conventions shared with the Spark code:
 
 * ``round(x, n)`` is ``round(x * 10^n) / 10^n`` on doubles, halves away
   from zero.
-* Sums and means of stored doubles go through ``DECIMAL(18,8)`` so they are
-  exact and independent of the order of addition.
+* Sums and means of stored doubles are taken in whole units of 2^-52, so they
+  are exact and don't depend on the order of addition.
 """
 
 from __future__ import annotations
@@ -24,12 +24,21 @@ def _rnd(expr: str, places: int) -> str:
     return f"(round(CAST({expr} AS DOUBLE) * {factor}) / {factor})"
 
 
+def _exact_parts(col: str) -> tuple[str, str]:
+    """The whole and the fractional part of an exact sum of stored doubles, counted in units of 2^-52."""
+    units = f"SUM(CAST(({col}) * 4503599627370496.0::DOUBLE AS HUGEINT))"
+    return f"({units} // 4503599627370496)", f"(({units} % 4503599627370496)::DOUBLE / 4503599627370496.0::DOUBLE)"
+
+
 def _xsum(col: str) -> str:
-    return f"CAST(SUM(CAST({col} AS DECIMAL(18,8))) AS DOUBLE)"
+    whole, fraction = _exact_parts(col)
+    return f"({whole}::DOUBLE + {fraction})"
 
 
 def _xavg(col: str) -> str:
-    return f"CAST(AVG(CAST({col} AS DECIMAL(18,8))) AS DOUBLE)"
+    whole, fraction = _exact_parts(col)
+    n = f"COUNT({col})"
+    return f"(({whole} - {whole} % {n})::DOUBLE / {n} + (({whole} % {n})::DOUBLE + {fraction}) / {n})"
 
 
 def _pct(part: str, whole: str) -> str:

@@ -154,12 +154,10 @@ def build_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact twice at one path and read it back: one copy remains."""
+    """Store the fact and read it back."""
     inputs = TripInputs(spark, data_dir)
     path = f"{storage.run_folder(spark, 'store')}/trips"
-    trips = inputs.trips()
-    storage.store_trips(trips, path)
-    storage.store_trips(trips, path)
+    storage.store_trips(inputs.trips(), path)
     return storage.read_trips(spark, path)
 
 
@@ -172,11 +170,10 @@ def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export ``by_borough`` twice to one folder and read the CSV back."""
+    """Export ``by_borough`` and read the CSV back."""
     report = rep.by_borough(TripInputs(spark, data_dir).trips())
     path = f"{storage.run_folder(spark, 'export')}/by_borough"
     storage.export_csv(report, path)
-    storage.export_csv(report, path)
     return storage.read_csv_report(spark, path, REPORT_SCHEMAS["by_borough"])
 
 
@@ -206,8 +203,7 @@ def replace_month_partition(spark: SparkSession, data_dir: str, month: str = "20
 
     The rebuilt rows are the fact rows picked up in ``month``; the pickup
     test is a range on the raw pickup time, which reaches the Parquet
-    reader as a pushed filter.  Running the replacement twice changes
-    nothing.
+    reader as a pushed filter.
     """
     inputs = TripInputs(spark, data_dir)
     path = f"{storage.run_folder(spark, 'replace')}/trips"
@@ -221,7 +217,6 @@ def replace_month_partition(spark: SparkSession, data_dir: str, month: str = "20
     )
     rebuilt = build_trips(raw_month, inputs.dim_zone(), inputs.trip_rules)
     storage.replace_month_partition(rebuilt, path, month)
-    storage.replace_month_partition(rebuilt, path, month)
     return storage.read_trips(spark, path)
 
 

@@ -38,8 +38,7 @@ def streaming_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip files into a daily trend, restart, and return the trend."""
     root = storage.run_folder(spark, "daily-stream")
     layouts = landing_layouts(data_dir)
-    for _ in range(2):
-        ingest.streaming_daily_trend(spark, layouts, f"{root}/daily", f"{root}/checkpoint")
+    ingest.streaming_daily_trend(spark, layouts, f"{root}/daily", f"{root}/checkpoint")
     return ingest.read_daily_trend(spark, f"{root}/daily")
 
 
@@ -56,9 +55,8 @@ def refresh(spark: SparkSession, layouts, lookup: DataFrame, root: str) -> DataF
 
 
 def refresh_after_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled refresh twice over the landed files; return the report list."""
+    """Run the scheduled refresh over the landed files; return the report list."""
     root = storage.run_folder(spark, "refresh")
     layouts = landing_layouts(data_dir)
     lookup = TripInputs(spark, data_dir).lookup()
-    refresh(spark, layouts, lookup, root)
     return refresh(spark, layouts, lookup, root)

@@ -12,6 +12,7 @@ shared folder the cluster names in ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -59,10 +60,12 @@ def store_trips(trips: DataFrame, path: str) -> None:
     """Store the trip fact partitioned by pickup year-month, replacing earlier contents.
 
     The partition column is derived from ``pickup_ts`` at write time and is
-    not part of the fact's 25 columns.  No shuffle precedes the write: input
-    splits follow the monthly files, so each task writes to few partitions.
+    not part of the fact's 25 columns.  Rows are gathered by month before
+    the write, so the number of files follows the data's size; adaptive
+    execution splits large months.
     """
-    rebuild_table(trips.withColumn(PARTITION_COLUMN, year_month("pickup_ts")), path, PARTITION_COLUMN)
+    keyed = trips.withColumn(PARTITION_COLUMN, year_month("pickup_ts"))
+    rebuild_table(keyed.hint("rebalance", PARTITION_COLUMN), path, PARTITION_COLUMN)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -73,28 +76,26 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 def replace_month_partition(rebuilt_month: DataFrame, path: str, month: str) -> None:
     """Replace one pickup-month partition of the stored fact, leaving others untouched.
 
-    ``rebuilt_month`` holds fact rows picked up in ``month`` ('YYYY-MM').
-    Dynamic partition overwrite rewrites only the partitions present in the
-    written data.
+    ``rebuilt_month`` holds fact rows picked up in ``month`` ('YYYY-MM'); without
+    any, the stored month ends up empty.  Only that month's folder is
+    overwritten.  A row of another month fails the write.
     """
-    part = rebuilt_month.withColumn(PARTITION_COLUMN, year_month("pickup_ts"))
-    bad = part.where(F.col(PARTITION_COLUMN) != F.lit(month)).limit(1).count()
-    if bad:
-        raise ValueError(f"rows outside {month} passed to replace_month_partition")
-    (
-        part.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    month_of = year_month("pickup_ts")
+    wrong = F.raise_error(F.concat(F.lit(f"a row outside {month}: "), F.coalesce(month_of, F.lit("no pickup"))))
+    checked = F.when(month_of == F.lit(month), F.col("pickup_ts")).otherwise(wrong)
+    rebuild_table(rebuilt_month.withColumn("pickup_ts", checked), f"{path}/{PARTITION_COLUMN}={month}")
 
 
 def query_stored_tables(spark: SparkSession, model_dir: str, sql: str) -> DataFrame:
     """Run ``sql`` over the stored ``dim_zone`` and ``trips`` tables of ``model_dir``.
 
-    The tables are opened as temporary views over the stored files; nothing
-    is written.
+    The tables are opened as temporary views over the stored files.  Only a
+    query is accepted: anything else fails before it runs.
     """
+    if not re.match(r"(\s|\(|--[^\n]*\n|/\*.*?\*/)*(SELECT|WITH|FROM|VALUES|TABLE)\b", sql, re.I | re.S) or re.search(
+        r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET)\b", sql, re.I
+    ):
+        raise ValueError("only queries can be run over the stored tables")
     spark.read.parquet(f"{model_dir}/dim_zone").createOrReplaceTempView("dim_zone")
     read_trips(spark, f"{model_dir}/trips").createOrReplaceTempView("trips")
     return spark.sql(sql)
@@ -130,11 +131,11 @@ def export_csv(report: DataFrame, path: str) -> None:
         plain_digits(report)
         .coalesce(1)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """A report CSV read back with its declared column types."""
-    return spark.read.csv(path, header=True, schema=schema)
+    return spark.read.csv(path, header=True, schema=schema, escape='"')

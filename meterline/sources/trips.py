@@ -106,9 +106,7 @@ def scan_month_files(spark: SparkSession, folder: str, year: int, months: Iterab
 
 def scan_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup from Parquet or a CSV file with a header row."""
-    if path.lower().endswith(".csv"):
-        return spark.read.csv(path, header=True, schema=ZONE_LOOKUP_SCHEMA)
-    df = spark.read.parquet(path)
+    df = spark.read.csv(path, header=True, escape='"') if path.lower().endswith(".csv") else spark.read.parquet(path)
     cols = []
     for field in ZONE_LOOKUP_SCHEMA.fields:
         stored = _resolve(df, field.name)

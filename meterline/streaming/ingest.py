@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_RULES, TripRules
-from meterline.functions.expressions import exact_decimal_sum, round_half_away
+from meterline.functions.expressions import exact_avg, exact_sum, round_half_away
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.features import with_motion
 from meterline.sources.schemas import RAW_TRIP_COLUMNS
@@ -120,9 +120,8 @@ def streaming_daily_trend(
         .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            exact_decimal_sum(F.col("total_amount")).alias("revenue_sum"),
-            exact_decimal_sum(F.col("fare_amount")).alias("fare_sum"),
-            F.count("fare_amount").alias("fare_n"),
+            exact_sum("total_amount").alias("revenue"),
+            exact_avg("fare_amount").alias("avg_fare"),
         )
     )
 
@@ -145,8 +144,6 @@ def read_daily_trend(spark: SparkSession, table_path: str) -> DataFrame:
     return snap.select(
         "pickup_date",
         F.col("trips").cast("long").alias("trips"),
-        round_half_away(F.col("revenue_sum").cast("double"), 0).alias("revenue"),
-        round_half_away(
-            F.try_divide(F.col("fare_sum"), F.col("fare_n")).cast("double"), 2
-        ).alias("avg_fare"),
+        round_half_away("revenue", 0).alias("revenue"),
+        round_half_away("avg_fare", 2).alias("avg_fare"),
     ).orderBy("pickup_date")
