@@ -407,8 +407,7 @@ def fare_quantiles_by_borough(trips: DataFrame, accuracy: int = 10_000) -> DataF
 def payment_mix_by_month(trips: DataFrame) -> DataFrame:
     """Trips, share of the month's trips, mean fare and mean tip per pickup month and label.
 
-    Shares divide by the month's total, taken from a second aggregate of one
-    row per month joined back; both sides are tiny after aggregation.
+    Shares divide by the month's total, a window over the month's few labels.
     """
     month = year_month("pickup_ts").alias("month")
     per_label = trips.groupBy(month, "payment_label").agg(
@@ -416,9 +415,9 @@ def payment_mix_by_month(trips: DataFrame) -> DataFrame:
         exact_avg("fare_amount").alias("_fare"),
         exact_avg("tip_amount").alias("_tip"),
     )
-    per_month = per_label.groupBy("month").agg(F.sum("trips").alias("_month_trips"))
+    per_month = F.sum("trips").over(Window.partitionBy("month"))
     return (
-        per_label.join(per_month, "month")
+        per_label.withColumn("_month_trips", per_month)
         .select(
             "month",
             "payment_label",
@@ -437,19 +436,21 @@ def weekday_weekend_hourly(trips: DataFrame) -> DataFrame:
 
     ``trips_per_day`` divides by the number of distinct calendar dates of that
     day type present in the fact, so weekdays and weekends compare per day.
+    The dates are gathered per hour with the other sums, one entry per day.
     """
     day_type = F.when(F.col("pickup_dow_num") >= 6, F.lit("weekend")).otherwise(F.lit("weekday"))
     tip_pct = F.when(_card(), F.try_divide(F.col("tip_amount"), F.col("fare_amount")) * F.lit(100.0))
     typed = trips.withColumn("day_type", day_type)
-    days = typed.groupBy("day_type").agg(F.countDistinct("pickup_date").alias("_days"))
     hourly = typed.groupBy("day_type", "pickup_hour").agg(
         _trips(),
         exact_avg("fare_amount").alias("_fare"),
         exact_avg("mph").alias("_mph"),
         F.avg(tip_pct).alias("_tip_pct"),
+        F.collect_set("pickup_date").alias("_dates"),
     )
+    dates = F.flatten(F.collect_list("_dates").over(Window.partitionBy("day_type")))
     return (
-        hourly.join(days, "day_type")
+        hourly.withColumn("_days", F.size(F.array_distinct(dates)))
         .select(
             "day_type",
             "pickup_hour",

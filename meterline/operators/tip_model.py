@@ -12,7 +12,6 @@ predicting the training mean.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -55,53 +54,54 @@ def tip_rate_model(trips: DataFrame, test_fraction: float = 0.2, seed: int = 7,
     ``metric`` rows give training and held-out row counts, held-out RMSE and
     R², and the RMSE of the mean-only baseline on the same held-out rows.
     """
+    # Equal rows fall on the same side, whatever the partitioning or a retry.
     rows = tip_training_rows(trips)
-    # Category levels are indexed over all rows (a count of distinct values)
-    # so that held-out rows never carry an unseen level.
-    indexer = Pipeline(
-        stages=[StringIndexer(inputCol=c, outputCol=f"{c}_idx") for c in CATEGORICAL]
-    ).fit(rows)
-    train, test = indexer.transform(rows).randomSplit(
-        [1.0 - test_fraction, test_fraction], seed=seed
-    )
+    place = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1_000_000))
+    rows = rows.withColumn("held_out", place < test_fraction * 1_000_000)
+    # Category levels are indexed over all rows so that held-out rows never
+    # carry an unseen level.  Features with one level only explain nothing.
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL]).fit(rows)
+    levels = {c: labels for c, labels in zip(CATEGORICAL, indexer.labelsArray) if len(labels) > 1}
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL],
+        inputCols=[f"{c}_idx" for c in levels],
+        outputCols=[f"{c}_vec" for c in levels],
         dropLast=True,
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"
+        inputCols=[f"{c}_vec" for c in levels] + list(NUMERIC), outputCol="features"
     )
     lr = LinearRegression(featuresCol="features", labelCol="tip_pct", regParam=reg_param,
                           solver="normal")
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(train)
+    indexed = indexer.transform(rows)
+    model = Pipeline(stages=[encoder, assembler, lr]).fit(indexed.where(~F.col("held_out")))
 
     lr_model = model.stages[-1]
     names: list[str] = []
-    for c, idx_model in zip(CATEGORICAL, indexer.stages):
+    for c, labels in levels.items():
         # Levels are ordered by frequency; dropLast leaves out the rarest,
         # which is the reference level of each categorical feature.
-        names.extend(f"{c}={label}" for label in idx_model.labels[:-1])
+        names.extend(f"{c}={label}" for label in labels[:-1])
     names.extend(NUMERIC)
     coefs = lr_model.coefficients.toArray().tolist()
 
-    predicted = model.transform(test)
-    evaluator = RegressionEvaluator(labelCol="tip_pct", predictionCol="prediction")
-    train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("tip_pct").alias("mean")).first()
-    test_n = predicted.count()
-    rmse = evaluator.setMetricName("rmse").evaluate(predicted) if test_n else None
-    r2 = evaluator.setMetricName("r2").evaluate(predicted) if test_n > 1 else None
-    baseline = None
-    if test_n and train_stats["mean"] is not None:
-        baseline = predicted.agg(
-            F.sqrt(F.avg(F.pow(F.col("tip_pct") - F.lit(train_stats["mean"]), 2)))
-        ).first()[0]
+    error = F.pow(F.col("tip_pct") - F.col("prediction"), 2)
+    parts = model.transform(indexed).groupBy("held_out").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("tip_pct").alias("mean"),
+        F.var_pop("tip_pct").alias("spread"), F.avg(error).alias("error"),
+    )
+    sides = {row.held_out: row for row in parts.collect()}
+    train, test = sides[False], sides.get(True)
+    rmse = r2 = baseline = None
+    if test:
+        rmse = test.error**0.5
+        r2 = 1 - test.error / test.spread if test.spread else None
+        baseline = (test.spread + (test.mean - train.mean) ** 2) ** 0.5
 
     out = [("intercept", "coefficient", float(lr_model.intercept))]
     out += [(n, "coefficient", float(v)) for n, v in zip(names, coefs)]
     out += [
-        ("train_rows", "metric", float(train_stats["n"])),
-        ("test_rows", "metric", float(test_n)),
+        ("train_rows", "metric", float(train.n)),
+        ("test_rows", "metric", float(test.n if test else 0)),
         ("test_rmse", "metric", rmse),
         ("test_r2", "metric", r2),
         ("baseline_rmse", "metric", baseline),

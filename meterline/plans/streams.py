@@ -1,54 +1,51 @@
 """Incremental queries over a data folder: ingest, streaming trend, scheduled refresh.
 
-The trip tables of a data folder are treated as landed files, one stream per
-physical layout.  Each function runs its stream to completion, runs it again
-as a restart would, and returns the resulting table, which must not change
-on the second run.
+The trip tables of a data folder are treated as landed files.  Each function
+runs its stream until all of them are processed and returns the resulting table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.zones import require_valid_lookup
 from meterline.plans.jobs import build_model, publish_reports
 from meterline.plans.tables import TRIP_TABLE_FILES, TripInputs
 from meterline.sources import storage
 from meterline.streaming import ingest
 
 
-def landing_layouts(data_dir: str) -> list[ingest.LandingLayout]:
-    """The trip tables of a data folder as landed files, one layout each."""
-    folder = data_dir.rstrip("/")
-    return [
-        ingest.LandingLayout(f"layout{i + 1}", folder, name)
-        for i, name in enumerate(TRIP_TABLE_FILES)
-    ]
+def landed_trips(data_dir: str) -> ingest.Landing:
+    """The trip tables of a data folder as landed files."""
+    return ingest.Landing(data_dir.rstrip("/"), "{" + ",".join(TRIP_TABLE_FILES) + "}")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all landed trip files, restart, and return the raw table."""
+    """Ingest all landed trip files and return the raw table."""
     root = storage.run_folder(spark, "ingest")
-    layouts = landing_layouts(data_dir)
-    for _ in range(2):
-        ingest.ingest_new_files(spark, layouts, f"{root}/raw", f"{root}/checkpoints")
+    ingest.ingest_new_files(spark, landed_trips(data_dir), f"{root}/raw", f"{root}/checkpoint")
     return ingest.read_ingested(spark, f"{root}/raw")
 
 
 def streaming_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trip files into a daily trend, restart, and return the trend."""
+    """Ingest the trip files, stream them into a daily trend, and return the trend.
+
+    A zone lookup with repeated or NULL ids is rejected, as it is for the trip fact.
+    """
+    require_valid_lookup(TripInputs(spark, data_dir).lookup())
     root = storage.run_folder(spark, "daily-stream")
-    layouts = landing_layouts(data_dir)
-    ingest.streaming_daily_trend(spark, layouts, f"{root}/daily", f"{root}/checkpoint")
+    ingest.ingest_new_files(spark, landed_trips(data_dir), f"{root}/raw", f"{root}/ingested")
+    ingest.streaming_daily_trend(spark, f"{root}/raw", f"{root}/daily", f"{root}/summed")
     return ingest.read_daily_trend(spark, f"{root}/daily")
 
 
-def refresh(spark: SparkSession, layouts, lookup: DataFrame, root: str) -> DataFrame:
+def refresh(spark: SparkSession, landing: ingest.Landing, lookup: DataFrame, root: str) -> DataFrame:
     """One scheduled refresh: ingest new files, rebuild the model, republish.
 
     Everything lives under ``root``; running it again with no new files
     reproduces the same model and reports.
     """
-    ingest.ingest_new_files(spark, layouts, f"{root}/raw", f"{root}/checkpoints")
+    ingest.ingest_new_files(spark, landing, f"{root}/raw", f"{root}/checkpoint")
     raw = ingest.read_ingested(spark, f"{root}/raw")
     build_model(spark, raw, lookup, f"{root}/model")
     return publish_reports(spark, f"{root}/model", f"{root}/reports")
@@ -57,6 +54,4 @@ def refresh(spark: SparkSession, layouts, lookup: DataFrame, root: str) -> DataF
 def refresh_after_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled refresh over the landed files; return the report list."""
     root = storage.run_folder(spark, "refresh")
-    layouts = landing_layouts(data_dir)
-    lookup = TripInputs(spark, data_dir).lookup()
-    return refresh(spark, layouts, lookup, root)
+    return refresh(spark, landed_trips(data_dir), TripInputs(spark, data_dir).lookup(), root)

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.config import DEFAULT_RULES, TripRules
+from meterline.config import DEFAULT_RULES, MAX_BROADCAST_ZONE_ROWS, TripRules
 from meterline.operators.fact import build_trips
 from meterline.operators.features import with_motion
 from meterline.operators.zones import require_valid_lookup, sized_broadcast, zone_dimension
@@ -66,9 +66,15 @@ class TripInputs:
         """The validated zone dimension, broadcast-hinted after its size is checked.
 
         The lookup is validated once per ``TripInputs``; a repeated or NULL
-        LocationID raises before any trip is read.
+        LocationID raises before any trip is read.  Ids are unique by then;
+        dropping duplicates tells the optimizer so, and it leaves out the zone
+        joins of queries that read no zone name.
         """
-        return sized_broadcast(zone_dimension(self.lookup()), known_rows=self._validated_zone_rows)
+        rows = self._validated_zone_rows
+        dim = zone_dimension(self.lookup())
+        if rows <= MAX_BROADCAST_ZONE_ROWS:
+            dim = dim.coalesce(1)  # small enough to need no shuffle
+        return sized_broadcast(dim.dropDuplicates(["LocationID"]), known_rows=rows)
 
     def trips(self) -> DataFrame:
         """The 25-column trip fact, built on the fly from the raw tables."""

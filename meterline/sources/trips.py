@@ -13,7 +13,10 @@ predicates on the raw columns still reach the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +64,35 @@ def conform_trips(df: DataFrame, origin: str = "input") -> DataFrame:
     return df.select(*cols)
 
 
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """The files behind ``paths`` as one table per physical layout.
+
+    Spark compares the files' schemas in one job.  Where they don't merge, the
+    files are halved by name: monthly files change their layout now and then,
+    so a few halvings part them.
+    """
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = sorted(unquote(name) for name in spark.read.parquet(*paths).inputFiles())
+    half = len(files) // 2
+    return _layouts(spark, files[:half]) + _layouts(spark, files[half:])
+
+
 def scan_trips(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """All rows of the given trip files or folders as one raw trip table.
+    """All rows of the given trip files, folders or globs as one raw trip table.
 
-    Each path is one physical layout (a file, a folder or a glob of files
-    sharing a schema).  Rows are neither filtered nor de-duplicated.
+    A folder may mix files of several physical layouts.  Rows are neither
+    filtered nor de-duplicated.
     """
     if isinstance(paths, str):
         paths = [paths]
     if not paths:
         raise ValueError("scan_trips needs at least one path")
-    parts = [conform_trips(spark.read.parquet(p), origin=p) for p in paths]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = [conform_trips(part, origin=p) for p in paths for part in _layouts(spark, [p])]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def monthly_file_names(year: int, months: Iterable[int]) -> list[str]:

@@ -4,16 +4,16 @@ Both use Structured Streaming's file source, whose checkpoint records every
 file already processed: a rerun or a restart after a crash picks up only
 files it has not seen, and a batch that was cut short is replayed.
 
-Each physical layout of the trip files gets its own stream, because a file
-stream has one fixed schema.  Each micro-batch is written to a folder named
-by its stream and batch id with ``overwrite``, so a replayed batch replaces
-its own earlier attempt instead of adding rows twice: the raw table stays
-exactly-once without a transactional table format.
+Landed files are streamed by name, and each micro-batch reads its files as a
+batch job.  So files of several physical layouts may land in one folder, in
+any order.  Each micro-batch is written to a folder named by its batch id with
+``overwrite``, so a replayed batch replaces its own earlier attempt instead of
+adding rows twice: the raw table stays exactly-once without a transactional
+table format.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,69 +23,54 @@ from meterline.config import DEFAULT_RULES, TripRules
 from meterline.functions.expressions import exact_avg, exact_sum, round_half_away
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.features import with_motion
-from meterline.sources.schemas import RAW_TRIP_COLUMNS
-from meterline.sources.trips import conform_trips
+from meterline.sources.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
+from meterline.sources.trips import scan_trips
 
 RAW_NAMES = [n for n, _ in RAW_TRIP_COLUMNS]
+# What Spark tells about any file; the content is never asked for, so not read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
-class LandingLayout:
-    """Files of one physical layout in a landing folder.
+class Landing:
+    """Trip files that land in ``folder`` under names that match ``pattern``."""
 
-    ``name`` labels the stream (letters, digits, ``_`` and ``-``);
-    ``folder`` is watched for files matching ``pattern``.
-    """
-
-    name: str
     folder: str
-    pattern: str
-
-
-def _layout_stream(spark: SparkSession, layout: LandingLayout, files_per_batch: int) -> DataFrame:
-    """A stream of one layout's files, conformed to the declared raw schema.
-
-    A file stream needs its schema up front; it is taken from the layout's
-    files already landed (metadata only).
-    """
-    schema = spark.read.option("pathGlobFilter", layout.pattern).parquet(layout.folder).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", layout.pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(layout.folder)
-    )
-    return conform_trips(stream, origin=f"{layout.folder}/{layout.pattern}")
+    pattern: str = "*.parquet"
 
 
 def ingest_new_files(
     spark: SparkSession,
-    layouts: Sequence[LandingLayout],
+    landing: Landing,
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int = 16,
 ) -> None:
     """Append every not-yet-loaded landed file to the raw trip table.
 
-    Runs one ``availableNow`` stream per layout: each processes all files
-    present at its start, in micro-batches of ``files_per_batch`` files, and
-    stops.  Already loaded files are skipped by the file source's
-    checkpoint; a replayed batch overwrites its own folder.
+    Processes all files present at its start, in micro-batches of
+    ``files_per_batch`` files, and stops.  Already loaded files are skipped by
+    the file source's checkpoint; a replayed batch overwrites its own folder.
     """
-    for layout in layouts:
-        target = f"{table_path}/stream={layout.name}"
-
-        def write_batch(batch: DataFrame, batch_id: int, target: str = target) -> None:
-            batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-        query = (
-            _layout_stream(spark, layout, files_per_batch)
-            .writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", f"{checkpoint_path}/{layout.name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        files = [row.path for row in batch.collect()]  # at most files_per_batch names
+        if files:
+            scan_trips(batch.sparkSession, files).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    query = (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
+        .option("pathGlobFilter", landing.pattern)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing.folder)
+        .select("path")
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -95,26 +80,29 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 def streaming_daily_trend(
     spark: SparkSession,
-    layouts: Sequence[LandingLayout],
+    raw_path: str,
     table_path: str,
     checkpoint_path: str,
     trip_rules: TripRules = DEFAULT_RULES,
-    files_per_batch: int = 16,
+    files_per_batch: int = 1000,
 ) -> None:
-    """Keep a daily trend table current while trip files land.
-
-    Rows are cleaned with the fact's rules and aggregated by pickup date in
-    a stateful streaming aggregation.  No watermark is set: a late row from
-    an earlier month still updates its own day, and state holds one row per
-    day.  The zone joins of the fact are left out, because left joins to a
-    lookup with unique ids neither drop nor repeat a trip.  Each trigger
-    writes the complete aggregate over the previous table, so a replayed
-    batch is harmless.
+    """Keep a daily trend table current with the raw table that ingest fills.
+
+    Run it after :func:`ingest_new_files` has ended, so that it only sees
+    finished batches.  Rows are cleaned with the fact's rules and aggregated by
+    pickup date in a stateful streaming aggregation.  No watermark is set: a
+    late row from an earlier month still updates its own day, and state holds
+    one row per day.  The zone joins of the fact are left out, because left
+    joins to a lookup with unique ids neither drop nor repeat a trip.  Each
+    trigger writes the complete aggregate over the previous table, so a
+    replayed batch is harmless.
     """
-    streams = [_layout_stream(spark, layout, files_per_batch) for layout in layouts]
-    raw = streams[0]
-    for s in streams[1:]:
-        raw = raw.unionByName(s)
+    raw = (
+        spark.readStream.schema(RAW_TRIP_SCHEMA)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(raw_path)
+    )
     daily = (
         clean_trips(with_motion(raw), trip_rules)
         .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"))

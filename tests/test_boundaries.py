@@ -261,3 +261,20 @@ def test_rejected_value_ranges_agree_with_rule_counts(spark, edge_dir):
     period = ranges[("F1", "pickup_days_from_period_start")]
     assert period["min_value"] == pytest.approx(-1 / 86400)
     assert period["max_value"] == pytest.approx(365.0)
+
+
+def test_tip_model_learns_that_longer_trips_tip_more(spark):
+    """Made-up card trips whose tip is 10 % of the fare plus 2 % per mile."""
+    from meterline.operators.tip_model import tip_rate_model
+    from meterline.plans.tables import TripInputs
+    from meterline.sources.storage import run_folder
+
+    rows = [
+        trip(i, pickup=T0 + dt.timedelta(minutes=37 * i), seconds=600 + i % 11, dist=1.0 + i % 7, fare=10.0, tip=1.0 + 0.2 * (1 + i % 7))
+        for i in range(400)
+    ]
+    folder = _write_folder(spark, run_folder(spark, "tips"), rows)
+    out = {r["term"]: r["value"] for r in tip_rate_model(TripInputs(spark, folder).trips()).collect()}
+    assert out["trip_distance"] == pytest.approx(2.0, abs=1e-6)
+    assert out["test_rmse"] < 0.01 * out["baseline_rmse"] and out["test_r2"] > 0.99
+    assert out["train_rows"] + out["test_rows"] == 400 and 40 < out["test_rows"] < 130

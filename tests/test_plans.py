@@ -62,3 +62,14 @@ def test_rejected_value_ranges_reads_only_tested_columns_and_combines_early(spar
                 assert unused not in line
     assert "partial_percentile_approx" in plan
     assert "Window" not in plan and "SortAggregate" not in plan
+
+
+def test_reports_without_zone_names_join_no_zones(spark, small_dir):
+    assert "Join" not in _plan(reports.kpi_summary(spark, small_dir))
+    assert "Join" not in _plan(reports.daily_trend(spark, small_dir))
+
+
+def test_monthly_and_weekend_views_scan_trips_once(spark, small_dir):
+    for report in (reports.payment_mix_by_month, reports.weekday_weekend_hourly):
+        plan = _plan(report(spark, small_dir))
+        assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2  # one per layout

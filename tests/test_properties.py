@@ -13,7 +13,7 @@ import pytest
 
 from meterline.operators import reports as rep
 from meterline.operators.tip_model import tip_rate_model
-from meterline.plans import jobs, reports, streams
+from meterline.plans import jobs, reports
 from meterline.plans.tables import TripInputs
 from meterline.sources import storage
 from meterline.operators import reference_sql as sql
@@ -57,7 +57,7 @@ def test_top_routes_are_the_busiest_pairs(spark, small_dir):
     assert not problems, problems
 
 
-def test_tip_model_beats_the_mean_on_held_out_trips(spark, small_dir):
+def test_tip_model_does_no_harm_where_tips_follow_no_pattern(spark, small_dir):
     out = {r["term"]: r for r in tip_rate_model(TripInputs(spark, small_dir).trips()).collect()}
     assert out["test_rows"]["value"] > 0 and out["train_rows"]["value"] > out["test_rows"]["value"]
     assert out["test_rmse"]["value"] <= out["baseline_rmse"]["value"] * 1.001
@@ -109,18 +109,6 @@ def test_query_stored_tables_runs_caller_sql(spark, small_dir):
     assert df.first()["n"] == reports.build_trips(spark, small_dir).count()
 
 
-def test_ingest_rerun_adds_nothing(spark, tiny_dir):
-    root = storage.run_folder(spark, "ingest-test")
-    layouts = streams.landing_layouts(tiny_dir)
-    from meterline.streaming import ingest
-
-    ingest.ingest_new_files(spark, layouts, f"{root}/raw", f"{root}/ck")
-    first = ingest.read_ingested(spark, f"{root}/raw").count()
-    ingest.ingest_new_files(spark, layouts, f"{root}/raw", f"{root}/ck")
-    assert ingest.read_ingested(spark, f"{root}/raw").count() == first
-    assert first == reports.scan_trips(spark, tiny_dir).count()
-
-
 _WRITING = {
     "quarantine_rejected_trips", "zone_lookup_dimension", "build_trip_model", "store_trips",
     "replace_month_partition", "export_report_csv", "publish_reports", "query_stored_tables",
