@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from meterline.llm import fm_index, suffix_array
 from meterline.llm.anchors import Windows
 from meterline.llm.sequences import binary_array, byte_slices, flat_bytes, ranges, span_hashes, word_spans
-from meterline.llm.text import checkpointed
+from meterline.llm.text import checkpointed, sized_broadcast
 
 BYTE_WINDOWS = Windows(words=False, length=200, anchor=24)
 WORD_WINDOWS = Windows(words=True, length=35, anchor=4)
@@ -103,14 +103,12 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     """Runs of repeated windows per text: text_hash and ``runs``, an array of (first, n)."""
     keyed = docs.select("text", F.xxhash64("text").alias("text_hash"))
     stretches = checkpointed(_stretches(keyed, windows))
-    often = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1").select("anchor")
-    places = checkpointed(stretches.join(often, "anchor"))
-
+    # Copies are merged where they lie, so no anchor brings them all to one task.
     one = F.min(F.struct("text_hash", "first", "n")).alias("one")
-    contents = checkpointed(places.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), one))
+    contents = checkpointed(stretches.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), one))
     whole = contents.where("copies > 1").select("content", F.lit(0).alias("begin"), F.col("one.n").alias("length"))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
-    differing = contents.join(several, "anchor").select("anchor", "content", "one.*")
+    differing = contents.join(sized_broadcast(checkpointed(several)), "anchor").select("anchor", "content", "one.*")
     n_bytes = differing.agg(F.sum(F.col("n") + windows.length)).first()[0] or 0
     shards = n_bytes * (6 if windows.words else 1) // SHARD_BYTES + 1
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
@@ -119,7 +117,7 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     searched = _passages(texts, windows).groupBy("shard").applyInArrow(
         _repeated_in_shard(windows), "content long, begin int, length int"
     )
-    runs = places.join(whole.union(searched), "content")
+    runs = stretches.join(checkpointed(whole.union(searched)), "content")
     run = F.struct((F.col("first") + F.col("begin")).alias("first"), F.col("length").alias("n"))
     return runs.groupBy("text_hash").agg(F.collect_set(run).alias("runs"))
 
