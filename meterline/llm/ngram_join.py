@@ -202,16 +202,21 @@ def linked_sets(docs: DataFrame, signatures: DataFrame, width: int, percent: int
     return components(first.union(second))
 
 
+def _members(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, n (n-grams of its set) and component, which linked sets share."""
+    signatures = checkpointed(_signatures(docs, width, percent))
+    linked = linked_sets(docs, signatures, width, percent)
+    members = signatures.select("doc_id", "text_hash", "set", "n").join(linked.withColumnRenamed("node", "set"), "set", "left")
+    return members.withColumn("component", F.coalesce("component", "set"))
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_hash, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id that can be reached over links,
     the row's own included; NULL ids count only where there is no other.
     """
-    signatures = checkpointed(_signatures(docs, width, percent))
-    linked = linked_sets(docs, signatures, width, percent)
-    members = signatures.select("doc_id", "text_hash", "set", "n").join(linked.withColumnRenamed("node", "set"), "set", "left")
-    members = members.withColumn("component", F.coalesce("component", "set"))
+    members = _members(docs, width, percent)
     smallest = members.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     component_id = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return members.join(smallest, "component", "left").select(
@@ -222,14 +227,16 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
 def keep_one_of_each(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id, one stays.  Documents without words all stay.
+    Groups are told by their texts alone, so different texts stay even if they
+    share an id or have none.  Documents without words all stay.
     """
-    found = checkpointed(near_duplicates(docs, width, percent).where("n_shingles > 0"))
-    others = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
-    kept = join_by_document(docs, others, "left_anti")
-    first = F.min("text_hash").alias("text_hash")
-    repeated = found.groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("rows"), first).where("rows > 1")
-    repeated = checkpointed(repeated.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash"))
-    again = found.join(repeated.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    single = join_by_document(kept, again.select("doc_id", "text_hash").distinct(), "left_anti")
-    return single.union(join_by_document(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    found = checkpointed(_members(docs, width, percent).where("n > 0").select("doc_id", "text_hash", "component"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    groups = found.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.min(order).alias("one")).where("rows > 1")
+    first = F.col("doc_id").eqNullSafe(F.col("one.doc_id")) & (F.col("text_hash") == F.col("one.text_hash"))
+    grouped = found.join(groups, "component").groupBy("doc_id", "text_hash", first.alias("first"))
+    grouped = checkpointed(grouped.agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 OR NOT first"))
+    keys = ("doc_id", "text_hash")
+    # Of rows that repeat the first one, one comes back.
+    repeated = join_by_document(docs, grouped.where("first").select(*keys), "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_by_document(docs, grouped.select(*keys), "left_anti").union(repeated)

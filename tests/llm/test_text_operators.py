@@ -121,6 +121,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, width, percent):
     assert ids == sorted({g for _, _, g in expected_groups(texts, width, percent)})
 
 
+def test_unrelated_texts_stay_without_ids_or_with_equal_ones(spark):
+    rows = [(None, prose(i, 40)) for i in range(5)] + [(7, prose(10, 40)), (7, prose(11, 40)), (8, prose(11, 40)), (None, prose(10, 40))]
+    rows += [(None, prose(0, 40)), (None, None), (None, "")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [*rows[:7], (None, None), (None, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
