@@ -29,8 +29,13 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
-CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7})(?![0-9])"
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4} [0-9]{4} |-[0-9]{4}-[0-9]{4}-)[0-9]{1,7})(?![0-9])"
+# A telephone number ends before the next value, whose first digits could be one more group of its own.
+GROUP = rf"(?!{MAIL}|{SECRET}|{ADDRESS})[0-9]{{2,4}}"
+PHONE = (
+    r"(?<![0-9+])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?"
+    rf"(?:[ -]?{GROUP}){{2}}(?:[ -]?(?!{DATE}|{CARD}){GROUP})?(?![0-9])"
+)
 ANY_VALUE = "|".join((MAIL, SECRET, DATE, ADDRESS, PHONE, CARD))
 # Every such value has one of these characters; texts without them are not searched.
 HINT = "[0-9@]"

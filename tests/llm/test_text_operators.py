@@ -207,6 +207,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (found[3], found[4], found[5]) == (None, "", "nothing here")
 
 
+def test_values_after_a_telephone_number_are_replaced_whole(spark):
+    phone = "+1 (826) 555-4081"
+    others = ["190.137.223.204", "2024-01-02", "4111 1111 1111 1111", "12ann@example.org", "1234" + "ab" * 16]
+    rows = [(-1, phone), *((i, other) for i, other in enumerate(others)), *((10 + i, f"{phone} {other}") for i, other in enumerate(others))]
+    rows += [(20, f"{phone}.5 more")]
+    found = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    text = {r.doc_id: r.text for r in found}
+    assert all(text[i] != other and text[10 + i] == f"{text[-1]} {text[i]}" for i, other in enumerate(others))
+    assert text[20] == f"{text[-1]}.5 more" and text[-1] != phone
+
+
 def test_quality_scores_tell_held_out_documents_apart(spark):
     good = [(i, prose(i, 60)) for i in range(300)]
     bad = [(1000 + i, prose(2000 + i, 60).replace(" ", "*** ").upper()) for i in range(60)]
