@@ -6,8 +6,8 @@ words; the leaf it reaches holds lines of like build.  Where lines of a leaf
 agree in most places, the leaf becomes one template whose other places are
 variable fields too; elsewhere each line is a template of its own.
 
-A template is boilerplate when it stands in many different surroundings, told
-by the leading words of the lines before and after it.  Passages of documents
+A template is boilerplate when it stands in many different texts and many
+different surroundings, told by the leading words of the lines before and after it.  Passages of documents
 that are copies of each other keep their surroundings, so copying a document
 does not make its lines boilerplate; removing such copies is another job.
 
@@ -35,12 +35,14 @@ class TemplateLimits:
     """When lines share a template and when a template is boilerplate.
 
     ``min_surroundings``: fewest different surroundings of boilerplate.
-    ``min_spread``: fewest surroundings per line that has the template.
+    ``min_spread``: fewest surroundings per different text.
+    ``min_documents``: fewest different texts with a boilerplate line.
     ``same_share``: share of a leaf's lines that must agree in a place for it
     to be constant.  ``constant_share``: share of constant places, after the
     leading words, that makes a leaf one template.
     """
 
+    min_documents: int = 10
     min_surroundings: int = 10
     min_spread: float = 0.1
     same_share: float = 0.8
@@ -86,13 +88,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _spread_out(lines: DataFrame, limits: TemplateLimits, *template: str) -> DataFrame:
-    """The templates that stand in enough different surroundings."""
+    """The templates that stand in enough different texts and surroundings."""
     return (
-        lines.groupBy(*template, "around")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*template)
-        .agg(F.count(F.lit(1)).alias("places"), F.sum("n").alias("n"))
-        .where((F.col("places") >= limits.min_surroundings) & (F.col("places") >= limits.min_spread * F.col("n")))
+        lines.groupBy(*template)
+        .agg(F.count_distinct("around").alias("places"), F.count_distinct("text_hash").alias("texts"))
+        .where((F.col("places") >= limits.min_surroundings) & (F.col("texts") >= limits.min_documents))
+        .where(F.col("places") >= limits.min_spread * F.col("texts"))
         .select(*template)
     )
 

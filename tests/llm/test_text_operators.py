@@ -176,6 +176,28 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert (text[90], text[91], text[92]) == (None, "", "x\n\nx")
 
 
+def left_after_boilerplate(spark, rows) -> dict:
+    found = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string"))
+    return {r.doc_id: r.text for r in found.collect()}
+
+
+def test_copies_of_a_document_do_not_protect_its_boilerplate(spark):
+    line = "All rights to this text are reserved"
+    rows = [(i, f"{prose(i, 9)}\n{line}\n{prose(500 + i, 9)}") for i in range(20)]
+    rows += [(100 + i, rows[0][1]) for i in range(400)]
+    long = "\n".join(f"{prose(700 + i, 9)}\nA refrain of one long text only" for i in range(15))
+    base = [prose(900 + i, 12) for i in range(12)]  # near copies, each with another word changed
+    near = []
+    for i in range(600):
+        lines = [text.split(" ") for text in base]
+        lines[i % 12][i // 12 % 12] = prose(3000 + i, 1) + "x" * (i % 7)
+        near.append("\n".join(map(" ".join, lines)))
+    rows += [(1000, long)] + [(2000 + i, text) for i, text in enumerate(near)]
+    text = left_after_boilerplate(spark, rows)
+    assert all(line not in text[i] for i, _ in rows)
+    assert text[1000] == long and all(text[2000 + i] == t for i, t in enumerate(near))
+
+
 def test_documents_with_benchmark_items_are_found(spark, docs):
     items = [(1, prose(11, 30)), (2, prose(12, 12)), (3, None), (4, "two words")]
     leaks = [(500, prose(13, 3000) + " " + prose(11, 30).upper() + ", " + prose(14, 50)), (501, prose(12, 12))]
