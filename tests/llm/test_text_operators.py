@@ -198,6 +198,12 @@ def test_copies_of_a_document_do_not_protect_its_boilerplate(spark):
     assert text[1000] == long and all(text[2000 + i] == t for i, t in enumerate(near))
 
 
+def test_all_lines_of_a_fixed_header_and_footer_go(spark):
+    header, footer = [prose(i, 6) for i in range(1, 5)], [prose(i, 10) for i in range(5, 8)]
+    rows = [(i, "\n".join([*header, prose(100 + i, 9), prose(500 + i, 9), *footer])) for i in range(30)]
+    assert left_after_boilerplate(spark, rows) == {i: f"{prose(100 + i, 9)}\n{prose(500 + i, 9)}" for i in range(30)}
+
+
 def test_documents_with_benchmark_items_are_found(spark, docs):
     items = [(1, prose(11, 30)), (2, prose(12, 12)), (3, None), (4, "two words")]
     leaks = [(500, prose(13, 3000) + " " + prose(11, 30).upper() + ", " + prose(14, 50)), (501, prose(12, 12))]
