@@ -2,9 +2,11 @@ r"""Removal of boilerplate lines through a tree of line templates.
 
 Lines are parsed like log messages.  Words with digits are variable fields.
 A line descends a tree of fixed depth by its number of words and its leading
-words; the leaf it reaches holds lines of like build.  Where lines of a leaf
-agree in most places, they share a template whose other places are variable
-fields too.  Every line is also a template of its own.
+words; the leaf it reaches holds lines of like build.  Within a leaf, lines
+that agree in most places share a template whose other places are variable
+fields too: one for the whole leaf, and one for each combination of words that
+are frequent at their places, as a leaf may hold several kinds of lines.  Every
+line is also a template of its own.
 
 A template is boilerplate when it stands in many different texts and in many
 different surroundings.  Surroundings are told by the leading words of the
@@ -44,7 +46,7 @@ class TemplateLimits:
     ``min_surroundings``: fewest different surroundings of boilerplate.
     ``min_spread``: fewest pairs of adjoining lines per different text, where
     these pairs are to tell surroundings apart.  ``min_lines``: fewest different
-    lines of a leaf that is generalised.  ``same_share``: share of a
+    lines of a leaf that have a frequent word.  ``same_share``: share of a
     leaf's lines that must agree in a place for it to be constant.
     ``constant_share``: share of constant places, after the leading words, that
     makes a template.
@@ -157,7 +159,17 @@ def _general_templates(docs: DataFrame, lines: DataFrame, limits: TemplateLimits
         .where(F.size("constant") >= limits.constant_share * F.col("n_places"))
     )
     fits = F.forall("constant", lambda c: F.get(F.col("w"), c["place"]) == c["word"])
-    return texts.join(whole, "leaf").where(fits).select("leaf", "template", F.array("leaf").alias("general"))
+    whole = texts.join(whole, "leaf").where(fits).select("leaf", "template", F.col("leaf").alias("general"))
+
+    frequent = counts.where(F.col("n") >= limits.min_lines).select("leaf", "place", "word")
+    kinds = (
+        at_places.join(frequent, ["leaf", "place", "word"])
+        .groupBy("leaf", "template", "n_places")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("place", "word")).alias("kind"))
+        .where((F.col("n") < F.col("n_places")) & (F.col("n") >= limits.constant_share * F.col("n_places")))
+        .select("leaf", "template", F.xxhash64("leaf", "kind").alias("general"))
+    )
+    return whole.union(kinds).groupBy("leaf", "template").agg(F.collect_set("general").alias("general"))
 
 
 def _recurring_lines(lines: DataFrame, halves: DataFrame, general: DataFrame) -> DataFrame:

@@ -204,6 +204,12 @@ def test_all_lines_of_a_fixed_header_and_footer_go(spark):
     assert left_after_boilerplate(spark, rows) == {i: f"{prose(100 + i, 9)}\n{prose(500 + i, 9)}" for i in range(30)}
 
 
+def test_kinds_of_boilerplate_with_equal_leading_words_are_told_apart(spark):
+    lines = ["Click here to read more about {}", "Click here to buy tickets for {}"]
+    rows = [(i, f"{prose(i, 9)}\n{lines[i % 2].format(prose(300 + i, 1) + 'x' * (i // 2))}\n{prose(500 + i, 9)}") for i in range(60)]
+    assert left_after_boilerplate(spark, rows) == {i: f"{prose(i, 9)}\n{prose(500 + i, 9)}" for i in range(60)}
+
+
 def test_documents_with_benchmark_items_are_found(spark, docs):
     items = [(1, prose(11, 30)), (2, prose(12, 12)), (3, None), (4, "two words")]
     leaks = [(500, prose(13, 3000) + " " + prose(11, 30).upper() + ", " + prose(14, 50)), (501, prose(12, 12))]
