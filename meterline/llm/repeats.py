@@ -10,6 +10,10 @@ one.  Stretches that differ are put into shards of bounded size, which hold
 all that share an anchor, and an index of the shard finds the repeated
 windows: a suffix array for bytes, an FM-index for words.
 
+An anchor may have more differing stretches than fit a shard, as at the edges
+of a passage that very many texts share.  Their windows are dealt out singly, by
+a hash of the whole window, and two places of each that has several are indexed.
+
 NULL and short texts have no windows and stay as they are; repeated rows count
 as repeated texts.
 """
@@ -66,6 +70,29 @@ def _passages(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.mapInArrow(cut, "shard long, content long, passage binary")
 
 
+def _single_windows(texts: DataFrame, windows: Windows) -> DataFrame:
+    """Every window of the stretches listed in ``cuts``: its hash, text_hash and place, and its content and place there."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                values, firsts, *_ = windows.tokens(part.column("text"))
+                lists = part.column("cuts")
+                cuts = lists.flatten()
+                n = np.asarray(cuts.field("n")).astype(np.int64)
+                text = np.repeat(np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths())), n)
+                first = ranges(np.asarray(cuts.field("first")).astype(np.int64), n)
+                begin = ranges(np.zeros(len(n), np.int64), n)
+                at = firsts[text] + first
+                window = span_hashes(values, at, at + windows.length).view(np.int64)
+                content = cuts.field("content").take(pa.array(np.repeat(np.arange(len(n)), n)))
+                columns = [pa.array(window), part.column("text_hash").take(pa.array(text)), pa.array(first.astype(np.int32))]
+                columns += [content, pa.array(begin.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "text_hash", "first", "content", "begin"])
+
+    return texts.mapInArrow(found, "window long, text_hash long, first int, content long, begin int")
+
+
 def _repeated_in_shard(windows: Windows):
     """A function from the passages of a shard to runs of repeated windows: content, begin and length."""
 
@@ -107,16 +134,34 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     one = F.min(F.struct("text_hash", "first", "n")).alias("one")
     contents = checkpointed(stretches.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), one))
     whole = contents.where("copies > 1").select("content", F.lit(0).alias("begin"), F.col("one.n").alias("length"))
-    several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
-    differing = contents.join(sized_broadcast(checkpointed(several)), "anchor").select("anchor", "content", "one.*")
-    n_bytes = differing.agg(F.sum(F.col("n") + windows.length)).first()[0] or 0
-    shards = n_bytes * (6 if windows.words else 1) // SHARD_BYTES + 1
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    cuts = differing.groupBy("text_hash").agg(F.collect_list(F.struct(shard, "content", "first", "n")).alias("cuts"))
+    token_bytes = 6 if windows.words else 1
+    size = F.sum(F.col("one.n") + windows.length) * token_bytes
+    several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), (size > SHARD_BYTES).alias("crowded"))
+    several = checkpointed(several.where("contents > 1").select("anchor", "crowded"))
+    differing = contents.join(sized_broadcast(several), "anchor").select("anchor", "crowded", "content", "one.*")
+    parts = differing.where("NOT crowded").select(F.xxhash64("anchor").alias("key"), "content", "text_hash", "first", "n")
+    single = None
+    if not several.where("crowded").isEmpty():
+        cuts = differing.where("crowded").groupBy("text_hash").agg(F.collect_list(F.struct("content", "first", "n")).alias("cuts"))
+        texts = keyed.join(cuts, "text_hash").dropDuplicates(["text_hash"])
+        single = checkpointed(_single_windows(texts, windows))
+        place = F.struct("text_hash", "first")
+        pairs = single.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+        pairs = pairs.select("window", F.inline(F.array("low", "high")))
+        pairs = pairs.select(F.xxhash64("window").alias("key"), F.col("window").alias("content"), "text_hash", "first", F.lit(1).alias("n"))
+        parts = checkpointed(parts.union(pairs))
+    n_bytes = parts.agg(F.sum(F.col("n") + windows.length)).first()[0] or 0
+    shard = F.pmod("key", F.lit(n_bytes * token_bytes // SHARD_BYTES + 1)).alias("shard")
+    cuts = parts.groupBy("text_hash").agg(F.collect_list(F.struct(shard, "content", "first", "n")).alias("cuts"))
     texts = keyed.join(cuts, "text_hash").dropDuplicates(["text_hash"])
     searched = _passages(texts, windows).groupBy("shard").applyInArrow(
         _repeated_in_shard(windows), "content long, begin int, length int"
     )
+    if single is not None:
+        searched = checkpointed(searched)
+        repeated = searched.select(F.col("content").alias("window")).distinct()
+        again = single.join(repeated, "window").select("content", "begin", F.lit(1).alias("length"))
+        searched = searched.union(again)
     runs = stretches.join(checkpointed(whole.union(searched)), "content")
     run = F.struct((F.col("first") + F.col("begin")).alias("first"), F.col("length").alias("n"))
     return runs.groupBy("text_hash").agg(F.collect_set(run).alias("runs"))

@@ -86,6 +86,20 @@ def test_repeated_windows_are_removed_and_nothing_else(docs, texts, windows):
     assert sorted(map(tuple, rows)) == expected_repeats(texts, windows.length, windows.words)
 
 
+@pytest.mark.parametrize("windows", [repeats.BYTE_WINDOWS, repeats.WORD_WINDOWS])
+def test_a_passage_of_very_many_texts_is_spread_over_shards(spark, monkeypatch, windows):
+    passage = prose(1, 60)
+    rows = [(i, f"{prose(100 + i, 50)} {'so ' * (i % 2)}{passage} {prose(1000 + i, 50)}") for i in range(150)]
+    indexed, passages = [], repeats._passages
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "_passages", lambda *args: indexed.append(passages(*args)) or indexed[-1])
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), windows)
+    found = found.select("doc_id", "n_tokens", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    assert sorted(map(tuple, found)) == expected_repeats(rows, windows.length, windows.words)
+    sizes = indexed[0].groupBy("shard").agg(F.sum(F.length("passage")).alias("n")).agg(F.max("n")).first()[0]
+    assert sizes < 3 * 10_000
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     for size in (2, 3, 5, 700):
