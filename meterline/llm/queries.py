@@ -1,8 +1,9 @@
 """The text operators as queries over a folder of input tables.
 
 Each function takes a Spark session and the folder that holds
-``documents.parquet`` (and ``benchmark.parquet`` or ``labels.parquet`` where
-named), works on every row and whole text, and returns the full result.
+``documents.parquet`` (and ``benchmark.parquet``, ``labels.parquet`` or
+``embeddings.parquet`` where named), works on every row and whole text, and
+returns the full result.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from meterline.llm import (
     byte_bpe,
     decontamination,
+    heap_clusters,
     line_templates,
     ngram_join,
     pseudonyms,
@@ -22,6 +24,7 @@ from meterline.llm import (
     quality_rules,
     repeats,
     sharding,
+    toxicity,
 )
 from meterline.llm.text import read_table
 
@@ -80,6 +83,20 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pu_quality.scores(docs, good, "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether its label is held out, its toxicity score, 1 where that is 0.7 or more, and what was found."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    reviewed = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    predicted = F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    found = toxicity.scores(docs, reviewed, "doc_id")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "found")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per usable vector of ``embeddings``: its cluster and distance, with the clusters' inertia and centroid digests."""
+    return heap_clusters.cluster(read_table(spark, sf_dir, "embeddings"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: base counts, whether a fixed minimum fails and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
