@@ -48,3 +48,6 @@ DISTANCE_REPORT_MAX_MILES = 30.0
 # A zone lookup larger than this is never broadcast; joins fall back to a
 # shuffle join chosen by the optimizer.
 MAX_BROADCAST_ZONE_ROWS = 100_000
+
+# The same for tables with one row per pair of zones.
+MAX_BROADCAST_ROUTE_ROWS = 200_000

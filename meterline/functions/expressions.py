@@ -104,6 +104,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))).cast("long")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on a zone-less clock."""
+
+    def micros(ts: Column) -> Column:
+        fraction = F.date_part(F.lit("SECOND"), ts) % 1
+        return F.unix_timestamp(ts) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+    return micros(_col(end)) - micros(_col(start))
+
+
 def day_name(ts: Column | str) -> Column:
     """Full English weekday name, e.g. ``Sunday``."""
     return F.date_format(_col(ts), "EEEE")

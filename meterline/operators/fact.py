@@ -25,12 +25,13 @@ from meterline.operators.zones import with_dropoff_zone, with_pickup_zone
 from meterline.sources.schemas import TRIP_FACT_NAMES
 
 
-def build_trips(raw: DataFrame, dim_zone: DataFrame, trip_rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def build_trips(raw: DataFrame, dim_zone: DataFrame, trip_rules: TripRules = DEFAULT_RULES, *more: str) -> DataFrame:
     """Build the 25-column trip fact from raw trips and ``dim_zone``.
 
     ``dim_zone`` should already carry a size-checked broadcast hint (see
     :func:`meterline.operators.zones.sized_broadcast`).  Rules test the
     unrounded minutes and speed; the stored ones are rounded to one place.
+    Columns of ``raw`` named in ``more`` are added as they are.
     """
     pickup = F.col("tpep_pickup_datetime")
     kept = clean_trips(with_motion(raw), trip_rules)
@@ -53,10 +54,11 @@ def build_trips(raw: DataFrame, dim_zone: DataFrame, trip_rules: TripRules = DEF
         "tolls_amount",
         "total_amount",
         "airport_fee",
+        *more,
     )
     zoned = with_dropoff_zone(
         with_pickup_zone(shaped, dim_zone, "pickup_location_id"),
         dim_zone,
         "dropoff_location_id",
     )
-    return zoned.select(*TRIP_FACT_NAMES)
+    return zoned.select(*TRIP_FACT_NAMES, *more)

@@ -52,6 +52,36 @@ def monthly_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+# The dimensions of the dashboard's filters, and the flag that marks a subtotal over each.
+CUBE_FLAGS: dict[str, str] = {
+    "pickup_month": "all_months",
+    "pickup_borough": "all_boroughs",
+    "payment_label": "all_payments",
+    "is_airport_trip": "all_trips",
+}
+
+
+def dashboard_cube(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare for every combination of the dashboard's filters, with all subtotals.
+
+    A dimension that is summed over is NULL and its flag true; a NULL with a
+    false flag is a real one.  Trips are summed per full combination first, a
+    few thousand rows, so the sixteen groupings never multiply raw trips.
+    """
+    combinations = trips.groupBy(*CUBE_FLAGS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("total"),
+        F.sum("fare_amount").alias("fares"),
+    )
+    cube = combinations.cube(*CUBE_FLAGS).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in CUBE_FLAGS.items()],
+        F.sum("n").alias("trips"),
+        F.sum("total").alias("revenue"),
+        (F.sum("fares") / F.sum("n")).alias("avg_fare"),
+    )
+    return cube.where(F.col("trips").isNotNull())  # without trips there is no grand total either
+
+
 def best_zone_time_windows(trips: DataFrame) -> DataFrame:
     """Per weekday-hour slot, the busiest matched pickup zone and its share.
 

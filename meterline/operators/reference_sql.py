@@ -548,3 +548,110 @@ SELECT pickup_borough, length_class, CAST(trips AS BIGINT) AS trips,
 FROM g
 ORDER BY pickup_borough NULLS LAST,
          CASE length_class WHEN '0-2' THEN 1 WHEN '2-10' THEN 2 WHEN '10+' THEN 3 END"""
+
+DASHBOARD_CUBE_SQL = f"""WITH {_CTES}
+SELECT pickup_month, pickup_borough, payment_label, is_airport_trip,
+       GROUPING(pickup_month) = 1 AS all_months, GROUPING(pickup_borough) = 1 AS all_boroughs,
+       GROUPING(payment_label) = 1 AS all_payments, GROUPING(is_airport_trip) = 1 AS all_trips,
+       COUNT(*) AS trips, SUM(total_amount) AS revenue, AVG(fare_amount) AS avg_fare
+FROM fact
+GROUP BY CUBE (pickup_month, pickup_borough, payment_label, is_airport_trip)"""
+
+PEAK_CABS_IN_USE_SQL = f"""WITH {_CTES},
+days AS (SELECT CAST(range AS DATE) AS date FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2024-01-01', INTERVAL 1 DAY)),
+changes AS (SELECT pickup_ts AS instant, 1 AS change FROM fact UNION ALL SELECT dropoff_ts, -1 FROM fact
+            UNION ALL SELECT CAST(date AS TIMESTAMP), 0 FROM days),
+net AS (SELECT instant, SUM(change) AS change FROM changes GROUP BY instant),
+running AS (SELECT instant, SUM(change) OVER (ORDER BY instant) AS under_way FROM net),
+peaks AS (SELECT CAST(instant AS DATE) AS date, MAX(under_way) AS peak FROM running GROUP BY 1),
+instants AS (SELECT p.date, p.peak, MIN(r.instant) AS instant
+             FROM peaks p JOIN running r ON CAST(r.instant AS DATE) = p.date AND r.under_way = p.peak GROUP BY 1, 2),
+occupied AS (SELECT d.date, SUM(epoch_us(LEAST(f.dropoff_ts, d.date + INTERVAL 1 DAY))
+                                - epoch_us(GREATEST(f.pickup_ts, CAST(d.date AS TIMESTAMP)))) / 3.6e9 AS hours
+             FROM days d JOIN fact f ON f.pickup_ts < d.date + INTERVAL 1 DAY AND f.dropoff_ts > d.date GROUP BY 1)
+SELECT d.date, CAST(i.peak AS BIGINT) AS peak_trips, CASE WHEN i.peak > 0 THEN i.instant END AS peak_at,
+       CAST(COALESCE(o.hours, 0) AS DOUBLE) AS occupied_hours
+FROM days d LEFT JOIN instants i USING (date) LEFT JOIN occupied o USING (date)
+ORDER BY d.date"""
+
+
+def _ride_chain(rides: int) -> str:
+    """Values of 1, 2, ... rides, each taken over all trips of a zone and the value of the zone where they end."""
+    steps = ["worth0 AS (SELECT NULL::BIGINT AS zone, 0.0::DOUBLE AS value, 0.0::DOUBLE AS minutes)"]
+    for k in range(1, rides + 1):
+        steps.append(f"""worth{k} AS (
+  SELECT f.pickup_location_id AS zone, AVG(f.total_amount + COALESCE(w.value, 0)) AS value,
+         AVG(f.duration_min + COALESCE(w.minutes, 0)) AS minutes
+  FROM fact f LEFT JOIN worth{k - 1} w ON f.dropoff_location_id = w.zone
+  WHERE f.pickup_location_id IS NOT NULL GROUP BY 1)""")
+    return ",\n".join(steps)
+
+
+RIDE_CHAIN_VALUE_SQL = f"""WITH {_CTES},
+{_ride_chain(5)},
+counts AS (SELECT pickup_location_id AS zone, COUNT(*) AS trips FROM fact GROUP BY 1)
+SELECT c.zone AS pickup_location_id, c.trips, f.value AS first_ride, w.value AS five_rides,
+       w.minutes AS five_ride_minutes, 60 * w.value / w.minutes AS per_hour
+FROM counts c JOIN worth1 f USING (zone) JOIN worth5 w USING (zone)"""
+
+DETOUR_SUSPECTS_SQL = f"""WITH {_CTES},
+routed AS (SELECT * FROM fact WHERE pickup_location_id <> dropoff_location_id),
+placed AS (
+  SELECT *, COUNT(*) OVER route AS n,
+         ROW_NUMBER() OVER (route ORDER BY trip_distance) AS by_distance,
+         ROW_NUMBER() OVER (route ORDER BY fare_amount) AS by_fare
+  FROM routed WINDOW route AS (PARTITION BY pickup_location_id, dropoff_location_id)),
+usual AS (
+  SELECT pickup_location_id, dropoff_location_id, MAX(n) AS route_trips,
+         (MAX(trip_distance) FILTER (by_distance = (n + 1) // 2) + MAX(trip_distance) FILTER (by_distance = n // 2 + 1)) / 2 AS usual_distance,
+         (MAX(fare_amount) FILTER (by_fare = (n + 1) // 2) + MAX(fare_amount) FILTER (by_fare = n // 2 + 1)) / 2 AS usual_fare
+  FROM placed GROUP BY 1, 2)
+SELECT r.pickup_ts, r.dropoff_ts, r.pickup_location_id, r.dropoff_location_id, r.trip_distance, r.fare_amount,
+       u.route_trips, u.usual_distance, u.usual_fare
+FROM routed r JOIN usual u USING (pickup_location_id, dropoff_location_id)
+WHERE u.route_trips >= 10 AND r.trip_distance > 2 * u.usual_distance"""
+
+DRIVER_ALLOCATION_SQL = f"""WITH {_CTES},
+counts AS (
+  SELECT f.pickup_dow_num, f.pickup_hour, f.pickup_location_id, z.Zone AS zone_name, COUNT(*) AS trips
+  FROM fact f JOIN taxi_zones z ON f.pickup_location_id = z.LocationID AND z.service_zone <> 'N/A' GROUP BY 1, 2, 3, 4),
+shares AS (SELECT *, CAST(SUM(trips) OVER (PARTITION BY pickup_dow_num, pickup_hour) AS BIGINT) AS total FROM counts),
+ranked AS (
+  SELECT *, 1000 * trips // total AS whole,
+         ROW_NUMBER() OVER (PARTITION BY pickup_dow_num, pickup_hour ORDER BY 1000 * trips % total DESC, pickup_location_id) AS place
+  FROM shares),
+spare AS (SELECT *, 1000 - SUM(whole) OVER (PARTITION BY pickup_dow_num, pickup_hour) AS spare FROM ranked)
+SELECT pickup_dow_num, pickup_hour, pickup_location_id, zone_name, trips,
+       CAST(whole + CASE WHEN place <= spare THEN 1 ELSE 0 END AS BIGINT) AS drivers
+FROM spare"""
+
+ZONE_CAB_BALANCE_SQL = f"""WITH {_CTES},
+slots AS (SELECT z.LocationID, s.range // 24 + 1 AS dow_num, s.range % 24 AS hour FROM taxi_zones z, range(168) s),
+p AS (SELECT pickup_location_id AS LocationID, isodow(pickup_ts) AS dow_num, hour(pickup_ts) AS hour, COUNT(*) AS n FROM fact GROUP BY 1, 2, 3),
+d AS (SELECT dropoff_location_id AS LocationID, isodow(dropoff_ts) AS dow_num, hour(dropoff_ts) AS hour, COUNT(*) AS n FROM fact GROUP BY 1, 2, 3)
+SELECT LocationID, dow_num, hour, COALESCE(p.n, 0) AS pickups, COALESCE(d.n, 0) AS dropoffs,
+       CAST(SUM(COALESCE(d.n, 0) - COALESCE(p.n, 0)) OVER (PARTITION BY LocationID ORDER BY dow_num, hour) AS BIGINT) AS balance
+FROM slots LEFT JOIN p USING (LocationID, dow_num, hour) LEFT JOIN d USING (LocationID, dow_num, hour)"""
+
+_RIDE = """tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, PULocationID, DOLocationID,
+       payment_type, fare_amount, tip_amount, tolls_amount, total_amount, airport_fee"""
+
+DEDUPLICATE_TRIPS_SQL = f"""WITH {_CTES}
+SELECT {_RIDE}, MIN(source_file) AS source_file, COUNT(*) AS copies
+FROM raw GROUP BY ALL"""
+
+_BILL_PARTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
+
+CHARGE_RECONCILIATION_SQL = f"""WITH bills AS (
+  SELECT source_file, VendorID, total_amount, airport_fee, {", ".join(_BILL_PARTS)} FROM trip_records
+  UNION ALL
+  SELECT source_file, VendorID, total_amount, Airport_fee, {", ".join(_BILL_PARTS)} FROM trip_records_v2),
+gaps AS (
+  SELECT source_file, CAST(VendorID AS BIGINT) AS VendorID,
+         CAST(round(total_amount * 100) AS BIGINT)
+         - ({" + ".join(f"CAST(round({p} * 100) AS BIGINT)" for p in (*_BILL_PARTS, "airport_fee"))}) AS gap
+  FROM bills)
+SELECT source_file, VendorID, COUNT(*) AS rows, COUNT(*) FILTER (gap IS NULL) AS incomplete_rows,
+       COUNT(*) FILTER (gap = 0) AS matching_rows, COUNT(*) FILTER (gap > 0) AS over_rows,
+       COUNT(*) FILTER (gap < 0) AS under_rows, CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS gap_cents
+FROM gaps GROUP BY 1, 2"""

@@ -14,18 +14,21 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.config import DEFAULT_RULES, TripRules
-from meterline.operators import cleaning
+from meterline.config import DEFAULT_RULES, DISTANCE_REPORT_MAX_MILES, TripRules
+from meterline.operators import audits, cleaning
 from meterline.operators import reports as rep
 from meterline.operators.fact import build_trips
 from meterline.operators.features import with_motion
 from meterline.operators.zones import require_valid_lookup, sized_broadcast, zone_dimension
 from meterline.plans.tables import TripInputs
 from meterline.sources import storage
+from meterline.sources.schemas import BILL_COLUMNS
+from meterline.sources.trips import scan_trips
 
 MODEL_REPORT_DDL = (
     "raw_rows bigint, zone_rows bigint, trip_rows bigint, removed_rows bigint, "
@@ -135,6 +138,47 @@ def publish_reports(spark: SparkSession, model_dir: str, out_dir: str,
     return spark.createDataFrame(list(zip(names, written)), "report string, rows bigint")
 
 
+# The trips and the revenue column of each report; None where it shows no revenue.
+REPORT_TOTALS: dict[str, tuple[str, str | None]] = {
+    "demand_by_hour_dow": ("trips", None),
+    "daily_trend": ("trips", "revenue"),
+    "by_borough": ("trips", "total_revenue"),
+    "by_zone": ("trips", "revenue"),
+    "airport_vs_city": ("trips", None),
+    "payment_mix": ("trips", None),
+    "fare_by_distance": ("trips", None),
+    "kpi_summary": ("total_trips", "total_revenue"),
+}
+
+
+def reconcile_reports(spark: SparkSession, model_dir: str, reports_dir: str) -> DataFrame:
+    """Check exported reports against the stored trip fact; one row per report.
+
+    Trips must match exactly.  Revenue was rounded to whole dollars in every
+    row, so it may differ by half a dollar per row and a little for the
+    rounding of the sums themselves.  Nothing is written.
+    """
+    fact = storage.read_trips(spark, f"{model_dir}/trips").agg(
+        F.count(F.lit(1)).alias("all_trips"),
+        F.count_if(F.col("trip_distance") <= DISTANCE_REPORT_MAX_MILES).alias("short_trips"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("fact_revenue"),
+    ).first()
+    found = []
+    for name, (trips, revenue) in REPORT_TOTALS.items():
+        exported = storage.read_csv_report(spark, f"{reports_dir}/{name}", REPORT_SCHEMAS[name])
+        found.append(exported.agg(
+            F.lit(name).alias("report"),
+            F.coalesce(F.sum(trips), F.lit(0)).alias("report_trips"),
+            F.lit(fact.short_trips if name == "fare_by_distance" else fact.all_trips).cast("long").alias("expected_trips"),
+            (F.coalesce(F.sum(revenue), F.lit(0.0)) if revenue else F.lit(None).cast("double")).alias("report_revenue"),
+            F.lit(fact.fact_revenue).alias("fact_revenue"),
+            F.count(F.lit(1)).alias("rows"),
+        ))
+    close = F.abs(F.col("report_revenue") - F.col("fact_revenue")) <= 0.51 * F.col("rows")
+    agrees = (F.col("report_trips") == F.col("expected_trips")) & F.coalesce(close, F.lit(True))
+    return reduce(DataFrame.unionAll, found).withColumn("agrees", agrees).drop("rows")
+
+
 # Jobs over a data folder ------------------------------------------------------
 
 def zone_lookup_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,3 +270,43 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{storage.run_folder(spark, 'quarantine')}/quarantine"
     storage.rebuild_table(cleaning.quarantine_rows(with_motion(inputs.raw()), inputs.trip_rules), path)
     return spark.read.parquet(path)
+
+
+def reconcile_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model, publish its reports, and check the exported files against the stored fact."""
+    inputs = TripInputs(spark, data_dir)
+    root = storage.run_folder(spark, "reconcile")
+    build_model(spark, inputs.raw(), inputs.lookup(), f"{root}/model")
+    publish_reports(spark, f"{root}/model", f"{root}/reports")
+    return reconcile_reports(spark, f"{root}/model", f"{root}/reports")
+
+
+def store_distinct_rides(raw: DataFrame, path: str) -> DataFrame:
+    """Store every ride once under ``path/rides`` and what was left out under ``path/surplus``; return the rides.
+
+    Both replace earlier contents.  The surplus table counts, per ride and
+    monthly file, the rows beyond the first, for review.
+    """
+    spark = raw.sparkSession
+    storage.rebuild_table(audits.ride_copies(raw), f"{path}/rides")
+    rides = spark.read.parquet(f"{path}/rides")
+    storage.rebuild_table(audits.surplus_copies(rides), f"{path}/surplus")
+    return rides.drop("files")
+
+
+def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw trips with every ride once, and the surplus copies apart."""
+    return store_distinct_rides(TripInputs(spark, data_dir).raw(), storage.run_folder(spark, "rides"))
+
+
+def reconcile_charges(bills: DataFrame, review_path: str) -> DataFrame:
+    """Store every bill that doesn't add up, with its gap, for review; return the counts per file and vendor."""
+    judged = audits.with_bill_gap(bills)
+    storage.rebuild_table(judged.where(F.col("gap_cents") != 0), review_path)
+    return audits.charge_reconciliation(judged)
+
+
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the charges of all raw trips, refunds and repeats included."""
+    bills = scan_trips(spark, TripInputs(spark, data_dir).trip_paths, BILL_COLUMNS)
+    return reconcile_charges(bills, f"{storage.run_folder(spark, 'charges')}/review")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import cleaning, features, insights, quality, zones
+from meterline.operators import cleaning, features, insights, positioning, quality, routes, zones
 from meterline.operators import reports as rep
 from meterline.plans.tables import TripInputs
 from meterline.sources.trips import scan_months as _scan_months
@@ -283,3 +283,36 @@ def tip_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaning rule, the spread of the tested values among rejected rows."""
     return cleaning.rejected_value_ranges(TripInputs(spark, data_dir).moving())
+
+
+# Where cabs are and where they are wanted -------------------------------------
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.dashboard_cube(TripInputs(spark, data_dir).trips())
+
+
+def peak_cabs_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positioning.peak_cabs_in_use(TripInputs(spark, data_dir).trips())
+
+
+def ride_chain_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positioning.ride_chain_value(TripInputs(spark, data_dir).trips())
+
+
+def detour_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.detour_suspects(TripInputs(spark, data_dir).trips())
+
+
+def driver_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = TripInputs(spark, data_dir)
+    return positioning.driver_allocation(inputs.trips(), inputs.dim_zone())
+
+
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = TripInputs(spark, data_dir)
+    return positioning.zone_cab_balance(inputs.trips(), inputs.dim_zone())
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = TripInputs(spark, data_dir)
+    return positioning.demand_forecast(inputs.trips(), inputs.dim_zone())

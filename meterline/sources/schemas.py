@@ -32,6 +32,26 @@ RAW_TRIP_COLUMNS: tuple[tuple[str, DataType], ...] = (
     ("source_file", StringType()),
 )
 
+# The parts that make up a bill's total_amount.
+BILL_PARTS: tuple[str, ...] = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+BILL_COLUMNS: tuple[tuple[str, DataType], ...] = (
+    ("VendorID", LongType()),
+    ("tpep_pickup_datetime", TimestampNTZType()),
+    ("tpep_dropoff_datetime", TimestampNTZType()),
+    *((name, DoubleType()) for name in (*BILL_PARTS, "total_amount")),
+    ("source_file", StringType()),
+)
+
 RAW_TRIP_SCHEMA = StructType([StructField(n, t, True) for n, t in RAW_TRIP_COLUMNS])
 
 ZONE_LOOKUP_SCHEMA = StructType(

@@ -48,6 +48,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/meterline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read from there, for results that several steps use."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rebuild_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store ``df`` as Parquet at ``path``, replacing earlier contents."""
     writer = df.write.mode("overwrite")

@@ -19,6 +19,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from meterline.sources.schemas import RAW_TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
 
@@ -36,10 +37,12 @@ def _resolve(df: DataFrame, wanted: str) -> str | None:
     return (exact or matches)[0]
 
 
-def conform_trips(df: DataFrame, origin: str = "input") -> DataFrame:
-    """Bring one physical trip layout to the declared raw schema.
+def conform_trips(
+    df: DataFrame, origin: str = "input", columns: Sequence[tuple[str, DataType]] = RAW_TRIP_COLUMNS
+) -> DataFrame:
+    """Bring one physical trip layout to a declared schema.
 
-    Keeps the required columns in declared order, casts each to its declared
+    Keeps the required ``columns`` in declared order, casts each to its declared
     type (all casts widen without loss) and fails early, before any job
     runs, when a required column is missing.  Files that do not store
     ``source_file`` get it from the name of the file each row was read from
@@ -47,7 +50,7 @@ def conform_trips(df: DataFrame, origin: str = "input") -> DataFrame:
     """
     cols = []
     missing = []
-    for name, dtype in RAW_TRIP_COLUMNS:
+    for name, dtype in columns:
         stored = _resolve(df, name)
         if stored is None and name == "source_file":
             cols.append(F.col("_metadata.file_name").alias(name))
@@ -81,17 +84,20 @@ def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     return _layouts(spark, files[:half]) + _layouts(spark, files[half:])
 
 
-def scan_trips(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def scan_trips(
+    spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[tuple[str, DataType]] = RAW_TRIP_COLUMNS
+) -> DataFrame:
     """All rows of the given trip files, folders or globs as one raw trip table.
 
     A folder may mix files of several physical layouts.  Rows are neither
-    filtered nor de-duplicated.
+    filtered nor de-duplicated.  ``columns`` declares what is read, by default
+    what the trip fact needs.
     """
     if isinstance(paths, str):
         paths = [paths]
     if not paths:
         raise ValueError("scan_trips needs at least one path")
-    parts = [conform_trips(part, origin=p) for p in paths for part in _layouts(spark, [p])]
+    parts = [conform_trips(part, p, columns) for p in paths for part in _layouts(spark, [p])]
     return reduce(DataFrame.unionByName, parts)
 
 

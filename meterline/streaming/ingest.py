@@ -14,6 +14,7 @@ table format.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,24 +40,24 @@ class Landing:
     pattern: str = "*.parquet"
 
 
-def ingest_new_files(
+def stream_new_files(
     spark: SparkSession,
     landing: Landing,
-    table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 16,
+    add: Callable[[DataFrame, str], None],
+    files_per_batch: int,
 ) -> None:
-    """Append every not-yet-loaded landed file to the raw trip table.
+    """Hand the raw trips of all files not seen before to ``add``, and stop.
 
-    Processes all files present at its start, in micro-batches of
-    ``files_per_batch`` files, and stops.  Already loaded files are skipped by
-    the file source's checkpoint; a replayed batch overwrites its own folder.
+    ``add(raw, folder)`` gets the trips of up to ``files_per_batch`` files and the
+    batch's folder name.  After a stop the last batch may come again, with the
+    same files and name.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         files = [row.path for row in batch.collect()]  # at most files_per_batch names
         if files:
-            scan_trips(batch.sparkSession, files).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+            add(scan_trips(batch.sparkSession, files), f"batch={batch_id}")
 
     query = (
         spark.readStream.format("binaryFile")
@@ -65,7 +66,7 @@ def ingest_new_files(
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing.folder)
         .select("path")
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -73,6 +74,26 @@ def ingest_new_files(
     query.awaitTermination()
 
 
+def ingest_new_files(
+    spark: SparkSession,
+    landing: Landing,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int = 16,
+) -> None:
+    """Append every not-yet-loaded landed file to the raw trip table.
+
+    Processes all files present at its start, in micro-batches of
+    ``files_per_batch`` files, and stops.  Already loaded files are skipped by
+    the file source's checkpoint; a replayed batch overwrites its own folder.
+    """
+
+    def add(raw: DataFrame, batch: str) -> None:
+        raw.write.mode("overwrite").parquet(f"{table_path}/{batch}")
+
+    stream_new_files(spark, landing, checkpoint_path, add, files_per_batch)
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw trip table written by :func:`ingest_new_files`, in raw columns."""
     return spark.read.parquet(table_path).select(*RAW_NAMES)

@@ -65,6 +65,14 @@ CASES = {
     "airport_fee_audit": (reports.airport_fee_audit, sql.AIRPORT_FEE_AUDIT_SQL, 3),
     "dropoff_zone_demand": (reports.dropoff_zone_demand, sql.DROPOFF_ZONE_DEMAND_SQL, 3),
     "trip_length_mix_by_borough": (reports.trip_length_mix_by_borough, sql.TRIP_LENGTH_MIX_BY_BOROUGH_SQL, 2),
+    "dashboard_cube": (reports.dashboard_cube, sql.DASHBOARD_CUBE_SQL, 0),
+    "peak_cabs_in_use": (reports.peak_cabs_in_use, sql.PEAK_CABS_IN_USE_SQL, 1),
+    "ride_chain_value": (reports.ride_chain_value, sql.RIDE_CHAIN_VALUE_SQL, 0),
+    "detour_suspects": (reports.detour_suspects, sql.DETOUR_SUSPECTS_SQL, 0),
+    "driver_allocation": (reports.driver_allocation, sql.DRIVER_ALLOCATION_SQL, 0),
+    "zone_cab_balance": (reports.zone_cab_balance, sql.ZONE_CAB_BALANCE_SQL, 0),
+    "deduplicate_trips": (jobs.deduplicate_trips, sql.DEDUPLICATE_TRIPS_SQL, 0),
+    "charge_reconciliation": (jobs.charge_reconciliation, sql.CHARGE_RECONCILIATION_SQL, 0),
     "quarantine_rejected_trips": (jobs.quarantine_rejected_trips, sql.QUARANTINE_REJECTED_TRIPS_SQL, 0),
     "zone_lookup_dimension": (jobs.zone_lookup_dimension, sql.ZONE_LOOKUP_DIMENSION_SQL, 0),
     "build_trip_model": (jobs.build_trip_model, sql.BUILD_TRIP_MODEL_SQL, 0),
