@@ -1,9 +1,11 @@
 """Stored tables and exports: the zone dimension, the trip fact and report CSVs.
 
 Writes use Spark's own ``overwrite`` mode, so a rerun replaces earlier
-contents instead of adding a second copy; Spark's commit protocol makes each
-write all-or-nothing, so a lost executor or a retried task never leaves
-half a table behind.
+contents instead of adding a second copy, and a lost executor or a retried
+task leaves no half-written files.  Spark removes the earlier contents before
+it writes the new ones: after a failed rebuild the table is missing until the
+job has run again.  Where new rows may be rejected they are written apart and
+checked first (see :func:`replace_month_partition`).
 
 Where jobs need scratch or output space of their own they take it under the
 shared folder the cluster names in ``spark.checkpoint.dir`` (see
@@ -12,11 +14,11 @@ shared folder the cluster names in ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import ParseException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -84,59 +86,76 @@ def replace_month_partition(rebuilt_month: DataFrame, path: str, month: str) ->
     """Replace one pickup-month partition of the stored fact, leaving others untouched.
 
     ``rebuilt_month`` holds fact rows picked up in ``month`` ('YYYY-MM'); without
-    any, the stored month ends up empty.  Only that month's folder is
-    overwritten.  A row of another month fails the write.
+    any, the stored month ends up empty.  A row of another month is an error.
+    The new rows are written to a run folder first, so an error while they are
+    computed or checked leaves the stored month as it was.  Then only that
+    month's folder is overwritten.
     """
     month_of = year_month("pickup_ts")
     wrong = F.raise_error(F.concat(F.lit(f"a row outside {month}: "), F.coalesce(month_of, F.lit("no pickup"))))
     checked = F.when(month_of == F.lit(month), F.col("pickup_ts")).otherwise(wrong)
-    rebuild_table(rebuilt_month.withColumn("pickup_ts", checked), f"{path}/{PARTITION_COLUMN}={month}")
+    accepted = stored(rebuilt_month.withColumn("pickup_ts", checked), "month")
+    rebuild_table(accepted, f"{path}/{PARTITION_COLUMN}={month}")
 
 
 def query_stored_tables(spark: SparkSession, model_dir: str, sql: str) -> DataFrame:
     """Run ``sql`` over the stored ``dim_zone`` and ``trips`` tables of ``model_dir``.
 
-    The tables are opened as temporary views over the stored files.  Only a
-    query is accepted: anything else fails before it runs.
+    The tables are opened as temporary views over the stored files.  The text
+    is run as a subquery, where Spark's parser allows nothing that writes:
+    anything but one query fails before it runs.
     """
-    if not re.match(r"(\s|\(|--[^\n]*\n|/\*.*?\*/)*(SELECT|WITH|FROM|VALUES|TABLE)\b", sql, re.I | re.S) or re.search(
-        r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET)\b", sql, re.I
-    ):
-        raise ValueError("only queries can be run over the stored tables")
     spark.read.parquet(f"{model_dir}/dim_zone").createOrReplaceTempView("dim_zone")
     read_trips(spark, f"{model_dir}/trips").createOrReplaceTempView("trips")
-    return spark.sql(sql)
+    try:
+        return spark.sql(f"SELECT * FROM (\n{sql.rstrip().removesuffix(';')}\n)")
+    except ParseException as error:
+        raise ValueError("only queries can be run over the stored tables") from error
+
+
+def _plain(number: Column) -> Column:
+    """A number's text without an exponent and without a ``.0`` at the end."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in (1, 2, 3, 4))
+    digits = F.concat(whole, F.regexp_replace(fraction, "0+$", ""))
+    before_point = exponent.try_cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -before_point), digits)
+    large = F.rpad(digits, before_point, "0")  # cuts off what belongs behind the point
+    rest = F.substr(digits, before_point + 1)
+    large = F.when(rest == "", large).otherwise(F.concat(large, F.lit("."), rest))
+    moved = F.concat(sign, F.when(before_point > 0, large).otherwise(small))
+    return F.when(F.contains(number, F.lit("E")), moved).otherwise(F.regexp_replace(number, r"\.0$", ""))
 
 
 def plain_digits(df: DataFrame) -> DataFrame:
     """Doubles rendered as plain decimal text, never in exponent form.
 
     Spark's CSV writer prints large doubles as ``1.07E9``; a dashboard tool
-    expects ``1070700105``.  Each double is formatted through a decimal with
-    trailing zeros trimmed.
+    expects ``1070700105``.  The digits of the exponent form are kept and the
+    point is moved, so every finite double is read back unchanged.
     """
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            text = c.try_cast("decimal(38,10)").cast("string")
-            text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-            text = F.regexp_replace(text, r"\.$", "")
-            c = text
+            c = _plain(c.cast("string"))
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
 
 def export_csv(report: DataFrame, path: str) -> None:
-    """Write one summary report as a single CSV part file with a header.
+    """Write one summary report as a single CSV part file with a header, in the report's order.
 
-    ``coalesce(1)`` without a shuffle gathers the already-sorted report into
-    one writer task, which keeps its order; it is meant for summaries of at
-    most thousands of rows, never for the fact.
+    One writer task gathers the sorted report; as it may get its parts in any
+    order, rows are numbered before and sorted by that number.  This is meant for
+    summaries of at most thousands of rows, never for the fact.
     """
+    place = "_place_in_report"
     (
         plain_digits(report)
+        .withColumn(place, F.monotonically_increasing_id())
         .coalesce(1)
+        .sortWithinPartitions(place)
+        .drop(place)
         .write.mode("overwrite")
         .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)

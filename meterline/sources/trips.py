@@ -19,11 +19,15 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from meterline.sources.schemas import RAW_TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
 
 
+# Stands for NULL while a CSV file is read, so that quoted empty text is told from it.
+NO_TEXT = "\0"
+
+
 class MissingColumnError(ValueError):
     """A required column is absent from an input table."""
 
@@ -67,21 +71,29 @@ def conform_trips(
     return df.select(*cols)
 
 
-def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """The files behind ``paths`` as one table per physical layout.
+def _same_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[StructType, list[str]]]:
+    """The files behind ``paths`` in groups whose schemas merge, each with the merged schema.
 
     Spark compares the files' schemas in one job.  Where they don't merge, the
     files are halved by name: monthly files change their layout now and then,
     so a few halvings part them.
     """
     try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+        return [(spark.read.option("mergeSchema", True).parquet(*paths).schema, list(paths))]
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
     files = sorted(unquote(name) for name in spark.read.parquet(*paths).inputFiles())
     half = len(files) // 2
-    return _layouts(spark, files[:half]) + _layouts(spark, files[half:])
+    return _same_layout(spark, files[:half]) + _same_layout(spark, files[half:])
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """The files behind ``paths`` as one table per physical layout, however the layouts alternate."""
+    layouts: dict[str, tuple[StructType, list[str]]] = {}
+    for schema, files in _same_layout(spark, paths):
+        layouts.setdefault(schema.json(), (schema, []))[1].extend(files)
+    return [spark.read.schema(schema).parquet(*files) for schema, files in layouts.values()]
 
 
 def scan_trips(
@@ -128,8 +140,15 @@ def scan_month_files(spark: SparkSession, folder: str, year: int, months: Iterab
 
 
 def scan_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup from Parquet or a CSV file with a header row."""
-    df = spark.read.csv(path, header=True, escape='"') if path.lower().endswith(".csv") else spark.read.parquet(path)
+    """The zone lookup from Parquet or a CSV file with a header row.
+
+    Columns are found by name.  Quoted text of a CSV file comes back as it is,
+    line breaks and blanks included; only an empty field without quotes is NULL.
+    """
+    if path.lower().endswith(".csv"):
+        df = spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue=NO_TEXT)
+    else:
+        df = spark.read.parquet(path)
     cols = []
     for field in ZONE_LOOKUP_SCHEMA.fields:
         stored = _resolve(df, field.name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -40,15 +40,15 @@ def _values(seed: int, n: int) -> list:
     return out
 
 
-def test_exact_sum_and_mean_match_decimal_arithmetic(spark):
+def test_exact_sum_and_mean_are_those_of_the_stored_doubles(spark):
     for seed in range(3):
         values = _values(seed, 997)
         df = spark.createDataFrame([(i % 7, v) for i, v in enumerate(values)], "g int, x double")
         got = {r["g"]: r for r in df.groupBy("g").agg(
             exact_sum("x").alias("s"), exact_avg("x").alias("m")).collect()}
         for g in range(7):
-            xs = [Decimal(repr(v)) for i, v in enumerate(values) if i % 7 == g and v is not None]
-            total = sum(xs, Decimal(0))
+            xs = [Fraction(v) for i, v in enumerate(values) if i % 7 == g and v is not None]
+            total = sum(xs)
             assert got[g]["s"] == float(total)
             assert abs(got[g]["m"] - float(total / len(xs))) <= 1e-12 * max(1.0, abs(float(total / len(xs))))
 

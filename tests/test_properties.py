@@ -10,6 +10,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from meterline.operators import reports as rep
 from meterline.operators.tip_model import tip_rate_model
@@ -100,8 +101,9 @@ def test_replace_month_partition_leaves_other_months_untouched(spark, small_dir,
     after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/pickup_ym=2023-0*/*.parquet")}
     assert before == after
     assert storage.read_trips(spark, path).count() == inputs.trips().count()
-    with pytest.raises(ValueError):
+    with pytest.raises(SparkRuntimeException, match="a row outside 2023-11"):
         storage.replace_month_partition(inputs.trips(), path, "2023-11")
+    assert storage.read_trips(spark, path).count() == inputs.trips().count()  # the rejected rows replaced nothing
 
 
 def test_query_stored_tables_runs_caller_sql(spark, small_dir):
