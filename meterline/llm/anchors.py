@@ -35,11 +35,10 @@ class Windows:
         starts, ends, firsts = word_spans(data, offsets)
         return span_hashes(data, starts, ends), firsts, data, starts, ends
 
-    def stretches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per stretch: its text, its anchor, a hash of its tokens, its first window and the number of windows."""
-        values, firsts, *_ = self.tokens(texts)
+    def stretches(self, values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per stretch of the texts that start at ``firsts``: its text, its anchor, its first window and the number of windows."""
         if len(values) < self.length:
-            return (np.zeros(0, np.int64),) * 5
+            return (np.zeros(0, np.int64),) * 4
         grams = rolling_hashes(values, self.anchor)
         high, low = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
         least = sliding_minimum(grams & high | np.arange(len(grams), dtype=np.uint64), self.length - self.anchor + 1)
@@ -55,5 +54,4 @@ class Windows:
         total = np.append(0, np.cumsum(valid))
         n = np.diff(np.append(total[starts], total[-1]))
         text = np.searchsorted(firsts, starts, "right") - 1
-        content = span_hashes(values, starts, starts + n + self.length - 1)
-        return text, grams[at[starts]].view(np.int64), content.view(np.int64), starts - firsts[text], n
+        return text, grams[at[starts]].view(np.int64), starts - firsts[text], n

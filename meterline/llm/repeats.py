@@ -4,7 +4,9 @@ Every token (byte or word) covered by a repeated window is removed, its first
 occurrence included.  Windows are judged on the input and never cross texts.
 
 Stretches of windows with equal anchors are brought together (see
-:mod:`meterline.llm.anchors`).  Equal stretches are merged first and are
+:mod:`meterline.llm.anchors`).  Most anchors occur once.  A first pass counts
+them and marks the others in a bitmap of fixed size, so that the second one
+writes and shuffles only stretches that may be repeated.  Equal stretches are merged first and are
 repeated as a whole; so a group of copies, however large, weighs as much as
 one.  Stretches that differ are put into shards of bounded size, which hold
 all that share an anchor, and an index of the shard finds the repeated
@@ -24,73 +26,91 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm import fm_index, suffix_array
 from meterline.llm.anchors import Windows
-from meterline.llm.sequences import binary_array, byte_slices, flat_bytes, ranges, span_hashes, word_spans
+from meterline.llm.sequences import SLICE_BYTES, binary_array, byte_slices, flat_bytes, ranges, span_hashes, word_spans
 from meterline.llm.text import checkpointed, sized_broadcast
 
 BYTE_WINDOWS = Windows(words=False, length=200, anchor=24)
 WORD_WINDOWS = Windows(words=True, length=35, anchor=4)
 SHARD_BYTES = 2 << 20
 
+# Slots of the bitmap, 32 MB, and how many Spark puts into one value.  With very
+# many anchors more of them share a slot; then more stretches are looked at in vain.
+MARKS, PART_MARKS = 1 << 28, 1 << 15
 
-def _stretches(keyed: DataFrame, windows: Windows) -> DataFrame:
-    """Per stretch: anchor, content (a hash of its tokens), text_hash, its first window and how many it has."""
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
+    """The anchors that more than one stretch has."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                text, anchor, content, first, n = windows.stretches(part.column("text"))
-                columns = [pa.array(anchor), pa.array(content), part.column("text_hash").take(pa.array(text))]
-                columns += [pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "text_hash", "first", "n"])
+                values, firsts, *_ = windows.tokens(part.column("text"))
+                anchors, times = np.unique(windows.stretches(values, firsts)[1], return_counts=True)
+                columns = [pa.array(anchors), pa.array(times.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "times"])
 
-    return keyed.mapInArrow(found, "anchor long, content long, text_hash long, first int, n int")
+    counts = docs.select("text").mapInArrow(counted, "anchor long, times long")
+    return counts.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
 
 
-def _passages(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The bytes of the stretches listed in ``cuts`` of each text: shard, content and passage."""
+def _marked(anchors: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit for each of ``MARKS`` slots: whether one of ``anchors`` falls there.  Its size is fixed."""
+    slot = F.pmod("anchor", F.lit(MARKS)) + 1
+    bits = anchors.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    marks = np.zeros((MARKS // PART_MARKS, PART_MARKS // 8), np.uint8)
+    for row in bits.toLocalIterator():
+        marks[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return anchors.sparkSession.sparkContext.broadcast(marks.reshape(-1))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _stretches(keyed: DataFrame, windows: Windows, marked: Broadcast[np.ndarray]) -> DataFrame:
+    """The stretches whose anchor is marked: anchor, content (a hash of its tokens), text_hash, first window, number of windows and bytes."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = marked.value
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                _, firsts, data, starts, ends = windows.tokens(part.column("text"))
-                lists = part.column("cuts")
-                cuts = lists.flatten()
-                text = np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths()))
-                first = firsts[text] + np.asarray(cuts.field("first"))
-                begin, end = starts[first], ends[first + np.asarray(cuts.field("n")) + windows.length - 2]
+                values, firsts, data, starts, ends = windows.tokens(part.column("text"))
+                text, anchor, first, n = windows.stretches(values, firsts)
+                slot = anchor % MARKS
+                kept = np.flatnonzero(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                text, anchor, first, n = text[kept], anchor[kept], first[kept], n[kept]
+                at = firsts[text] + first
+                content = span_hashes(values, at, at + n + windows.length - 1).view(np.int64)
+                begin, end = starts[at], ends[at + n + windows.length - 2]
                 passages = binary_array(data[ranges(begin, end - begin)], np.append(0, np.cumsum(end - begin)))
-                columns = [cuts.field("shard"), cuts.field("content"), passages]
-                yield pa.RecordBatch.from_arrays(columns, names=["shard", "content", "passage"])
+                columns = [pa.array(anchor), pa.array(content), part.column("text_hash").take(pa.array(text))]
+                columns += [pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), passages]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "text_hash", "first", "n", "passage"])
 
-    return texts.mapInArrow(cut, "shard long, content long, passage binary")
+    return keyed.mapInArrow(found, "anchor long, content long, text_hash long, first int, n int, passage binary")
 
 
-def _single_windows(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Every window of the stretches listed in ``cuts``: its hash, text_hash and place, and its content and place there."""
+def _single_windows(contents: DataFrame, windows: Windows) -> DataFrame:
+    """Every window of the passages: its hash, its content, its place there and its bytes."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch, "text"):
-                values, firsts, *_ = windows.tokens(part.column("text"))
-                lists = part.column("cuts")
-                cuts = lists.flatten()
-                n = np.asarray(cuts.field("n")).astype(np.int64)
-                text = np.repeat(np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths())), n)
-                first = ranges(np.asarray(cuts.field("first")).astype(np.int64), n)
-                begin = ranges(np.zeros(len(n), np.int64), n)
-                at = firsts[text] + first
+            for part in byte_slices(batch, "passage", SLICE_BYTES // windows.length):
+                values, firsts, data, starts, ends = windows.tokens(part.column("passage"))
+                n = np.asarray(part.column("n")).astype(np.int64)
+                at = ranges(firsts[:-1], n)
+                begin, end = starts[at], ends[at + windows.length - 1]
                 window = span_hashes(values, at, at + windows.length).view(np.int64)
-                content = cuts.field("content").take(pa.array(np.repeat(np.arange(len(n)), n)))
-                columns = [pa.array(window), part.column("text_hash").take(pa.array(text)), pa.array(first.astype(np.int32))]
-                columns += [content, pa.array(begin.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["window", "text_hash", "first", "content", "begin"])
+                passages = binary_array(data[ranges(begin, end - begin)], np.append(0, np.cumsum(end - begin)))
+                content = part.column("content").take(pa.array(np.repeat(np.arange(len(n)), n)))
+                columns = [pa.array(window), content, pa.array(ranges(np.zeros(len(n), np.int64), n).astype(np.int32)), passages]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "content", "begin", "passage"])
 
-    return texts.mapInArrow(found, "window long, text_hash long, first int, content long, begin int")
+    return contents.select("content", "n", "passage").mapInArrow(found, "window long, content long, begin int, passage binary")
 
 
 def _repeated_in_shard(windows: Windows):
@@ -126,35 +146,34 @@ def _repeated_in_shard(windows: Windows):
     return search
 
 
+def _in_shards(parts: DataFrame) -> DataFrame:
+    """The passages dealt out by their key to so many shards that each gets about ``SHARD_BYTES``."""
+    n_bytes = parts.agg(F.sum(F.length("passage"))).first()[0] or 0
+    return parts.select(F.pmod("key", F.lit(n_bytes // SHARD_BYTES + 1)).alias("shard"), "content", "passage")
+
+
 def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     """Runs of repeated windows per text: text_hash and ``runs``, an array of (first, n)."""
     keyed = docs.select("text", F.xxhash64("text").alias("text_hash"))
-    stretches = checkpointed(_stretches(keyed, windows))
+    stretches = checkpointed(_stretches(keyed, windows, _marked(_repeated_anchors(docs, windows))))
     # Copies are merged where they lie, so no anchor brings them all to one task.
-    one = F.min(F.struct("text_hash", "first", "n")).alias("one")
-    contents = checkpointed(stretches.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), one))
-    whole = contents.where("copies > 1").select("content", F.lit(0).alias("begin"), F.col("one.n").alias("length"))
-    token_bytes = 6 if windows.words else 1
-    size = F.sum(F.col("one.n") + windows.length) * token_bytes
+    one = (F.first("n").alias("n"), F.first("passage").alias("passage"))
+    contents = checkpointed(stretches.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), *one))
+    whole = contents.where("copies > 1").select("content", F.lit(0).alias("begin"), F.col("n").alias("length"))
+    size = F.sum(F.length("passage"))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), (size > SHARD_BYTES).alias("crowded"))
     several = checkpointed(several.where("contents > 1").select("anchor", "crowded"))
-    differing = contents.join(sized_broadcast(several), "anchor").select("anchor", "crowded", "content", "one.*")
-    parts = differing.where("NOT crowded").select(F.xxhash64("anchor").alias("key"), "content", "text_hash", "first", "n")
+    differing = contents.join(sized_broadcast(several), "anchor")
+    parts = differing.where("NOT crowded").select(F.xxhash64("anchor").alias("key"), "content", "passage")
     single = None
     if not several.where("crowded").isEmpty():
-        cuts = differing.where("crowded").groupBy("text_hash").agg(F.collect_list(F.struct("content", "first", "n")).alias("cuts"))
-        texts = keyed.join(cuts, "text_hash").dropDuplicates(["text_hash"])
-        single = checkpointed(_single_windows(texts, windows))
-        place = F.struct("text_hash", "first")
+        single = _single_windows(differing.where("crowded"), windows)
+        place = F.struct("content", "begin", "passage")
         pairs = single.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-        pairs = pairs.select("window", F.inline(F.array("low", "high")))
-        pairs = pairs.select(F.xxhash64("window").alias("key"), F.col("window").alias("content"), "text_hash", "first", F.lit(1).alias("n"))
+        pairs = pairs.select(F.col("window").alias("key"), F.inline(F.array("low", "high")))
+        pairs = pairs.select(F.xxhash64("key").alias("key"), F.col("key").alias("content"), "passage")
         parts = checkpointed(parts.union(pairs))
-    n_bytes = parts.agg(F.sum(F.col("n") + windows.length)).first()[0] or 0
-    shard = F.pmod("key", F.lit(n_bytes * token_bytes // SHARD_BYTES + 1)).alias("shard")
-    cuts = parts.groupBy("text_hash").agg(F.collect_list(F.struct(shard, "content", "first", "n")).alias("cuts"))
-    texts = keyed.join(cuts, "text_hash").dropDuplicates(["text_hash"])
-    searched = _passages(texts, windows).groupBy("shard").applyInArrow(
+    searched = _in_shards(parts).groupBy("shard").applyInArrow(
         _repeated_in_shard(windows), "content long, begin int, length int"
     )
     if single is not None:
@@ -162,7 +181,7 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
         repeated = searched.select(F.col("content").alias("window")).distinct()
         again = single.join(repeated, "window").select("content", "begin", F.lit(1).alias("length"))
         searched = searched.union(again)
-    runs = stretches.join(checkpointed(whole.union(searched)), "content")
+    runs = stretches.select("content", "text_hash", "first").join(checkpointed(whole.union(searched)), "content")
     run = F.struct((F.col("first") + F.col("begin")).alias("first"), F.col("length").alias("n"))
     return runs.groupBy("text_hash").agg(F.collect_set(run).alias("runs"))
 

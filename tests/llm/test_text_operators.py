@@ -90,9 +90,9 @@ def test_repeated_windows_are_removed_and_nothing_else(docs, texts, windows):
 def test_a_passage_of_very_many_texts_is_spread_over_shards(spark, monkeypatch, windows):
     passage = prose(1, 60)
     rows = [(i, f"{prose(100 + i, 50)} {'so ' * (i % 2)}{passage} {prose(1000 + i, 50)}") for i in range(150)]
-    indexed, passages = [], repeats._passages
+    indexed, in_shards = [], repeats._in_shards
     monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
-    monkeypatch.setattr(repeats, "_passages", lambda *args: indexed.append(passages(*args)) or indexed[-1])
+    monkeypatch.setattr(repeats, "_in_shards", lambda parts: indexed.append(in_shards(parts)) or indexed[-1])
     found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), windows)
     found = found.select("doc_id", "n_tokens", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
     assert sorted(map(tuple, found)) == expected_repeats(rows, windows.length, windows.words)
