@@ -114,9 +114,14 @@ def _single_windows(contents: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _repeated_in_shard(windows: Windows):
-    """A function from the passages of a shard to runs of repeated windows: content, begin and length."""
+    """A function from the passages of a shard to runs of repeated windows: content, begin and length.
+
+    A passage that is alone in its group shares no window with another and isn't indexed.
+    """
 
     def search(shard: pa.Table) -> pa.Table:
+        _, group, members = np.unique(shard.column("group").to_numpy(), return_inverse=True, return_counts=True)
+        shard = shard.take(pa.array(np.flatnonzero(members[group] > 1)))
         passages = shard.column("passage").combine_chunks()
         passages = pa.concat_arrays(passages.chunks) if isinstance(passages, pa.ChunkedArray) else passages
         data, offsets = flat_bytes(passages)
@@ -147,9 +152,10 @@ def _repeated_in_shard(windows: Windows):
 
 
 def _in_shards(parts: DataFrame) -> DataFrame:
-    """The passages dealt out by their key to so many shards that each gets about ``SHARD_BYTES``."""
+    """The passages dealt out by their group to so many shards that each gets about ``SHARD_BYTES``."""
     n_bytes = parts.agg(F.sum(F.length("passage"))).first()[0] or 0
-    return parts.select(F.pmod("key", F.lit(n_bytes // SHARD_BYTES + 1)).alias("shard"), "content", "passage")
+    shard = F.pmod(F.xxhash64("group"), F.lit(n_bytes // SHARD_BYTES + 1)).alias("shard")
+    return parts.select(shard, "group", "content", "passage")
 
 
 def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
@@ -160,18 +166,18 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     one = (F.first("n").alias("n"), F.first("passage").alias("passage"))
     contents = checkpointed(stretches.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), *one))
     whole = contents.where("copies > 1").select("content", F.lit(0).alias("begin"), F.col("n").alias("length"))
-    size = F.sum(F.length("passage"))
-    several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), (size > SHARD_BYTES).alias("crowded"))
-    several = checkpointed(several.where("contents > 1").select("anchor", "crowded"))
-    differing = contents.join(sized_broadcast(several), "anchor")
-    parts = differing.where("NOT crowded").select(F.xxhash64("anchor").alias("key"), "content", "passage")
+    sizes = contents.groupBy("anchor").agg(F.sum(F.length("passage")).alias("size"))
+    crowded = checkpointed(sizes.where(F.col("size") > SHARD_BYTES).select("anchor"))
+    parts = contents.select(F.col("anchor").alias("group"), "content", "passage")
     single = None
-    if not several.where("crowded").isEmpty():
-        single = _single_windows(differing.where("crowded"), windows)
+    if not crowded.isEmpty():
+        crowded = sized_broadcast(crowded)
+        parts = parts.join(crowded, F.col("group") == F.col("anchor"), "left_anti")
+        single = _single_windows(contents.join(crowded, "anchor", "left_semi"), windows)
         place = F.struct("content", "begin", "passage")
         pairs = single.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-        pairs = pairs.select(F.col("window").alias("key"), F.inline(F.array("low", "high")))
-        pairs = pairs.select(F.xxhash64("key").alias("key"), F.col("key").alias("content"), "passage")
+        pairs = pairs.select("window", F.inline(F.array("low", "high")))
+        pairs = pairs.select(F.col("window").alias("group"), F.col("window").alias("content"), "passage")
         parts = checkpointed(parts.union(pairs))
     searched = _in_shards(parts).groupBy("shard").applyInArrow(
         _repeated_in_shard(windows), "content long, begin int, length int"
