@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.llm import byte_bpe, decontamination, line_templates, ngram_join, quality_rules
 from meterline.llm.queries import tokenizer_ranks
-from meterline.llm.text import checkpointed, read_table
+from meterline.llm.text import checkpointed, free_name, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs across documents."""
-    return line_templates.drop_boilerplate(docs, count="_n_dropped").drop("_n_dropped")
+    count = free_name(docs, "_n_dropped")
+    return line_templates.drop_boilerplate(docs, count=count).drop(count)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from meterline.llm.sequences import flat_bytes, rolling_hashes, sliding_minimum, span_hashes, word_spans
+from meterline.llm.sequences import flat_bytes, rolling_hashes, sliding_minimum, word_hashes, word_spans
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Windows:
             at = np.arange(len(data) + 1)
             return data, offsets, data, at[:-1], at[1:]
         starts, ends, firsts = word_spans(data, offsets)
-        return span_hashes(data, starts, ends), firsts, data, starts, ends
+        return word_hashes(data, starts, ends), firsts, data, starts, ends
 
     def stretches(self, values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per stretch of the texts that start at ``firsts``: its text, its anchor, its first window and the number of windows."""

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.sequences import binary_array, byte_slices, flat_bytes, ranges, span_hashes
+from meterline.llm.sequences import binary_array, byte_slices, distinct_spans, flat_bytes, ranges
 
 # Character classes.  QUOTE1 and QUOTE2 are apostrophes before a contraction's
 # one or two letters; GAP is white space before white space or the text's end;
@@ -223,7 +223,7 @@ class Vocabulary:
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         ends = np.append(starts[1:], len(data))
-        _, first, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        first, where = distinct_spans(data, starts, ends)
         raw, known = data.tobytes(), self.known
         pieces = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         new = [p for p in pieces if p not in known]

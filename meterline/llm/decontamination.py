@@ -12,8 +12,8 @@ the search uses sketches made for containment:
 * Candidates are verified by counting the item's shingles in the document.
 
 Letters are lower-cased and punctuation is left out.  NULL texts contain
-nothing.  Items with fewer words than a shingle are too short to tell from
-ordinary text and are never found.
+nothing.  A text with fewer words than a shingle is one shingle as a whole, so
+such short items are found in documents that consist of nothing else.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 
 def with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Add ``shingles``: the distinct hashes of the text's word shingles."""
+    """Add ``shingles``: the distinct hashes of the text's word shingles, or that of a shorter text as a whole."""
     plain = F.regexp_replace(F.lower(F.coalesce(F.col("text"), F.lit(""))), PUNCTUATION, "")
+    short = F.size("_hashes").between(1, width - 1)
+    whole = F.array(F.xxhash64(F.size("_hashes"), "_hashes"))
     return (
         texts.withColumn("_hashes", F.transform(words(plain), lambda w: F.xxhash64(w)))
-        .withColumn("shingles", F.array_distinct(joined_hashes(F.col("_hashes"), width)))
+        .withColumn("shingles", F.when(short, whole).otherwise(F.array_distinct(joined_hashes(F.col("_hashes"), width))))
         .drop("_hashes")
     )
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.text import checkpointed, join_by_document, let, sized_broadcast, words
+from meterline.llm.text import checkpointed, free_name, join_by_document, let, sized_broadcast, words
 
 FIELD = "<*>"
 # A word with a digit, tried from its first character only.
@@ -214,11 +214,12 @@ def drop_boilerplate(docs: DataFrame, limits: TemplateLimits = TemplateLimits(),
     general = sized_broadcast(checkpointed(_general_templates(docs, lines, limits)))
     lines = checkpointed(_recurring_lines(lines, halves, general))
     dropped = lines.join(sized_broadcast(checkpointed(_boilerplate(lines, limits))), "template")
-    dropped = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("_dropped"))
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    gone = free_name(docs, "_dropped")
+    dropped = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias(gone))
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     joined = join_by_document(docs, dropped, "left")
-    n = F.coalesce(F.size("_dropped"), F.lit(0))
-    return joined.withColumns({"text": text, count: F.when(F.col("_dropped").isNull(), 0).otherwise(n)}).select(
+    n = F.coalesce(F.size(gone), F.lit(0))
+    return joined.withColumns({"text": text, count: F.when(F.col(gone).isNull(), 0).otherwise(n)}).select(
         *docs.columns, count
     )

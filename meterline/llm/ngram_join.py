@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.components import components
-from meterline.llm.sequences import byte_slices, flat_bytes, mixed, ranges, span_hashes, word_spans
+from meterline.llm.sequences import byte_slices, flat_bytes, mixed, ranges, span_hashes, word_hashes, word_spans
 from meterline.llm.text import checkpointed, join_by_document, sized_broadcast
 
 WORDS = 3
@@ -48,7 +48,7 @@ def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Every text's distinct n-gram hashes in order, one text after the other, and where each starts, with the end."""
     data, offsets = flat_bytes(texts)
     starts, ends, firsts = word_spans(data, offsets)
-    words = span_hashes(LOWER[data], starts, ends)
+    words = word_hashes(LOWER[data], starts, ends)
     n_words = np.diff(firsts)
     n = np.where(n_words >= width, n_words - width + 1, np.minimum(n_words, 1))
     begin = ranges(firsts[:-1], n)

@@ -16,16 +16,20 @@ stay NULL; texts without such values come back unchanged.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text import let
+from meterline.llm.text import free_name, let
 
 ROUNDS = 8
 
 # What is looked for.  A run of characters is tried from its start only, so
 # a very long word costs one pass.
-MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+MAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
@@ -42,8 +46,11 @@ HINT = "[0-9@]"
 
 # Characters that change, as (first, last); each stays within its range.
 DIGITS = ("0", "9")
-LETTER_RANGES = (("a", "z"), ("A", "Z"), ("à", "ö"), ("ø", "ÿ"), ("À", "Ö"))
-HEX_RANGES = (("a", "f"), ("A", "F"))
+LATIN = (("A", "Z"), ("a", "z"))
+HEX_RANGES = (("A", "F"), ("a", "f"))
+
+# Letters of one kind, such as small ones, have a range of their own from this many neighbours on.
+OWN_RANGE = 16
 
 # The Gregorian calendar repeats after 146,097 days, which is 627 * 233: a
 # date is permuted as two numbers below these bounds.
@@ -51,6 +58,25 @@ FIRST_DAY, LAST_DAY = "1800-01-01", "2199-12-31"
 DAY_BOUNDS = (627, 233)
 
 
+@cache
+def letter_ranges() -> tuple[tuple[str, str], ...]:
+    """Ranges of neighbouring letters and numbers of all scripts but plain Latin.
+
+    Capitals and small letters stay apart where the code table keeps them
+    apart; where it has them in turn they share a range.
+    """
+    kinds = ((point, unicodedata.category(chr(point))) for point in range(0x80, 0x110000))
+    ranges: list[tuple[str, str]] = []
+    for named, run in groupby(kinds, lambda kind: kind[1][0] in "LN"):
+        if not named:
+            continue
+        same = [[point for point, _ in part] for _, part in groupby(run, lambda kind: kind[1])]
+        for own, parts in groupby(same, lambda part: len(part) >= OWN_RANGE):
+            points = list(parts)
+            ranges += [(chr(p[0]), chr(p[-1])) for p in (points if own else [[points[0][0], points[-1][-1]]])]
+    return tuple(ranges)
+
+
 def permuted(codes: Column, bounds: Column, key: str) -> Column:
     """Permute arrays of numbers, each number staying below its own bound.
 
@@ -78,27 +104,25 @@ def permuted(codes: Column, bounds: Column, key: str) -> Column:
 
 
 def _permuted_text(value: Column, key: str, ranges: tuple[tuple[str, str], ...]) -> Column:
-    """Permute the characters of ``value`` that lie in ``ranges``; the others stay."""
-
-    def pick(char: Column, choose, default) -> Column:
-        out = None
-        for first, last in ranges:
-            inside = char.between(F.lit(ord(first)), F.lit(ord(last)))
-            out = F.when(inside, choose(first, last)) if out is None else out.when(inside, choose(first, last))
-        return out.otherwise(default)
-
-    def rebuilt(points: Column) -> Column:
-        base = F.transform(points, lambda c: pick(c, lambda a, _: F.lit(ord(a)), c))
-        bounds = F.transform(points, lambda c: pick(c, lambda a, b: F.lit(ord(b) - ord(a) + 1), F.lit(1)))
-        codes = F.zip_with(points, base, lambda c, b: c - b)
-        return let(
-            bounds,
-            lambda n: F.array_join(
-                F.zip_with(base, let(codes, lambda x: permuted(x, n, key)), lambda b, x: _character(b + x)), ""
-            ),
+    """Permute the characters of ``value`` that lie in ``ranges``; the others stay.  Ranges come in ascending order."""
+    firsts, lasts = (F.lit([ord(r[end]) for r in ranges]) for end in (0, 1))
+
+    def placed(char: Column) -> Column:
+        """The first character of the range around ``char``, and how many it has."""
+        at = F.size(F.filter(firsts, lambda first: first <= char)) - 1
+        inside = char <= F.get(lasts, at)
+        return F.struct(
+            F.when(inside, F.get(firsts, at)).otherwise(char).alias("first"),
+            F.when(inside, F.get(lasts, at) - F.get(firsts, at) + 1).otherwise(1).alias("n"),
         )
 
-    return let(F.transform(F.split(value, ""), _code_point), rebuilt)
+    def rebuilt(points: Column, around: Column) -> Column:
+        codes = F.zip_with(points, around, lambda c, r: c - r["first"])
+        new = let(codes, lambda x: let(around["n"], lambda n: permuted(x, n, key)))
+        return F.array_join(F.zip_with(around, new, lambda r, x: _character(r["first"] + x)), "")
+
+    points = F.transform(F.split(value, ""), _code_point)
+    return let(points, lambda p: let(F.transform(p, lambda c: let(c, placed)), lambda around: rebuilt(p, around)))
 
 
 def _code_point(char: Column) -> Column:
@@ -170,7 +194,11 @@ def pseudonym(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
     phone = F.concat(country, _permuted_text(F.substr(value, F.length(country) + 1), key, (DIGITS,)))
     name = F.substring_index(value, "@", 1)
-    mail = F.concat(_permuted_text(name, key, (DIGITS, *LETTER_RANGES)), F.substr(value, F.length(name) + 1))
+    plain = F.length(name) == F.octet_length(name)
+    new_name = F.when(plain, _permuted_text(name, key, (DIGITS, *LATIN))).otherwise(
+        _permuted_text(name, key, (DIGITS, *LATIN, *letter_ranges()))
+    )
+    mail = F.concat(new_name, F.substr(value, F.length(name) + 1))
     return (
         F.when(value.contains("@"), mail)
         .when(value.startswith("+"), phone)
@@ -205,5 +233,6 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text", count: str = "
     values = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
     found = let(F.coalesce(values, F.array().cast("array<string>")), rebuilt)
     # The explode keeps the found values computed once per row.
-    out = docs.withColumn("_found", F.explode(F.array(found)))
-    return out.withColumn(column, F.col("_found.text")).withColumn(count, F.col("_found.n")).drop("_found")
+    new = free_name(docs, "_found")
+    out = docs.withColumn(new, F.explode(F.array(found)))
+    return out.withColumn(column, F.col(new)["text"]).withColumn(count, F.col(new)["n"]).drop(new)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text import checkpointed, join_by_document, joined_hashes, let, sized_broadcast, words
+from meterline.llm.text import checkpointed, free_name, join_by_document, joined_hashes, let, sized_broadcast, words
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -78,29 +78,30 @@ def measured(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\x0B\f\r]"))
+    word, line, hashed, window, count = (free_name(docs, n) for n in ("_words", "_lines", "_hashes", "_windows", "_c"))
     steps = (
-        docs.withColumns({"_words": words(text), "_lines": filled})
-        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_windows", joined_hashes(F.col("_hashes"), WINDOW))
+        docs.withColumns({word: words(text), line: filled})
+        .withColumn(hashed, F.transform(word, lambda w: F.xxhash64(w)))
+        .withColumn(window, joined_hashes(F.col(hashed), WINDOW))
     )
     counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
+        "n_words": F.size(word),
+        "word_chars": F.length(F.array_join(word, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": covered_words(F.col("_windows")),
-        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size(line) - F.size(F.array_distinct(line)),
+        "n_repeat_words": covered_words(F.col(window)),
+        "n_lines": F.size(line),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
-    counted = steps.withColumn("_c", F.struct(*[n.cast("long").alias(name) for name, n in counts.items()]))
-    c = F.col("_c")
+    counted = steps.withColumn(count, F.struct(*[n.cast("long").alias(name) for name, n in counts.items()]))
+    c = F.col(count)
 
     def ratio(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(c[part].cast("double"), c[whole]), F.lit(0.0))
 
     failed = (c["n_words"] < limits.min_words) | (100 * c["n_repeat_words"] > limits.max_repeat_pct * c["n_words"])
     quality = F.struct(
-        "_c.*",
+        f"{count}.*",
         failed.alias("base_failed"),
         ratio("n_symbols", "word_chars").alias("symbols_per_char"),
         ratio("n_capitals", "word_chars").alias("capitals_per_char"),
@@ -155,13 +156,14 @@ def assess(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFram
     """
     counted = checkpointed(measured(docs.drop("quality"), limits).drop("text"))
     found = checkpointed(adaptive_limits(counted.select("lang", "source", "quality.*"), limits))
+    lang, source, bound = (free_name(counted, name) for name in ("_lang", "_source", "_bounds"))
     bounds = found.select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*found.columns[2:]).alias("_bounds")
+        F.col("lang").alias(lang), F.col("source").alias(source), F.struct(*found.columns[2:]).alias(bound)
     )
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    same = F.col("lang").eqNullSafe(F.col(lang)) & F.col("source").eqNullSafe(F.col(source))
     kept = ~F.col("quality.base_failed")
     for name in RATIOS:
-        kept &= F.col("quality")[name].between(F.col("_bounds")[f"least_{name}"], F.col("_bounds")[f"most_{name}"])
+        kept &= F.col("quality")[name].between(F.col(bound)[f"least_{name}"], F.col(bound)[f"most_{name}"])
     return (
         counted.join(sized_broadcast(bounds), same, "left")
         .withColumn("quality", F.struct("quality.*", kept.alias("kept")))

@@ -9,6 +9,7 @@ returns the full result.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from meterline.llm import (
 )
 from meterline.llm.text import read_table
 
-PSEUDONYM_KEY = "documents"
+PSEUDONYM_SETTING = "spark.meterline.pseudonym.secret"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TRAINING_SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
@@ -38,6 +39,17 @@ def tokenizer_ranks() -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.meterline.pseudonym.secret``.
+
+    Where it is unset the session gets a random key: equal values are linked
+    within the session, and nobody can trace them back later.
+    """
+    if not spark.conf.get(PSEUDONYM_SETTING, ""):
+        spark.conf.set(PSEUDONYM_SETTING, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_SETTING)
+
+
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: bytes, those within repeated 200-byte strings, their spans, and a digest of the rest."""
     found = repeats.without_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), repeats.BYTE_WINDOWS)
@@ -122,4 +134,4 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents with personal data replaced by linked pseudonyms, and how many values were found."""
-    return pseudonyms.pseudonymise(read_table(spark, sf_dir, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(read_table(spark, sf_dir, "documents"), pseudonym_key(spark))

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from meterline.llm import fm_index, suffix_array
 from meterline.llm.anchors import Windows
-from meterline.llm.sequences import SLICE_BYTES, binary_array, byte_slices, flat_bytes, ranges, span_hashes, word_spans
-from meterline.llm.text import checkpointed, sized_broadcast
+from meterline.llm.sequences import SLICE_BYTES, binary_array, byte_slices, flat_bytes, ranges, span_hashes, word_hashes, word_spans
+from meterline.llm.text import checkpointed, free_name, sized_broadcast
 
 BYTE_WINDOWS = Windows(words=False, length=200, anchor=24)
 WORD_WINDOWS = Windows(words=True, length=35, anchor=4)
@@ -127,7 +127,7 @@ def _repeated_in_shard(windows: Windows):
         data, offsets = flat_bytes(passages)
         if windows.words:
             starts, ends, offsets = word_spans(data, offsets)
-            known, values = np.unique(span_hashes(data, starts, ends), return_inverse=True)
+            known, values = np.unique(word_hashes(data, starts, ends), return_inverse=True)
             size = len(known) + 2
         else:
             values, size = data, 258
@@ -202,15 +202,16 @@ def without_repeats(docs: DataFrame, windows: Windows) -> DataFrame:
     """
     new = ("n_tokens", "n_removed", "n_spans", "kept")
     docs = docs.drop(*new)
-    runs = repeated_runs(docs, windows).select(F.col("text_hash").alias("_text_hash"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, F.xxhash64("text") == F.col("_text_hash"), "left").drop("_text_hash")
+    key, found = free_name(docs, "_text_hash"), free_name(docs, "_runs")
+    runs = repeated_runs(docs, windows).select(F.col("text_hash").alias(key), F.col("runs").alias(found))
+    joined = docs.join(runs, F.xxhash64("text") == F.col(key), "left").drop(key)
     others = [c for c in docs.columns if c != "text"]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 values, firsts, data, starts, ends = windows.tokens(part.column("text"))
-                lists = part.column("_runs")
+                lists = part.column(found)
                 runs = lists.flatten()
                 text = np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths().fill_null(0)))
                 begin = firsts[text] + np.asarray(runs.field("first"))

@@ -7,11 +7,13 @@ small; only a single longer text makes a larger slice, and it stays whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+LONG_WORD = 256
 
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -100,6 +102,32 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 _BYTES = mixed(np.arange(1, 257))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word.
+
+    Long words of a regular build can share their :func:`span_hashes`, so
+    those are hashed by a cryptographic function.
+    """
+    hashes = span_hashes(data, starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest())
+    return hashes
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One span of each content, and for every span the place of its content among them.
+
+    Hashes bring equal spans together; their bytes decide whether they are equal.
+    """
+    _, first, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    sizes, of = ends - starts, first[where]
+    if np.array_equal(sizes, sizes[of]) and np.array_equal(data[ranges(starts, sizes)], data[ranges(starts[of], sizes)]):
+        return first, where
+    raw, places = data.tobytes(), {}
+    where = np.array([places.setdefault(raw[a:b], len(places)) for a, b in zip(starts.tolist(), ends.tolist())])
+    return np.unique(where, return_index=True)[1], where
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """The hashes of all runs of ``width`` values, as :func:`span_hashes` gives them."""
     spread = _BYTES[values] if values.dtype == np.uint8 else mixed(values)

@@ -61,6 +61,14 @@ def sized_broadcast(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_by_document(docs: DataFrame, found: DataFrame, how: str, *more: str) -> DataFrame:
     """Join ``found`` to the documents it was found in.
 
@@ -70,11 +78,13 @@ def join_by_document(docs: DataFrame, found: DataFrame, how: str, *more: str) ->
     value like any other.
     """
     keys = ("doc_id", *more)
-    found = found.withColumnsRenamed({name: f"_{name}" for name in ("text_hash", *keys)})
-    same = F.xxhash64("text") == F.col("_text_hash")
+    of = {name: free_name(docs, f"_{name}") for name in ("text_hash", *keys)}
+    found = found.withColumnsRenamed(of)
+    same = F.xxhash64("text") == F.col(of["text_hash"])
     for name in keys:
-        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
-    return docs.join(found, same, how).drop("_text_hash", *[f"_{name}" for name in keys])
+        same &= F.col(name).eqNullSafe(F.col(of[name]))
+    joined = docs.join(found, same, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*of.values())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterline.llm import (
     byte_bpe,
     decontamination,
@@ -41,6 +42,12 @@ def prose(seed: int, n: int) -> str:
     return " ".join("".join(rng.choice("aeinorstlé") for _ in range(rng.randint(2, 8))) for _ in range(n))
 
 
+def alike_words() -> list[str]:
+    """Two words whose polynomial hashes modulo powers of two are equal: the Thue-Morse sequence and its inverse."""
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    return ["".join("ab"[bit ^ turn] for bit in bits) for turn in (0, 1)]
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[tuple[int | None, str | None]]:
     """Ordinary texts with shared passages, copies and near copies, and odd rows."""
@@ -50,6 +57,8 @@ def texts() -> list[tuple[int | None, str | None]]:
     for i in range(6):  # near copies, each with another word changed
         rows.append((50 + i, " ".join([*base[: 9 * i], f"w{i}", *base[9 * i + 1 :]])))
     rows += [(70, rows[3][1]), (71, rows[3][1]), (72, passage * 3), (73, prose(9, 20_000))]
+    rows += [(74 + i, word + " " + prose(15, 40)) for i, word in enumerate(alike_words())]
+    rows += [(76 + i, word) for i, word in enumerate(alike_words())]
     return rows + [(80, None), (81, ""), (82, " \n\t "), (83, "one"), (84, "ONE"), (85, "a b"), (85, "a b")]
 
 
@@ -158,7 +167,7 @@ def test_ids_match_the_reference_tokenizer_and_decode_to_the_text(spark):
     parts = ["'s", "'", "re", "'ll", " ", "  ", "\n", "\t", "　", "a", "é", "1", "²", "!", "日", "\U0001f600", "Ab", "\x00"]
     rng = random.Random(5)
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 25)))) for i in range(500)]
-    rows += [(900, None), (901, ""), (902, "ab" * 3000), (903, " " * 400), (904, "<|endoftext|>")]
+    rows += [(900, None), (901, ""), (902, "ab" * 3000), (903, " " * 400), (904, "<|endoftext|>"), (905, " ".join(alike_words()))]
     encoded = byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), path)
     found = {r.doc_id: r for r in byte_bpe.decode(encoded, path).collect()}
     for i, text in rows:
@@ -226,12 +235,12 @@ def test_kinds_of_boilerplate_with_equal_leading_words_are_told_apart(spark):
 
 def test_documents_with_benchmark_items_are_found(spark, docs):
     items = [(1, prose(11, 30)), (2, prose(12, 12)), (3, None), (4, "two words")]
-    leaks = [(500, prose(13, 3000) + " " + prose(11, 30).upper() + ", " + prose(14, 50)), (501, prose(12, 12))]
+    leaks = [(502, "Two words!"), (503, "two words more"), (500, prose(13, 3000) + " " + prose(11, 30).upper() + ", " + prose(14, 50)), (501, prose(12, 12))]
     items = spark.createDataFrame(items, "item_id long, text string")
     all_docs = docs.select("doc_id", "text").union(spark.createDataFrame(leaks, "doc_id long, text string"))
     found = decontamination.find_items(all_docs, items)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(500, 1), (501, 2)}
-    assert decontamination.drop_contaminated(all_docs, items).count() == docs.count()
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(500, 1), (501, 2), (502, 4)}
+    assert decontamination.drop_contaminated(all_docs, items).count() == docs.count() + 1
 
 
 def test_shards_are_even_and_stable(spark):
@@ -255,6 +264,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (found[3], found[4], found[5]) == (None, "", "nothing here")
 
 
+def test_names_in_any_script_are_replaced(spark):
+    names = ["иван.петров", "łż", "李小龙", "josé", "jose\u0301", "Ωμέγα", "דוד", "ann.łuk"]
+    rows = [(i, f"to {name}@example.org, or {name}@example.org") for i, name in enumerate(names)]
+    found = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    for row in found:
+        old, new = names[row.doc_id], re.findall(r"(\S+)@example\.org", row.text)
+        assert len(new) == 2 and new[0] == new[1] and len(new[0]) == len(old) and row.n_values == 2
+        assert all(part not in new[0] for part in re.split(r"\.", old))
+    cyrillic = re.search(r"to (\S+)@", {r.doc_id: r.text for r in found}[0])[1]
+    assert re.fullmatch(r"[а-џ]{4}\.[а-џ]{6}", cyrillic)
+
+
+def test_pseudonyms_are_one_to_one_within_a_format(spark):
+    rows = spark.range(900).selectExpr("id AS doc_id", "concat('жя', char(97 + id % 26), id, '@example.org') AS text")
+    assert pseudonyms.pseudonymise(rows, "k").select("text").distinct().count() == 900
+    ranges = [(ord(a), ord(b)) for a, b in pseudonyms.letter_ranges()]
+    assert all(a <= b < c for (a, b), (c, _) in zip(ranges, ranges[1:]))
+
+
 def test_values_after_a_telephone_number_are_replaced_whole(spark):
     phone = "+1 (826) 555-4081"
     others = ["190.137.223.204", "2024-01-02", "4111 1111 1111 1111", "12ann@example.org", "1234" + "ab" * 16]
@@ -277,6 +305,28 @@ def test_quality_scores_tell_held_out_documents_apart(spark):
     assert np.mean([found[1000 + i] < 0.5 for i in range(60)]) > 0.95
 
 
+def test_columns_with_clashing_names_stay_as_they_are(spark):
+    extra = ["_doc_id", "_text_hash", "_words", "_c", "_lang", "_bounds", "_dropped", "_DROPPED_", "_found", "_runs", "_n_dropped"]
+    line = "The same line stands in every text"
+    rows = [(i, f"{prose(i, 20)}\n{line}\n{prose(500 + i, 20)}", "en", "web", *[f"{c}{i}" for c in extra]) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in extra)
+    docs = spark.createDataFrame(rows, schema)
+    items = spark.createDataFrame([(1, prose(3, 20))], "item_id long, text string")
+    expected = {row[0]: row[4:] for row in rows}
+    for found, n in (
+        (quality_rules.assess(docs), 20),
+        (quality_rules.drop_rejected(docs), 20),
+        (line_templates.drop_boilerplate(docs), 20),
+        (corpus_pipeline.drop_boilerplate_lines(spark, docs, ""), 20),
+        (ngram_join.keep_one_of_each(docs), 20),
+        (decontamination.drop_contaminated(docs, items), 19),
+        (pseudonyms.pseudonymise(docs, "k"), 20),
+        (repeats.without_repeats(docs, repeats.WORD_WINDOWS), 20),
+    ):
+        kept = {r[0]: tuple(r[1:]) for r in found.select("doc_id", *extra).collect()}
+        assert len(kept) == n and all(expected[i] == values for i, values in kept.items())
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < -1")
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
