@@ -655,3 +655,96 @@ SELECT source_file, VendorID, COUNT(*) AS rows, COUNT(*) FILTER (gap IS NULL) AS
        COUNT(*) FILTER (gap = 0) AS matching_rows, COUNT(*) FILTER (gap > 0) AS over_rows,
        COUNT(*) FILTER (gap < 0) AS under_rows, CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS gap_cents
 FROM gaps GROUP BY 1, 2"""
+
+# Raw trips with the columns that only audits of bills read, and the plausible ones among them.
+_BILLED = f"""
+billed AS (
+  SELECT {_RAW_COLUMNS}, VendorID, CAST(RatecodeID AS BIGINT) AS RatecodeID, mta_tax, improvement_surcharge FROM trip_records
+  UNION ALL
+  SELECT {_RAW_COLUMNS}, VendorID, CAST(RatecodeID AS BIGINT) AS RatecodeID, mta_tax, improvement_surcharge FROM trip_records_v2),
+driven AS (
+  SELECT *, date_diff('second', date_trunc('second', tpep_pickup_datetime), date_trunc('second', tpep_dropoff_datetime)) / 60.0::DOUBLE AS duration_min
+  FROM billed),
+plausible AS (
+  SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS month
+  FROM (SELECT *, trip_distance / (NULLIF(duration_min, 0) / 60) AS mph FROM driven) WHERE {_KEEP})"""
+
+FARE_BY_VENDOR_AND_RATE_SQL = f"""WITH {_BILLED}
+SELECT VendorID, RatecodeID, COUNT(*) AS trips, {_xsum('total_amount')} AS revenue, {_xavg('fare_amount')} AS avg_fare,
+       {_xavg('trip_distance')} AS avg_distance_mi,
+       COUNT(*) FILTER (PULocationID IN (1, 132, 138) OR DOLocationID IN (1, 132, 138)) AS airport_trips
+FROM plausible GROUP BY 1, 2"""
+
+_REFUNDED_RIDE = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "trip_distance", "amount")
+
+NET_REVENUE_AFTER_REFUNDS_SQL = f"""WITH {_BILLED},
+rides AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {", ".join(_REFUNDED_RIDE)}) AS nth FROM (SELECT *, total_amount AS amount FROM plausible)),
+refunds AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {", ".join(_REFUNDED_RIDE)}) AS nth
+  FROM (SELECT *, -total_amount AS amount FROM billed WHERE total_amount < 0)),
+paid_back AS (
+  SELECT r.*, b.nth IS NOT NULL AS refunded
+  FROM rides r LEFT JOIN refunds b ON r.nth = b.nth AND {" AND ".join(f"r.{c} IS NOT DISTINCT FROM b.{c}" for c in _REFUNDED_RIDE)}),
+months AS (
+  SELECT month, COUNT(*) AS trips, SUM(amount) AS revenue, COUNT(*) FILTER (refunded) AS refunded_trips,
+         COALESCE(SUM(amount) FILTER (refunded), 0) AS refunded
+  FROM paid_back GROUP BY 1),
+per_month AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, COUNT(*) AS n FROM refunds GROUP BY 1)
+SELECT month, trips, revenue, refunded_trips, refunded, revenue - refunded AS net_revenue, COALESCE(n, 0) - refunded_trips AS unmatched_refunds
+FROM months LEFT JOIN per_month USING (month)"""
+
+LEGAL_CHARGE_AUDIT_SQL = f"""WITH {_BILLED},
+charged AS (
+  SELECT PULocationID, month, CAST(tpep_pickup_datetime AS DATE) AS day,
+         unnest(['mta_tax', 'improvement_surcharge', 'airport_fee']) AS charge,
+         unnest([CAST(round(x * 100) AS BIGINT) FOR x IN [mta_tax, improvement_surcharge, airport_fee]]) AS billed
+  FROM plausible),
+days AS (
+  SELECT c.charge, c.PULocationID, c.day, CAST(COALESCE(SUM(CAST(round(r.amount * 100) AS BIGINT)), 0) AS BIGINT) AS due
+  FROM (SELECT DISTINCT charge, PULocationID, day FROM charged) c
+  LEFT JOIN charge_rates r ON r.charge = c.charge AND (r.LocationID IS NULL OR r.LocationID = c.PULocationID)
+       AND r.valid_from <= c.day AND (r.valid_to IS NULL OR c.day < r.valid_to)
+  GROUP BY 1, 2, 3)
+SELECT c.charge, c.PULocationID, month, COUNT(*) AS trips, COUNT(*) FILTER (billed IS NULL) AS unrecorded_trips,
+       COUNT(*) FILTER (billed > due) AS over_trips, COUNT(*) FILTER (billed < due) AS under_trips,
+       COALESCE(SUM(billed), 0) AS billed_cents, COALESCE(SUM(due) FILTER (billed IS NOT NULL), 0) AS due_cents
+FROM charged c JOIN days d ON c.charge = d.charge AND c.day = d.day AND c.PULocationID IS NOT DISTINCT FROM d.PULocationID
+GROUP BY 1, 2, 3"""
+
+MONTHLY_FILE_DRIFT_SQL = f"""WITH {_CTES},
+watched AS (
+  SELECT * FROM (SELECT source_file, passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount, airport_fee FROM raw)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount, airport_fee))),
+totals AS (SELECT source_file, column_name, COUNT(*) AS n, COUNT(value) AS filled FROM watched GROUP BY 1, 2),
+files AS (SELECT source_file, LAG(source_file) OVER (ORDER BY source_file) AS previous_file FROM (SELECT DISTINCT source_file FROM raw)),
+pairs AS (
+  SELECT f.source_file, f.previous_file, t.column_name, t.n, t.filled, p.n AS previous_n, p.filled AS previous_filled
+  FROM files f JOIN totals t ON t.source_file = f.source_file
+  JOIN totals p ON p.source_file = f.previous_file AND p.column_name = t.column_name),
+counts AS (
+  SELECT p.source_file, p.column_name, w.value, COUNT(*) FILTER (w.source_file = p.source_file) AS new, COUNT(*) FILTER (w.source_file = p.previous_file) AS old
+  FROM pairs p JOIN watched w ON w.column_name = p.column_name AND w.source_file IN (p.source_file, p.previous_file)
+  WHERE w.value IS NOT NULL GROUP BY 1, 2, 3),
+at_most AS (
+  SELECT source_file, column_name, SUM(new) OVER up_to AS new, SUM(old) OVER up_to AS old
+  FROM counts WINDOW up_to AS (PARTITION BY source_file, column_name ORDER BY value)),
+drifts AS (
+  SELECT source_file, column_name, MAX(ABS(new / NULLIF(filled, 0) - old / NULLIF(previous_filled, 0))) AS drift
+  FROM at_most JOIN pairs USING (source_file, column_name) GROUP BY 1, 2)
+SELECT source_file, column_name, previous_file, 100 * (n - filled) / n AS null_pct,
+       100 * (previous_n - previous_filled) / previous_n AS previous_null_pct, drift
+FROM pairs LEFT JOIN drifts USING (source_file, column_name)"""
+
+SHARED_RIDE_POTENTIAL_SQL = f"""WITH {_CTES},
+rides AS (SELECT DISTINCT * FROM fact),
+gaps AS (
+  SELECT pickup_location_id, dropoff_location_id, pickup_ts,
+         pickup_ts - LAG(pickup_ts) OVER (PARTITION BY pickup_location_id, dropoff_location_id ORDER BY pickup_ts) <= INTERVAL 5 MINUTE AS joins
+  FROM rides WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (joins IS NOT TRUE) OVER (
+           PARTITION BY pickup_location_id, dropoff_location_id ORDER BY pickup_ts ROWS UNBOUNDED PRECEDING) AS run
+  FROM gaps),
+runs AS (SELECT pickup_location_id, COUNT(*) AS n FROM numbered GROUP BY pickup_location_id, dropoff_location_id, run)
+SELECT pickup_location_id, SUM(n) AS trips, SUM(n // 2) AS shared_pairs, 100 * SUM(n // 2) / SUM(n) AS saved_pct
+FROM runs GROUP BY 1"""

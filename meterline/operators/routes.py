@@ -55,3 +55,38 @@ def detour_suspects(trips: DataFrame, times_usual: float = 2.0, least_trips: int
     return far.select(
         "pickup_ts", "dropoff_ts", *ROUTE, "trip_distance", "fare_amount", "route_trips", "usual_distance", "usual_fare"
     )
+
+
+def zone_travel_times(trips: DataFrame, dim_zone: DataFrame, least_trips: int = 10) -> DataFrame:
+    """Usual minutes between any two zones of the lookup, also where few trips go directly.
+
+    Pairs with at least ``least_trips`` trips take the exact median of their
+    minutes.  Others, and those that are quicker by way of other zones, take
+    the shortest chain of such pairs.  Every step joins the chains found so far
+    with each other, which doubles their length, until none gets shorter.  The
+    tables have one row per pair of zones, whatever the number of trips.
+    """
+    places = dim_zone.where(F.col("service_zone") != "N/A").select("LocationID")
+    routed = trips.where(F.col(ROUTE[0]) != F.col(ROUTE[1]))
+    for end in ROUTE:
+        routed = routed.join(places.withColumnRenamed("LocationID", end), end, "left_semi")
+    usual = exact_medians(routed, ROUTE, "duration_min").select(
+        F.col(ROUTE[0]).alias("from_id"),
+        F.col(ROUTE[1]).alias("to_id"),
+        F.col("n").alias("trips"),
+        F.when(F.col("n") >= least_trips, F.col("median")).alias("direct_minutes"),
+    )
+    usual = stored(usual, "direct-minutes")
+    pair = ["from_id", "to_id"]
+    chains = usual.where("direct_minutes IS NOT NULL").select(*pair, F.col("direct_minutes").alias("minutes"))
+    shorter = 1
+    while shorter:
+        onward = chains.select(F.col("from_id").alias("via"), F.col("to_id").alias("end"), F.col("minutes").alias("more"))
+        onward = sized_broadcast(onward, MAX_BROADCAST_ROUTE_ROWS)
+        longer = chains.join(onward, F.col("to_id") == F.col("via")).where(F.col("from_id") != F.col("end"))
+        longer = longer.select("from_id", F.col("end").alias("to_id"), (F.col("minutes") + F.col("more")).alias("minutes"), F.lit(None).alias("known"))
+        found = chains.select(*pair, "minutes", F.col("minutes").alias("known")).unionByName(longer)
+        found = stored(found.groupBy(*pair).agg(F.min("minutes").alias("minutes"), F.max("known").alias("known")), "chains")
+        shorter = found.where("known IS NULL OR minutes < known").count()
+        chains = found.drop("known")
+    return chains.join(usual, pair, "left").select(*pair, F.coalesce("trips", F.lit(0)).alias("trips"), "direct_minutes", "minutes")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import cleaning, features, insights, positioning, quality, routes, zones
+from meterline.operators import billing, cleaning, drift, features, insights, pooling, positioning, quality, routes, zones
 from meterline.operators import reports as rep
 from meterline.plans.tables import TripInputs
+from meterline.sources.schemas import CHARGED_TRIP_COLUMNS, RATED_TRIP_COLUMNS
 from meterline.sources.trips import scan_months as _scan_months
 
 
@@ -316,3 +317,31 @@ def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = TripInputs(spark, data_dir)
     return positioning.demand_forecast(inputs.trips(), inputs.dim_zone())
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = TripInputs(spark, data_dir)
+    return routes.zone_travel_times(inputs.trips(), inputs.dim_zone())
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooling.shared_ride_potential(TripInputs(spark, data_dir).trips())
+
+
+# What was billed, and whether new files look like earlier ones -----------------
+
+def fare_by_vendor_and_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.fare_by_vendor_and_rate(TripInputs(spark, data_dir).raw(RATED_TRIP_COLUMNS))
+
+
+def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.net_revenue_after_refunds(TripInputs(spark, data_dir).raw(RATED_TRIP_COLUMNS))
+
+
+def legal_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = TripInputs(spark, data_dir)
+    return billing.legal_charge_audit(inputs.raw(CHARGED_TRIP_COLUMNS), inputs.charge_rates())
+
+
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.monthly_file_drift(TripInputs(spark, data_dir).raw())

@@ -8,21 +8,26 @@ table, the validated zone dimension and the trip fact, which every query in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from meterline.config import DEFAULT_RULES, MAX_BROADCAST_ZONE_ROWS, TripRules
 from meterline.operators.fact import build_trips
 from meterline.operators.features import with_motion
 from meterline.operators.zones import require_valid_lookup, sized_broadcast, zone_dimension
+from meterline.sources.schemas import RAW_TRIP_COLUMNS
 from meterline.sources.trips import scan_trips, scan_zones
 
 # File names of the input tables inside a data folder: the monthly trip
 # records in their earlier and later layouts, and the zone lookup.
 TRIP_TABLE_FILES: tuple[str, ...] = ("trip_records.parquet", "trip_records_v2.parquet")
 ZONE_TABLE_FILE = "taxi_zones.parquet"
+# Amounts of the charges set by law, with the zones and days on which they hold.
+RATE_TABLE_FILE = "charge_rates.parquet"
 
 
 @dataclass
@@ -42,9 +47,13 @@ class TripInputs:
     def zone_path(self) -> str:
         return f"{self.data_dir.rstrip('/')}/{ZONE_TABLE_FILE}"
 
-    def raw(self) -> DataFrame:
+    def raw(self, columns: Sequence[tuple[str, DataType]] = RAW_TRIP_COLUMNS) -> DataFrame:
         """All raw trips of every layout, in the declared schema."""
-        return scan_trips(self.spark, self.trip_paths)
+        return scan_trips(self.spark, self.trip_paths, columns)
+
+    def charge_rates(self) -> DataFrame:
+        """What each legal charge amounts to, where and when."""
+        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{RATE_TABLE_FILE}")
 
     def moving(self) -> DataFrame:
         """Raw trips with duration and speed."""

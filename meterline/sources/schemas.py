@@ -52,6 +52,10 @@ BILL_COLUMNS: tuple[tuple[str, DataType], ...] = (
     ("source_file", StringType()),
 )
 
+# Raw trips with the meter's vendor and rate code, and with the charges that are set by law.
+RATED_TRIP_COLUMNS = (*RAW_TRIP_COLUMNS, ("VendorID", LongType()), ("RatecodeID", LongType()))
+CHARGED_TRIP_COLUMNS = (*RAW_TRIP_COLUMNS, ("mta_tax", DoubleType()), ("improvement_surcharge", DoubleType()))
+
 RAW_TRIP_SCHEMA = StructType([StructField(n, t, True) for n, t in RAW_TRIP_COLUMNS])
 
 ZONE_LOOKUP_SCHEMA = StructType(

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_records_v2", "taxi_zones")
+TABLES = ("trip_records", "trip_records_v2", "taxi_zones", "charge_rates")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

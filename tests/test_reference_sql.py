@@ -71,6 +71,11 @@ CASES = {
     "detour_suspects": (reports.detour_suspects, sql.DETOUR_SUSPECTS_SQL, 0),
     "driver_allocation": (reports.driver_allocation, sql.DRIVER_ALLOCATION_SQL, 0),
     "zone_cab_balance": (reports.zone_cab_balance, sql.ZONE_CAB_BALANCE_SQL, 0),
+    "fare_by_vendor_and_rate": (reports.fare_by_vendor_and_rate, sql.FARE_BY_VENDOR_AND_RATE_SQL, 0),
+    "net_revenue_after_refunds": (reports.net_revenue_after_refunds, sql.NET_REVENUE_AFTER_REFUNDS_SQL, 0),
+    "legal_charge_audit": (reports.legal_charge_audit, sql.LEGAL_CHARGE_AUDIT_SQL, 0),
+    "monthly_file_drift": (reports.monthly_file_drift, sql.MONTHLY_FILE_DRIFT_SQL, 0),
+    "shared_ride_potential": (reports.shared_ride_potential, sql.SHARED_RIDE_POTENTIAL_SQL, 0),
     "deduplicate_trips": (jobs.deduplicate_trips, sql.DEDUPLICATE_TRIPS_SQL, 0),
     "charge_reconciliation": (jobs.charge_reconciliation, sql.CHARGE_RECONCILIATION_SQL, 0),
     "quarantine_rejected_trips": (jobs.quarantine_rejected_trips, sql.QUARANTINE_REJECTED_TRIPS_SQL, 0),
