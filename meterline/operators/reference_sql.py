@@ -748,3 +748,14 @@ numbered AS (
 runs AS (SELECT pickup_location_id, COUNT(*) AS n FROM numbered GROUP BY pickup_location_id, dropoff_location_id, run)
 SELECT pickup_location_id, SUM(n) AS trips, SUM(n // 2) AS shared_pairs, 100 * SUM(n // 2) / SUM(n) AS saved_pct
 FROM runs GROUP BY 1"""
+
+SURGE_ALERTS_SQL = f"""WITH {_CTES},
+hours AS (SELECT pickup_location_id, date_trunc('hour', pickup_ts) AS hour_start, COUNT(*) AS trips
+          FROM fact WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2),
+past AS (SELECT h.pickup_location_id, h.hour_start, h.trips, COALESCE(SUM(p.trips), 0) / 4.0::DOUBLE AS usual_trips
+         FROM hours h LEFT JOIN hours p ON p.pickup_location_id = h.pickup_location_id
+           AND p.hour_start IN (h.hour_start - INTERVAL 7 DAY, h.hour_start - INTERVAL 14 DAY,
+                                h.hour_start - INTERVAL 21 DAY, h.hour_start - INTERVAL 28 DAY)
+         GROUP BY 1, 2, 3)
+SELECT pickup_location_id, CAST(hour_start AS TIMESTAMP) AS hour_start, trips, usual_trips
+FROM past WHERE hour_start >= TIMESTAMP '2023-01-29' AND trips >= 5 AND trips > 2 * usual_trips"""

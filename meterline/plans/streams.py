@@ -12,7 +12,7 @@ from meterline.operators.zones import require_valid_lookup
 from meterline.plans.jobs import build_model, publish_reports
 from meterline.plans.tables import TRIP_TABLE_FILES, TripInputs
 from meterline.sources import storage
-from meterline.streaming import ingest
+from meterline.streaming import ingest, surges
 
 
 def landed_trips(data_dir: str) -> ingest.Landing:
@@ -39,6 +39,15 @@ def streaming_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_daily_trend(spark, f"{root}/daily")
 
 
+def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the trip files, stream them into alerts for unusual demand, and return the alerts."""
+    require_valid_lookup(TripInputs(spark, data_dir).lookup())
+    root = storage.run_folder(spark, "surges")
+    ingest.ingest_new_files(spark, landed_trips(data_dir), f"{root}/raw", f"{root}/ingested")
+    surges.keep_alerts_current(spark, f"{root}/raw", f"{root}/alerts", f"{root}/counted")
+    return spark.read.parquet(f"{root}/alerts")
+
+
 def refresh(spark: SparkSession, landing: ingest.Landing, lookup: DataFrame, root: str) -> DataFrame:
     """One scheduled refresh: ingest new files, rebuild the model, republish.
 

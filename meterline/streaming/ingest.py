@@ -99,24 +99,25 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*RAW_NAMES)
 
 
-def streaming_daily_trend(
+def keep_summary_current(
     spark: SparkSession,
     raw_path: str,
-    table_path: str,
     checkpoint_path: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame], None],
     trip_rules: TripRules = DEFAULT_RULES,
     files_per_batch: int = 1000,
 ) -> None:
-    """Keep a daily trend table current with the raw table that ingest fills.
+    """Keep a summary of the cleaned trips current with the raw table that ingest fills.
 
     Run it after :func:`ingest_new_files` has ended, so that it only sees
-    finished batches.  Rows are cleaned with the fact's rules and aggregated by
-    pickup date in a stateful streaming aggregation.  No watermark is set: a
-    late row from an earlier month still updates its own day, and state holds
-    one row per day.  The zone joins of the fact are left out, because left
+    finished batches.  Rows are cleaned with the fact's rules and summed up by
+    ``summarise`` in a stateful streaming aggregation.  No watermark is set: a
+    late row from an earlier month still updates its own group, and state holds
+    one row per group.  The zone joins of the fact are left out, because left
     joins to a lookup with unique ids neither drop nor repeat a trip.  Each
-    trigger writes the complete aggregate over the previous table, so a
-    replayed batch is harmless.
+    trigger hands the complete summary to ``publish``, which replaces what it
+    published before, so a replayed batch is harmless.
     """
     raw = (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
@@ -124,22 +125,10 @@ def streaming_daily_trend(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(raw_path)
     )
-    daily = (
-        clean_trips(with_motion(raw), trip_rules)
-        .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"))
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            exact_sum("total_amount").alias("revenue"),
-            exact_avg("fare_amount").alias("avg_fare"),
-        )
-    )
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
     query = (
-        daily.writeStream.outputMode("complete")
-        .foreachBatch(write_snapshot)
+        summarise(clean_trips(with_motion(raw), trip_rules))
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda summary, batch_id: publish(summary))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -147,6 +136,22 @@ def streaming_daily_trend(
     query.awaitTermination()
 
 
+def streaming_daily_trend(spark: SparkSession, raw_path: str, table_path: str, checkpoint_path: str) -> None:
+    """Keep a daily trend table current with the raw table; see :func:`keep_summary_current`."""
+
+    def per_day(trips: DataFrame) -> DataFrame:
+        return trips.groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")).agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("total_amount").alias("revenue"),
+            exact_avg("fare_amount").alias("avg_fare"),
+        )
+
+    def publish(daily: DataFrame) -> None:
+        daily.write.mode("overwrite").parquet(table_path)
+
+    keep_summary_current(spark, raw_path, checkpoint_path, per_day, publish)
+
+
 def read_daily_trend(spark: SparkSession, table_path: str) -> DataFrame:
     """The streamed daily trend with its rounded report columns."""
     snap = spark.read.parquet(table_path)

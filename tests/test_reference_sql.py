@@ -88,6 +88,7 @@ CASES = {
     "query_stored_tables": (jobs.query_stored_tables, sql.SERVICE_ZONE_REVENUE_SQL, 2),
     "ingest_new_files": (streams.ingest_new_files, sql.SCAN_TRIPS_SQL, 0),
     "streaming_daily_trend": (streams.streaming_daily_trend, sql.DAILY_TREND_SQL, 1),
+    "surge_alerts": (streams.surge_alerts, sql.SURGE_ALERTS_SQL, 0),
     "refresh_after_new_month": (streams.refresh_after_new_month, sql.PUBLISH_REPORTS_SQL, 0),
 }
 
