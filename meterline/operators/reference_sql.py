@@ -759,3 +759,20 @@ past AS (SELECT h.pickup_location_id, h.hour_start, h.trips, COALESCE(SUM(p.trip
          GROUP BY 1, 2, 3)
 SELECT pickup_location_id, CAST(hour_start AS TIMESTAMP) AS hour_start, trips, usual_trips
 FROM past WHERE hour_start >= TIMESTAMP '2023-01-29' AND trips >= 5 AND trips > 2 * usual_trips"""
+
+UPFRONT_FARE_QUOTES_SQL = f"""WITH {_CTES},
+past AS (SELECT *, pickup_location_id AS p, dropoff_location_id AS d FROM fact WHERE pickup_ts < TIMESTAMP '2023-12-01'),
+pairs AS (SELECT least(p, d) AS a, greatest(p, d) AS b, COUNT(*) AS n, median(fare_amount) AS fare
+          FROM past WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2),
+leaving AS (SELECT p, median(fare_amount) AS fare FROM past GROUP BY 1),
+arriving AS (SELECT d, median(fare_amount) AS fare FROM past GROUP BY 1),
+overall AS (SELECT median(fare_amount) AS fare FROM past)
+SELECT f.pickup_ts, f.pickup_location_id, f.dropoff_location_id, f.fare_amount,
+       (COALESCE(n * pairs.fare, 0) + 20 * greatest(COALESCE(leaving.fare, overall.fare), COALESCE(arriving.fare, overall.fare)))
+         / (COALESCE(n, 0) + 20) AS quoted_fare
+FROM fact f CROSS JOIN overall
+LEFT JOIN pairs ON f.pickup_location_id IS NOT NULL AND f.dropoff_location_id IS NOT NULL
+  AND a = least(f.pickup_location_id, f.dropoff_location_id) AND b = greatest(f.pickup_location_id, f.dropoff_location_id)
+LEFT JOIN leaving ON p = f.pickup_location_id
+LEFT JOIN arriving ON d = f.dropoff_location_id
+WHERE f.pickup_ts >= TIMESTAMP '2023-12-01'"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import billing, cleaning, drift, features, insights, pooling, positioning, quality, routes, waiting, zones
+from meterline.operators import billing, cleaning, drift, features, insights, pooling, positioning, quality, quotes, routes, waiting, zones
 from meterline.operators import reports as rep
 from meterline.plans.tables import TripInputs
 from meterline.sources.schemas import CHARGED_TRIP_COLUMNS, RATED_TRIP_COLUMNS
@@ -332,6 +332,10 @@ def cab_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.cab_wait_times(TripInputs(spark, data_dir).trips())
 
 
+def upfront_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quotes.upfront_fare_quotes(TripInputs(spark, data_dir).trips())
+
+
 # What was billed, and whether new files look like earlier ones -----------------
 
 def fare_by_vendor_and_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,7 @@ CASES = {
     "legal_charge_audit": (reports.legal_charge_audit, sql.LEGAL_CHARGE_AUDIT_SQL, 0),
     "monthly_file_drift": (reports.monthly_file_drift, sql.MONTHLY_FILE_DRIFT_SQL, 0),
     "shared_ride_potential": (reports.shared_ride_potential, sql.SHARED_RIDE_POTENTIAL_SQL, 0),
+    "upfront_fare_quotes": (reports.upfront_fare_quotes, sql.UPFRONT_FARE_QUOTES_SQL, 0),
     "deduplicate_trips": (jobs.deduplicate_trips, sql.DEDUPLICATE_TRIPS_SQL, 0),
     "charge_reconciliation": (jobs.charge_reconciliation, sql.CHARGE_RECONCILIATION_SQL, 0),
     "quarantine_rejected_trips": (jobs.quarantine_rejected_trips, sql.QUARANTINE_REJECTED_TRIPS_SQL, 0),
