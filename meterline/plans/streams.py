@@ -16,8 +16,12 @@ from meterline.streaming import ingest, surges
 
 
 def landed_trips(data_dir: str) -> ingest.Landing:
-    """The trip tables of a data folder as landed files."""
-    return ingest.Landing(data_dir.rstrip("/"), "{" + ",".join(TRIP_TABLE_FILES) + "}")
+    """The trip tables of a data folder as landed files.
+
+    A table is one file or a folder of part files.  As in any table that Spark
+    reads, names that begin with an underscore hold no rows.
+    """
+    return ingest.Landing(f"{data_dir.rstrip('/')}/{{{','.join(TRIP_TABLE_FILES)}}}", "[!_]*")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,10 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bin
 
 @dataclass(frozen=True)
 class Landing:
-    """Trip files that land in ``folder`` under names that match ``pattern``."""
+    """Trip files that land in ``folder`` under names that match ``pattern``.
+
+    ``folder`` may be a glob; files that it matches itself have landed, too.
+    """
 
     folder: str
     pattern: str = "*.parquet"

@@ -10,7 +10,8 @@ import pytest
 from meterline.operators import reports as rep
 from meterline.operators.zones import InvalidZoneLookupError
 from meterline.plans import reports, streams
-from meterline.plans.tables import TRIP_TABLE_FILES, TripInputs
+from meterline.plans.tables import TRIP_TABLE_FILES, ZONE_TABLE_FILE, TripInputs
+from meterline.sources.storage import run_folder
 from meterline.sources.trips import scan_trips
 from meterline.streaming import ingest
 from tests.test_boundaries import ZONES, _write_folder, trip
@@ -27,6 +28,15 @@ def _same(left, right) -> bool:
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def parts_dir(spark, tiny_dir) -> str:
+    """The smallest tables, each stored as a folder of part files."""
+    folder = run_folder(spark, "parts")
+    for name in (*TRIP_TABLE_FILES, ZONE_TABLE_FILE):
+        spark.read.parquet(f"{tiny_dir}/{name}").repartition(3).write.parquet(f"{folder}/{name}")
+    return folder
+
+
 def test_a_folder_may_mix_layouts(spark, tiny_dir, scratch):
     for which in (0, 1):
         _land(tiny_dir, f"{scratch}/landed", which)
@@ -55,6 +65,17 @@ def test_files_are_ingested_once_as_layouts_land(spark, tiny_dir, scratch):
     assert daily.collect() == rep.daily_trend(inputs.trips()).select(*daily.columns).collect()
 
 
+def test_tables_in_part_files_are_ingested_whole(spark, parts_dir, scratch):
+    """A rerun adds nothing, and a summary file beside the parts is no part."""
+    tables = f"{scratch}/tables"
+    shutil.copytree(parts_dir, tables)
+    shutil.copy(f"{tables}/{ZONE_TABLE_FILE}/_SUCCESS", f"{tables}/{TRIP_TABLE_FILES[0]}/_metadata")
+    for _ in range(2):
+        ingest.ingest_new_files(spark, streams.landed_trips(tables), f"{scratch}/raw", f"{scratch}/ingested", 4)
+        assert _same(ingest.read_ingested(spark, f"{scratch}/raw"), reports.scan_trips(spark, parts_dir))
+    assert _same(streams.ingest_new_files(spark, parts_dir), reports.scan_trips(spark, parts_dir))
+
+
 def test_the_daily_stream_rejects_a_lookup_with_repeated_ids(spark, scratch):
     folder = _write_folder(spark, f"{scratch}/tables", [trip(1)], zones=[*ZONES, ZONES[0]])
     with pytest.raises(InvalidZoneLookupError):
