@@ -76,6 +76,10 @@ def test_tables_in_part_files_are_ingested_whole(spark, parts_dir, scratch):
     assert _same(streams.ingest_new_files(spark, parts_dir), reports.scan_trips(spark, parts_dir))
 
 
+def test_the_daily_stream_reads_tables_in_part_files(spark, tiny_dir, parts_dir):
+    assert streams.streaming_daily_trend(spark, parts_dir).collect() == reports.daily_trend(spark, tiny_dir).collect()
+
+
 def test_the_daily_stream_rejects_a_lookup_with_repeated_ids(spark, scratch):
     folder = _write_folder(spark, f"{scratch}/tables", [trip(1)], zones=[*ZONES, ZONES[0]])
     with pytest.raises(InvalidZoneLookupError):
