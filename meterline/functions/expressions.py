@@ -50,12 +50,11 @@ def round_half_away(c: Column | str, places: int = 0) -> Column:
 def _exact_parts(c: Column) -> tuple[Column, Column, Column]:
     """The sum of a double column as (whole number, fraction below 1, sum of the values that can't be split)."""
     fits = F.abs(c) < F.lit(LARGEST_SPLIT)
-    left = F.abs(F.when(fits, c)) / F.lit(float(PART))
-    sums = []
-    for _ in range(5):  # two parts before the point, three behind it
-        part = F.floor(left)
-        sums.append(F.coalesce(F.sum(F.when(c < 0, -part).otherwise(part)), F.lit(0)))
-        left = (left - part) * F.lit(float(PART))
+    # Two parts before the point, three behind it.  Each is cut from the value itself, not
+    # from what the part before left over: plans stay small.
+    value = F.when(fits, c)
+    parts = [value / F.lit(float(PART)), *(value * F.lit(float(PART**i)) % F.lit(float(PART)) for i in range(4))]
+    sums = [F.coalesce(F.sum(part.cast("long")), F.lit(0)) for part in parts]
     fraction = F.lit(0.0)
     carry = F.lit(0)
     for behind, total in ((3, sums[4]), (2, sums[3]), (1, sums[2])):

@@ -53,6 +53,11 @@ def test_exact_sum_and_mean_are_those_of_the_stored_doubles(spark):
             assert abs(got[g]["m"] - float(total / len(xs))) <= 1e-12 * max(1.0, abs(float(total / len(xs))))
 
 
+def test_exact_means_keep_plans_small(spark):
+    """Reports hold many of them; were the column repeated in hundreds of places, plans would fill the memory."""
+    assert str(exact_avg("fare")).count("fare") < 100
+
+
 def test_exact_sum_is_null_when_all_values_are_null(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "g int, x double")
     r = df.groupBy("g").agg(exact_sum("x").alias("s"), exact_avg("x").alias("m")).first()

@@ -9,7 +9,7 @@ import pytest
 
 from meterline.operators import reports as rep
 from meterline.operators.zones import InvalidZoneLookupError
-from meterline.plans import reports, streams
+from meterline.plans import jobs, reports, streams
 from meterline.plans.tables import TRIP_TABLE_FILES, ZONE_TABLE_FILE, TripInputs
 from meterline.sources.storage import run_folder
 from meterline.sources.trips import scan_trips
@@ -76,6 +76,10 @@ def test_tables_in_part_files_are_ingested_whole(spark, parts_dir, scratch):
     assert _same(streams.ingest_new_files(spark, parts_dir), reports.scan_trips(spark, parts_dir))
 
 
+def test_a_refresh_reads_tables_in_part_files(spark, tiny_dir, parts_dir):
+    assert streams.refresh_after_new_month(spark, parts_dir).collect() == jobs.publish_reports_job(spark, tiny_dir).collect()
+
+
 def test_the_daily_stream_reads_tables_in_part_files(spark, tiny_dir, parts_dir):
     assert streams.streaming_daily_trend(spark, parts_dir).collect() == reports.daily_trend(spark, tiny_dir).collect()
 
