@@ -60,32 +60,47 @@ class TemplateLimits:
     constant_share: float = 0.6
 
 
+def _masked_lines(text: Column) -> Column:
+    """The lines of a text with a field for each variable word; texts without digits have none."""
+    return F.split(F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, FIELD)).otherwise(text), "\n")
+
+
+def _tidy(line: Column) -> Column:
+    """The words of a line joined by single blanks.
+
+    Most lines are so already; telling that is far cheaper than taking them apart.
+    """
+    blanks = F.contains(line, F.lit("  ")) | F.startswith(line, F.lit(" ")) | F.endswith(line, F.lit(" "))
+    return F.when(blanks | line.rlike(r"[\t\x0B\f\r]"), F.array_join(words(line), " ")).otherwise(line)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with words: the document's key, place, leaf, template, halves and adjoining lines."""
-    text = F.col("text")
 
-    def half(w: Column, first: bool) -> Column:
+    def half(line: Column, n_words: Column, first: bool) -> Column:
         # The same length for lines of about the same length, as copies may have a word more or less.
-        n = (F.floor(F.size(w) / 4) * 2).cast("int")
-        part = F.slice(w, F.lit(1) if first else F.size(w) - n + 1, n)
-        return F.when(F.size(w) >= HALVED, F.xxhash64(F.lit(first), part)).otherwise(F.xxhash64(w))
-
-    def parsed(masked: Column) -> Column:
-        return F.transform(
-            masked,
-            lambda line: let(
-                words(line),
-                lambda w: F.struct(
-                    F.xxhash64(F.size(w), F.slice(w, 1, LEADING)).alias("leaf"),
-                    F.xxhash64(w).alias("template"),
-                    F.xxhash64(F.slice(w, 1, LEADING)).alias("leading"),
-                    half(w, True).alias("first"),
-                    half(w, False).alias("second"),
-                    F.size(w).alias("n_words"),
-                ),
-            ),
+        n = (F.floor(n_words / 4) * 2).cast("int")
+        part = F.call_function("substring_index", line, F.lit(" "), n if first else -n)
+        return F.when(n_words >= HALVED, F.xxhash64(F.lit(first), part)).otherwise(F.xxhash64(line))
+
+    def hashed(line: Column, n_words: Column) -> Column:
+        leading = F.substring_index(line, " ", LEADING)
+        return F.struct(
+            F.xxhash64(n_words, leading).alias("leaf"),
+            F.xxhash64(line).alias("template"),
+            F.xxhash64(leading).alias("leading"),
+            half(line, n_words, True).alias("first"),
+            half(line, n_words, False).alias("second"),
+            n_words.alias("n_words"),
         )
 
+    def n_words(line: Column) -> Column:
+        n_blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.when(line == "", 0).otherwise(n_blanks + 1)
+
+    def parsed(lines: Column) -> Column:
+        return F.transform(lines, lambda x: let(_tidy(x), lambda line: let(n_words(line), lambda n: hashed(line, n))))
+
     def around(lines: Column) -> Column:
         return F.filter(
             F.transform(
@@ -104,8 +119,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             lambda x: x["n_words"] > 0,
         )
 
-    masked = F.split(F.regexp_replace(text, VARIABLE, FIELD), "\n")
-    found = let(let(masked, parsed), around)
+    found = let(let(_masked_lines(F.col("text")), parsed), around)
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(found))
 
 
@@ -133,9 +147,8 @@ def _general_templates(docs: DataFrame, lines: DataFrame, limits: TemplateLimits
     one = lines.join(sized_broadcast(checkpointed(busy)), "leaf").groupBy("leaf", "template")
     one = one.agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("one")).select("one.*", "leaf", "template")
     places = one.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line", "leaf", "template")).alias("places"))
-    masked = F.split(F.regexp_replace(F.col("text"), VARIABLE, FIELD), "\n")
     later = let(
-        masked,
+        _masked_lines(F.col("text")),
         lambda m: F.transform(
             "places",
             lambda p: F.struct(
@@ -145,6 +158,7 @@ def _general_templates(docs: DataFrame, lines: DataFrame, limits: TemplateLimits
             ),
         ),
     )
+    places = sized_broadcast(checkpointed(places))  # mostly few, and then the texts stay where they are
     texts = join_by_document(docs.select("doc_id", "text"), places, "inner").select(F.inline(later))
     texts = checkpointed(texts.where(F.size("w") > 0).dropDuplicates(["leaf", "template"]))
     at_places = texts.select("leaf", "template", F.size("w").alias("n_places"), F.posexplode("w").alias("place", "word"))

@@ -204,6 +204,14 @@ def left_after_boilerplate(spark, rows) -> dict:
     return {r.doc_id: r.text for r in found.collect()}
 
 
+def test_blanks_do_not_tell_lines_apart(spark):
+    line = "Printed from the second edition"
+    spaced = [line, f"  {line}", line.replace(" ", "\t"), f"{line} \r", line.replace(" ", "  ")]
+    rows = [(i, f"{prose(i, 9)}\n{spaced[i % 5]}\n{prose(500 + i, 9)}") for i in range(15)]
+    text = left_after_boilerplate(spark, rows)
+    assert all(text[i] == f"{prose(i, 9)}\n{prose(500 + i, 9)}" for i in range(15))
+
+
 def test_copies_of_a_document_do_not_protect_its_boilerplate(spark):
     line = "All rights to this text are reserved"
     rows = [(i, f"{prose(i, 9)}\n{line}\n{prose(500 + i, 9)}") for i in range(20)]
