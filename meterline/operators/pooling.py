shared_ride_potential: deal trips out once, without derived columns

Symptom: Finding repeated rows held all 25 columns of each trip in hash tables, zone names and labels included, which is what spills when tasks get larger.
Evidence: Dropping repeats alone shuffled 470 MB for 3.8 million trips; a second scan and a join then told each hour when the hour before had ended.
Fix: Only columns that don't follow from others are compared. Trips are dealt out by route and hour and sorted once; repeats and runs are both found in that order, and runs are joined over the hours afterwards.
Effect: at 1 GB of input CPU 1142 -> 617 s, shuffle 7.39 -> 2.47 GB, spill 2.46 -> 0.00 GB, read 1.92 -> 1.00 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 906 -> 806 MB; at 6 GB of input CPU 4722 -> 1945 s, shuffle 38.92 -> 13.39 GB, spill 14.33 -> 0.00 GB, read 11.42 -> 5.95 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 1544 -> 1175 MB; with hot keys, at 1 GB of input CPU 1226 -> 549 s, shuffle 7.06 -> 2.40 GB, spill 2.36 -> 0.00 GB, read 1.91 -> 1.00 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 906 -> 806 MB.

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from meterline.functions.expressions import share_pct
 from meterline.operators.routes import ROUTE
+from meterline.sources.schemas import DERIVED_TRIP_COLUMNS
+
+
+def joined_runs(parts: DataFrame, keys: tuple[str, ...], minutes: int) -> DataFrame:
+    """Runs of ``n`` trips from ``first`` to ``last``, put together where the next of a group starts at most ``minutes`` later."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    goes_on = F.col("first") <= F.lag("last").over(in_order) + F.make_dt_interval(mins=F.lit(minutes))
+    begun = parts.withColumn("begins", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first")))
+    runs = begun.withColumn("run", F.last("begins", True).over(in_order))
+    return runs.groupBy(*keys, F.col("run").alias("first")).agg(F.max("last").alias("last"), F.sum("n").alias("n"))
 
 
 def shared_ride_potential(trips: DataFrame, minutes: int = 5) -> DataFrame:
@@ -18,22 +28,17 @@ def shared_ride_potential(trips: DataFrame, minutes: int = 5) -> DataFrame:
     trips makes n / 2 pairs, rounded down, and no other choice makes more.
 
     Runs are found within each hour and then joined over the hours, so a busy
-    route is spread over as many tasks as it has hours.
+    route is spread over as many tasks as it has hours.  Trips are dealt out
+    that way once, without the columns that follow from others, and sorted once:
+    repeated rows then lie next to each other, and runs in their order.
     """
-    instants = trips.dropDuplicates().where(F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull())
-    instants = instants.groupBy(*ROUTE, "pickup_ts").agg(F.count(F.lit(1)).alias("n"))
-    instants = instants.withColumn("hour", F.floor(F.unix_timestamp("pickup_ts") / 3600))
-    by_hour = Window.partitionBy(*ROUTE).orderBy("hour")  # one row per hour, or per run in it
-    hours = instants.groupBy(*ROUTE, "hour").agg(F.max("pickup_ts").alias("last"))
-    hours = hours.select(*ROUTE, "hour", F.lag("last").over(by_hour).alias("earlier"))
-    within = Window.partitionBy(*ROUTE, "hour").orderBy("pickup_ts")
-    before = F.coalesce(F.lag("pickup_ts").over(within), F.col("earlier"))
-    joins = F.coalesce(F.col("pickup_ts") <= before + F.make_dt_interval(mins=F.lit(minutes)), F.lit(False))
-    begun = instants.join(hours, [*ROUTE, "hour"]).withColumn("begins", F.when(~joins, F.col("pickup_ts")))
-    begun = begun.withColumn("run", F.last("begins", True).over(within))
-    parts = begun.groupBy(*ROUTE, "hour", "run").agg(F.sum("n").alias("n"))
-    # A part without a beginning comes first in its hour and goes on from the hour before.
-    so_far = by_hour.orderBy("hour", F.asc_nulls_first("run")).rowsBetween(Window.unboundedPreceding, 0)
-    runs = parts.withColumn("run", F.last("run", True).over(so_far)).groupBy(*ROUTE, "run").agg(F.sum("n").alias("n"))
+    hourly = (*ROUTE, "hour")
+    rides = trips.drop(*DERIVED_TRIP_COLUMNS).dropna(subset=[*ROUTE, "pickup_ts"])
+    rides = rides.withColumn("hour", F.floor(F.unix_timestamp("pickup_ts") / 3600)).repartition(*hourly)
+    in_order = (*hourly, "pickup_ts")
+    copies = Window.partitionBy(*in_order, *[c for c in rides.columns if c not in in_order]).orderBy("pickup_ts")
+    rides = rides.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    parts = rides.select(*hourly, F.col("pickup_ts").alias("first"), F.col("pickup_ts").alias("last"), F.lit(1).alias("n"))
+    runs = joined_runs(joined_runs(parts, hourly, minutes), ROUTE, minutes)
     zones = runs.groupBy(ROUTE[0]).agg(F.sum("n").alias("trips"), F.sum(F.expr("n div 2")).alias("shared_pairs"))
     return zones.withColumn("saved_pct", share_pct(F.col("shared_pairs"), F.col("trips")))

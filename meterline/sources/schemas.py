@@ -108,5 +108,11 @@ TRIP_FACT_COLUMNS: tuple[tuple[str, DataType], ...] = (
 TRIP_FACT_SCHEMA = StructType([StructField(n, t, True) for n, t in TRIP_FACT_COLUMNS])
 TRIP_FACT_NAMES: tuple[str, ...] = tuple(n for n, _ in TRIP_FACT_COLUMNS)
 
+# Fact columns that follow from the others: trips that are equal without them are equal.
+DERIVED_TRIP_COLUMNS: tuple[str, ...] = (
+    "pickup_date", "pickup_hour", "pickup_day", "pickup_dow_num", "pickup_month", "duration_min", "mph",
+    "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough", "is_airport_trip", "payment_label",
+)
+
 # Storage-only partition column of the stored fact: pickup year-month.
 PARTITION_COLUMN = "pickup_ym"

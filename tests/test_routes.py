@@ -13,7 +13,8 @@ from meterline.operators.drift import monthly_file_drift
 from meterline.operators.pooling import shared_ride_potential
 from meterline.operators.routes import zone_travel_times
 from meterline.plans import reports
-from meterline.sources.schemas import RAW_TRIP_SCHEMA
+from meterline.plans.tables import TripInputs
+from meterline.sources.schemas import DERIVED_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_FACT_SCHEMA
 from tests.oracle import compare
 
 
@@ -46,6 +47,27 @@ def test_shared_rides_run_on_over_hours_and_skip_copies(spark):
     assert [(r.pickup_location_id, r.trips, r.shared_pairs) for r in found] == [(1, 12, 4)]
 
 
+def test_shared_rides_skip_copies_with_either_zero_and_trips_without_a_start(spark):
+    start = dt.datetime(2023, 5, 1, 12)
+    nan = float("nan")
+    rows = [(1, 2, start, tip) for tip in (0.0, -0.0, None, None, nan, nan)] + [(1, 2, None, 0.0), (3, 2, None, 0.0)]
+    schema = "pickup_location_id long, dropoff_location_id long, pickup_ts timestamp_ntz, tip_amount double"
+    found = shared_ride_potential(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r)[:3] for r in found] == [(1, 3, 1)]
+
+
+def test_shared_rides_scan_trips_once_and_hold_no_derived_column(spark, scratch):
+    spark.createDataFrame([], TRIP_FACT_SCHEMA).write.parquet(scratch)
+    plan = shared_ride_potential(spark.read.parquet(scratch))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert not [c for c in DERIVED_TRIP_COLUMNS if f"{c}#" in plan]
+
+
+def test_derived_columns_follow_from_the_others(spark, small_dir):
+    trips = TripInputs(spark, small_dir).trips()
+    assert trips.drop(*DERIVED_TRIP_COLUMNS).distinct().count() == trips.distinct().count()
+
+
 def test_drift_of_equal_separate_and_missing_values(spark):
     def row(file, distance, fare):
         values = dict.fromkeys(RAW_TRIP_SCHEMA.names) | {"source_file": file, "trip_distance": distance, "fare_amount": fare}
